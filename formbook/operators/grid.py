@@ -1,0 +1,50 @@
+"""Condensing any number of rows into a grid with a bounded number of occupied cells.
+
+Iterative models would scan their data hundreds of times. They work on this summary instead, which
+Spark builds in two passes and in which every row counts. More data makes the grid coarser, never
+larger.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from formbook.errors import UnusableInputError
+
+
+def grid_summary(
+    df: DataFrame,
+    coordinates: Sequence[str],
+    widths: Sequence[float],
+    max_cells: int,
+    aggregates: Sequence[Column],
+) -> tuple[DataFrame, float]:
+    """Aggregate `df` on the finest grid that fits, and return the cells with that grid's width.
+
+    Each cell has its position `cell`, the coordinates divided by the width and rounded up, its
+    `n_rows`, and the `aggregates`. Cells are counted by sketches, so `max_cells` holds to within a
+    few percent.
+    """
+
+    def position(width: Column | float) -> list[Column]:
+        return [F.ceil(F.col(name) / width) for name in coordinates]
+
+    occupancy = (
+        df.withColumn("width", F.explode(F.lit([float(width) for width in widths])))
+        .groupBy("width")
+        .agg(F.approx_count_distinct(F.xxhash64(*position(F.col("width")))))
+        .collect()
+    )
+    too_fine = {width for width, n_cells in occupancy if n_cells > max_cells}
+    if too_fine.issuperset(widths):
+        raise UnusableInputError(f"no grid over {list(coordinates)} fits in {max_cells} cells")
+    width = min(set(widths) - too_fine)
+    cells = df.groupBy(F.array(*position(width)).alias("cell"))
+    return cells.agg(F.count("*").alias("n_rows"), *aggregates), width
+
+
+def one_copy_per_task(cells: DataFrame, n_copies: int) -> DataFrame:
+    """Repeat a grid summary, numbered by `copy`, so that each copy has a partition to itself."""
+    copies = cells.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
+    return copies.repartitionById(n_copies, "copy")
