@@ -219,7 +219,7 @@ def _with_layout(sheets: DataFrame, dialect: SheetDialect) -> DataFrame:
             "columns", F.transform(F.arrays_zip("venue", "date", "header", "comparable"), describe)
         )
         .withColumns({"events": having(EVENT_ROLE), **rightmost})
-        .withColumn("missing_roles", F.concat_ws(",", *lacking))
+        .withColumn("missing_roles", F.when(F.isnotnull("records"), F.concat_ws(",", *lacking)))
     )
 
 

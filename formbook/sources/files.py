@@ -52,7 +52,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
 
     def latest(self) -> dict | None:
         """The newest record, or None if there is none."""
@@ -68,7 +68,7 @@ class Journal:
 
     def append(self, record: dict) -> None:
         """Write `record` under a draft name, then publish it with one rename."""
-        system, draft = _locate(self._spark, f"{self._folder}/draft-{uuid.uuid4().hex}")
+        system, draft = _locate(self._spark, f"{self.folder}/draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
             stream.write(json.dumps(record, indent=1).encode())
@@ -79,7 +79,7 @@ class Journal:
             raise FormbookError(f"could not publish {target}; is another writer running?")
 
     def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:010d}.json"
+        return f"{self.folder}/{number:010d}.json"
 
     def _length(self) -> int:
         """Records are numbered without gaps, so bisection finds the last without a listing."""

@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 from formbook.sources import files, schemas
 from formbook.sources.tables import read_table
 
+# Read as bytes, because the text source would fail on a stray file with a misleading extension.
+_WHOLE_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length long, content binary",
+    "recursiveFileLookup": True,
+}
 _UPLOAD_NAME = r"\A(-?[0-9]+)~(-?[0-9]+)~(-?[0-9]+)~(.*)\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
@@ -27,8 +33,7 @@ def read_sheets(spark: SparkSession, path: str) -> DataFrame:
 def read_sheet_folder(spark: SparkSession, folder: str, default_circuit: int = 0) -> DataFrame:
     """One row per file, with the columns of `schemas.SHEETS`."""
     files.require(spark, folder, "raw sheet folder")
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return _as_sheets(texts, default_circuit)
+    return _as_sheets(spark.read.load(folder, **_WHOLE_FILES), default_circuit)
 
 
 def watch_sheet_folder(
@@ -37,8 +42,7 @@ def watch_sheet_folder(
     """The stream of files that appear in `folder`. Move a file in only when it is complete."""
     files.require(spark, folder, "raw sheet folder")
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=files.ANY_AGE)
-    texts = reader.text(folder, wholetext=True, recursiveFileLookup=True)
-    return _as_sheets(texts, default_circuit)
+    return _as_sheets(reader.load(folder, **_WHOLE_FILES), default_circuit)
 
 
 def upload_name() -> Column:
@@ -49,7 +53,7 @@ def upload_name() -> Column:
     return F.concat_ws("~", "circuit_id", "sheet_id", micros, encoded)
 
 
-def _as_sheets(texts: DataFrame, default_circuit: int) -> DataFrame:
+def _as_sheets(contents: DataFrame, default_circuit: int) -> DataFrame:
     # Spark reports names as they appear in a URI, where a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     circuit, sheet, micros, original = (
@@ -57,10 +61,10 @@ def _as_sheets(texts: DataFrame, default_circuit: int) -> DataFrame:
     )
     uploaded = F.coalesce(micros.try_cast("long"), F.unix_micros("_metadata.file_modification_time"))
     original_name = F.when(name.rlike(_UPLOAD_NAME), F.try_url_decode(original))
-    return texts.select(
+    return contents.select(
         F.coalesce(sheet.try_cast("long"), F.xxhash64("_metadata.file_path")).alias("sheet_id"),
         F.coalesce(circuit.try_cast("long"), F.lit(default_circuit)).alias("circuit_id"),
         F.coalesce(original_name, name).alias("file_name"),
         (F.expr(_EPOCH) + F.expr(_MICROSECOND) * uploaded).alias("uploaded_at"),
-        F.col("value").alias("csv_text"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )

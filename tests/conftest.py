@@ -50,3 +50,24 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def output(tmp_path):
+    """An output folder that does not exist yet."""
+    return tmp_path / "output"
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    original = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            original.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in original.items():
+        spark.conf.set(name, value)

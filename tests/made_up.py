@@ -132,6 +132,13 @@ def sheet(sheet_id, file_name, csv_text, day=0, circuit=1) -> dict:
     }
 
 
+def simple_sheet(points: dict[str, int]) -> str:
+    """A sheet with one event, whose points by player id are also the totals."""
+    headers = ["Sl", "Player ID", "Name", "State", "National Cup", "Total Points", "Rank"]
+    players = [["", player, f"Player {player}", "AAA", n, n, ""] for player, n in points.items()]
+    return to_csv([["", ""], ["", ""], headers, *players])
+
+
 def awkward_results(rng: random.Random) -> list[dict]:
     rows = [
         result(
