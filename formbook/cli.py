@@ -38,6 +38,7 @@ JOBS: Sequence[Job] = (
     features.sweep_cluster_counts,
     features.count_active_players,
     forecasts.build_scouting_report,
+    forecasts.build_ensemble_rank_history,
     forecasts.build_heatmap_data,
     forecasts.explain_forecast,
     forecasts.compare_institution_model,

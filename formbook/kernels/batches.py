@@ -1,4 +1,4 @@
-"""Finding the groups in sorted Arrow data."""
+"""Groups and lists in Arrow data, as numpy sees them."""
 
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -16,21 +16,36 @@ def run_starts(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
 
 
 def whole_groups(
-    batches: Iterable[pa.RecordBatch], columns: Sequence[str], min_rows: int = 500_000
+    batches: Iterable[pa.RecordBatch], columns: Sequence[str], min_bytes: int = 2**24
 ) -> Iterator[pa.Table]:
-    """Regroup sorted batches into tables that end at the first group border after `min_rows`.
+    """Regroup sorted batches into tables that end at the first group border after `min_bytes`.
 
     Handling many small groups at once amortises the cost of each array operation.
     """
-    held, n_rows = [], 0
+    held, n_bytes = [], 0
     for batch in filter(len, batches):
-        if n_rows >= min_rows:
+        if n_bytes >= min_bytes:
             borders = run_starts(pa.Table.from_batches([held[-1][-1:], batch]), columns)[1:]
             if borders.any():
                 cut = borders.argmax()
                 yield pa.Table.from_batches([*held, batch[:cut]])
-                held, n_rows, batch = [], 0, batch[cut:]
+                held, n_bytes, batch = [], 0, batch[cut:]
         held.append(batch)
-        n_rows += len(batch)
+        n_bytes += batch.nbytes
     if held:
         yield pa.Table.from_batches(held)
+
+
+def lengths(lists: pa.ChunkedArray) -> np.ndarray:
+    """The length of each list of a column."""
+    return pc.list_value_length(lists).to_numpy().astype(np.int64)
+
+
+def flat(lists: pa.ChunkedArray) -> np.ndarray:
+    """The values of all lists of a column, end to end. Null numbers become NaN."""
+    return pc.list_flatten(lists).to_numpy()
+
+
+def nested(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Cut `values` into lists of the given sizes."""
+    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), values)

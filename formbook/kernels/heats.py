@@ -1,7 +1,7 @@
 """The matches inside heats, produced as index arrays a bounded number at a time.
 
 A heat is a run of seats in finishing order. Either all of them meet each other, or the seats of
-an upper block meet those of a lower one. See `operators.matches` for how events become heats.
+an upper block meet those of a lower one. See `operators.heats` for how events become heats.
 """
 
 from collections.abc import Iterator
@@ -20,30 +20,32 @@ class Matches(NamedTuple):
     step_ends: np.ndarray
 
 
-def matches(starts_heat: np.ndarray, is_upper: np.ndarray) -> Iterator[Matches]:
-    """Every match of the given heats, in an order that equals playing them seat by seat.
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integer ranges with the given starts and lengths, end to end."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (lengths.cumsum() - lengths), lengths)
+
+
+def matches(size: np.ndarray, n_upper: np.ndarray) -> Iterator[Matches]:
+    """Every match of consecutive heats, in an order that equals playing them seat by seat.
 
     Seats i and j of a heat meet in step i + j. Each player then faces their opponents in finishing
     order, and the matches of one step share no player, so they can be played at once.
 
     Args:
-        starts_heat: Whether each seat is the first of its heat.
-        is_upper: Whether it belongs to the upper block of a heat between two blocks.
+        size: Each heat's number of seats.
+        n_upper: How many of them form the upper block, or 0 if all meet each other.
     """
-    first = np.flatnonzero(starts_heat)
-    size = np.diff(first, append=len(starts_heat))
-    upper = np.add.reduceat(is_upper, first, dtype=np.int64)
+    first = size.cumsum() - size
     step, last_step = 1, 2 * size.max() - 3
     while step <= last_step:
         unfinished = 2 * size - 3 >= step
-        first, size, upper = first[unfinished], size[unfinished], upper[unfinished]
+        first, size, n_upper = first[unfinished], size[unfinished], n_upper[unfinished]
         stride = max(1, _MATCHES_AT_ONCE // size.sum())
         steps = np.arange(step, min(step + stride, last_step + 1))[:, None]
         lowest = np.maximum(steps - size + 1, 0)
-        highest = np.where(upper > 0, np.minimum(upper - 1, steps - upper), (steps - 1) // 2)
-        counts = np.maximum(highest - lowest + 1, 0).ravel()
-        ends = counts.cumsum()
-        ahead = np.arange(ends[-1]) + np.repeat((first + lowest).ravel() - ends + counts, counts)
-        behind = np.repeat((2 * first + steps).ravel(), counts) - ahead
-        yield Matches(ahead, behind, ends[len(first) - 1 :: len(first)])
+        highest = np.where(n_upper > 0, np.minimum(n_upper - 1, steps - n_upper), (steps - 1) // 2)
+        counts = np.maximum(highest - lowest + 1, 0)
+        ahead = ranges((first + lowest).ravel(), counts.ravel())
+        behind = np.repeat((2 * first + steps).ravel(), counts.ravel()) - ahead
+        yield Matches(ahead, behind, counts.sum(axis=1).cumsum())
         step += stride

@@ -1,133 +1,36 @@
-"""Standings read as virtual matches: every entrant of an event beats all who finished behind.
+"""Standings read as virtual matches: every entrant of an event beats all who finished behind."""
 
-Counts of wins and losses follow from places alone. Work that must look at each match is done in
-heats: an event's places are cut into blocks, and each pair of blocks is one heat. A usual event
-is a single heat, while a huge one becomes many of bounded size that spread over the cluster.
-"""
-
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from formbook.domain import CIRCUIT, EVENT, PLAYER_SEASON, RESULT, countable
-from formbook.kernels import heats
-from formbook.kernels.batches import run_starts, whole_groups
-from formbook.operators.ranking import with_index
+from formbook.domain import CIRCUIT, EVENT, PLAYER_SEASON
+from formbook.operators import heats
+from formbook.operators.heats import TaskLimits
+from formbook.operators.skew import split_heavy
 from formbook.session import materialize, spread
 
-HEAT = [*EVENT, "upper_block", "lower_block"]
-
-
-@dataclass(frozen=True)
-class TaskLimits:
-    """How much of one circuit or event a single task may be given. Results never depend on it.
-
-    Attributes:
-        rows: The most rows, or their equivalent in matches. Larger groups are split.
-        block_size: The most places in a block; a heat seats two blocks at most.
-    """
-
-    rows: int = 4_000_000
-    block_size: int = 2048
-
+# Few enough for a task to aggregate in memory.
+_PAIRS_PER_TASK = 500_000
 
-def finishing_order() -> list[Column]:
-    """More points first; equal points go to the lower player id."""
-    return [F.desc("points_earned"), F.asc("player_id")]
 
+def match_tallies(results: DataFrame, limits: TaskLimits = TaskLimits()) -> DataFrame:
+    """Each player's wins and losses per season, and how many of them were on level points.
 
-def scores(results: DataFrame) -> DataFrame:
-    """Who scored what in which event: the only columns that matches depend on."""
-    return countable(results).select(*RESULT, "points_earned")
-
-
-def best_entries(rows: DataFrame) -> DataFrame:
-    """Enter each player once per event, with their highest points.
-
-    Further columns are carried along, and must not vary among a player's rows of one event.
+    They follow from places alone, so no pair is formed.
     """
-    key = [name for name in rows.columns if name != "points_earned"]
-    return rows.groupBy(*key).agg(F.max("points_earned").alias("points_earned"))
-
-
-def set_aside(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The rows without and with one of `keys`; the second is None in the usual case of no keys."""
-    if keys.isEmpty():
-        return rows, None
-    keys = materialize(keys)
-    return rows.join(keys, keys.columns, "left_anti"), rows.join(keys, keys.columns, "left_semi")
-
-
-def event_standings(rows: DataFrame, limits: TaskLimits = TaskLimits()) -> DataFrame:
-    """The `best_entries` with their `place`, `field_size`, and how many others are level with them."""
-    crowded = rows.groupBy(*EVENT).count().where(F.col("count") > limits.rows)
-    usual, huge = set_aside(rows, crowded.select(*EVENT))
-    standings = placed_by_window(best_entries(usual.repartition(*EVENT)), EVENT)
-    if huge is None:
-        return standings
-    entries = materialize(best_entries(huge))
-    fields = entries.groupBy(*EVENT).agg(F.count("*").cast("int").alias("field_size"))
-    ties = entries.groupBy(*EVENT, "points_earned").agg((F.count("*") - 1).alias("n_level"))
-    return standings.unionByName(
-        with_index(entries, "place", finishing_order(), EVENT)
-        .withColumn("place", (F.col("place") + 1).cast("int"))
-        .join(fields, EVENT)
-        .join(ties, [*EVENT, "points_earned"])
-    )
-
-
-def placed_by_window(entries: DataFrame, event: list[str]) -> DataFrame:
-    """The columns of `event_standings`, for events already known to fit a task."""
-    standings = Window.partitionBy(*event).orderBy(*finishing_order())
-    field = standings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    level = Window.partitionBy(*event).orderBy(F.desc("points_earned")).rangeBetween(0, 0)
-    return entries.withColumns(
-        {"place": F.row_number().over(standings), "field_size": F.count("*").over(field).cast("int")}
-    ).withColumn("n_level", F.count("*").over(level) - 1)
-
-
-def heat_seats(standings: DataFrame, block_size: int) -> DataFrame:
-    """Seat each entrant in one heat per block of their event."""
-    block, other = F.col("block"), F.col("other_block")
-    last_block = F.floor((F.col("field_size") - 1) / block_size).cast("int")
-    return (
-        standings.withColumn("block", F.floor((F.col("place") - 1) / block_size).cast("int"))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), last_block)))
-        .select(
-            *standings.columns,
-            F.least(block, other).alias("upper_block"),
-            F.greatest(block, other).alias("lower_block"),
-            (block < other).alias("is_upper"),
-        )
-    )
 
+    def others_on(points: Column) -> Column:
+        return F.col("field_size") - 1 - F.size(F.array_remove("points_earned", points))
 
-def reduce_matches(
-    standings: DataFrame,
-    reducer: Callable[[pa.Table, Iterator[heats.Matches]], pa.Table],
-    schema: StructType | str,
-    limits: TaskLimits = TaskLimits(),
-) -> DataFrame:
-    """Run `reducer` on the seats and matches of whole heats, so that no match becomes a row."""
-
-    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for seats in whole_groups(batches, HEAT):
-            played = heats.matches(run_starts(seats, HEAT), seats["is_upper"].to_numpy())
-            yield from reducer(seats, played).to_batches()
-
-    seated = spread(heat_seats(standings, limits.block_size), *HEAT)
-    return seated.sortWithinPartitions(*HEAT, "place").mapInArrow(reduce_partition, schema)
-
-
-def match_tallies(results: DataFrame, limits: TaskLimits = TaskLimits()) -> DataFrame:
-    """Each player's wins and losses per season, and how many of them were on level points."""
+    usual, crowded = split_heavy(heats.scores(results), EVENT, limits.block_size)
+    fields = heats.single_heats(usual).withColumn("n_level", F.transform("points_earned", others_on))
+    entrants = heats.unpack(fields).drop("upper_block", "lower_block", "n_upper")
+    if crowded is not None:
+        placed = heats.crowded_standings(crowded)
+        ties = placed.groupBy(*EVENT, "points_earned").agg((F.count("*") - 1).alias("n_level"))
+        entrants = entrants.unionByName(placed.join(ties, [*EVENT, "points_earned"]))
     return (
-        event_standings(scores(results), limits)
-        .groupBy(*PLAYER_SEASON)
+        entrants.groupBy(*PLAYER_SEASON)
         .agg(
             F.count("*").alias("n_events"),
             F.sum(F.col("field_size") - F.col("place")).alias("wins"),
@@ -142,27 +45,32 @@ def head_to_head(results: DataFrame, limits: TaskLimits = TaskLimits()) -> DataF
     """The record of every two players who met, the lower id first.
 
     This is the match graph itself, so it grows with the square of field sizes; nothing else in the
-    library is derived from it. Each pair is formed once, in its heat.
+    library is derived from it. Matches are counted first, to give each task a bounded share.
     """
-    seats = spread(heat_seats(event_standings(scores(results), limits), limits.block_size), *HEAT)
-
-    def side(name: str) -> DataFrame:
-        own = {"player_id": "id", "points_earned": "points", "is_upper": "is_upper"}
-        return seats.select(*HEAT, *(F.col(c).alias(f"player_{name}_{own[c]}") for c in own))
-
-    single_block = F.col("upper_block") == F.col("lower_block")
-    meet_here = single_block | (F.col("player_a_is_upper") != F.col("player_b_is_upper"))
-    lead = F.col("player_a_points") - F.col("player_b_points")
+    played = materialize(heats.event_heats(heats.scores(results), limits).drop("place"))
+    n_seats = F.size("player_id")
+    n_tasks = int((played.agg(F.sum(n_seats**2 / 2)).first()[0] or 0) / _PAIRS_PER_TASK)
+    # Editions of a tournament share many pairs, which then combine before the shuffle.
+    played = spread(played, *CIRCUIT, "tournament_name", "upper_block", "lower_block", tasks=n_tasks)
+
+    ahead, behind, n_upper = F.col("ahead"), F.col("behind"), F.col("n_upper")
+    last_winner = F.when(n_upper > 0, n_upper).otherwise(n_seats - 1) - 1
+    winner, loser = F.get("player_id", ahead), F.get("player_id", behind)
+    is_level = F.get("points_earned", ahead) == F.get("points_earned", behind)
     return (
-        side("a")
-        .join(side("b").hint("merge"), HEAT)
-        .where(meet_here & (F.col("player_a_id") < F.col("player_b_id")))
-        .groupBy(*CIRCUIT, "player_a_id", "player_b_id")
+        played.where(n_seats > 1)
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), last_winner)))
+        .withColumn("behind", F.explode(F.sequence(F.greatest(ahead + 1, n_upper), n_seats - 1)))
+        .groupBy(
+            *CIRCUIT,
+            F.least(winner, loser).alias("player_a_id"),
+            F.greatest(winner, loser).alias("player_b_id"),
+        )
         .agg(
             F.count("*").alias("n_matches"),
-            F.count_if(lead >= 0).alias("a_wins"),
-            F.count_if(lead < 0).alias("b_wins"),
-            F.count_if(lead == 0).alias("n_level"),
+            F.count_if(winner < loser).alias("a_wins"),
+            F.count_if(winner > loser).alias("b_wins"),
+            F.count_if(is_level).alias("n_level"),
             F.min("season_year").alias("first_season"),
             F.max("season_year").alias("last_season"),
         )

@@ -1,17 +1,22 @@
-"""Ranks, running totals and leaders that stay parallel when one group holds most of the rows.
+"""Ranks, running totals, lags and leaders that stay parallel when one group holds most of the rows.
 
-A window sorts each group in a single task. Here a group is first cut into ordered bands. Each band
-is summed on its own, and only the band totals meet to give every band its offset.
+A window sorts each group in a single task. A large group is instead cut into ordered bands. Each
+band is summed on its own, and only the band totals meet to give every band its offset.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formbook.operators.skew import split_heavy
 from formbook.session import materialize
 
+MAX_WINDOW_ROWS = 100_000
+
 # Bands of scores are 0.2% wide: a few thousand for any real score, under a million for any double.
 _BANDS_PER_E_FOLD = 512
 
@@ -29,17 +34,15 @@ class Rank(NamedTuple):
 def with_ranks(df: DataFrame, **ranks: Rank) -> DataFrame:
     """Add one column per named rank. Ties share the lowest rank and leave gaps: 17, 17, 19.
 
-    Only distinct scores are ranked and then joined back, so mass ties cost nothing. A null score
-    gets no rank and pushes nobody down.
+    Groups are measured first, and only those of at most `MAX_WINDOW_ROWS` go through a window. A
+    null score gets no rank and pushes nobody down.
     """
-    rows = materialize(df)
-    ranked = rows
-    for name, (score, within, data_type) in ranks.items():
-        band = F.signum(score) * F.floor(F.log1p(F.abs(score)) * _BANDS_PER_E_FOLD)
-        ties = rows.where(F.col(score).isNotNull()).groupBy(*within, score).count()
-        ahead = _total_before(ties.withColumn("_band", -band), within, [F.desc(score)], "count")
-        lookup = ahead.select(*within, score, (F.col("_before") + 1).cast(data_type).alias(name))
-        ranked = ranked.join(lookup, [*within, score], "left")
+    ranked = df
+    for within, together in groupby(ranks.items(), key=lambda item: item[1].within):
+        rows, wanted = materialize(ranked), dict(together)
+        light, heavy = split_heavy(rows, within, MAX_WINDOW_ROWS) if within else (None, rows)
+        ways = ((light, _rank_in_windows), (heavy, _rank_in_bands))
+        ranked = reduce(DataFrame.unionByName, (way(p, wanted) for p, way in ways if p is not None))
     return ranked.select(*df.columns, *ranks)
 
 
@@ -64,17 +67,56 @@ def with_index(df: DataFrame, name: str, order: Order, within: Sequence[str] = (
     return with_total_before(df, name, F.lit(1), order, within)
 
 
+def with_lagged(
+    df: DataFrame, within: Sequence[str], order: Order, **lags: tuple[str, int]
+) -> DataFrame:
+    """Add, for each `name=(column, n)`, that column's value n rows earlier in the group.
+
+    A negative n looks ahead. Groups too large for a window are numbered and joined to themselves.
+    """
+    light, heavy = split_heavy(materialize(df), within, MAX_WINDOW_ROWS)
+    window = Window.partitionBy(*within).orderBy(*order)
+    lagged = light.withColumns({name: F.lag(*lag).over(window) for name, lag in lags.items()})
+    if heavy is None:
+        return lagged
+    joined = numbered = materialize(with_index(heavy, "_row", order, within))
+    for name, (column, back) in lags.items():
+        earlier = numbered.select(*within, F.col("_row") + back, column).toDF(*within, "_row", name)
+        joined = joined.join(earlier, [*within, "_row"], "left")
+    return lagged.unionByName(joined.drop("_row"))
+
+
 def leaders(
     df: DataFrame, within: Sequence[str], order: Order, size: int, name: str = "place"
 ) -> DataFrame:
     """The first `size` rows of each group, with their place from 1.
 
-    Spark applies the limit before the shuffle too, so a task sends at most `size` rows per group.
+    For sizes up to 1000, Spark applies the limit before the shuffle too, so a task sends at most
+    `size` rows per group.
     """
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return df.withColumn(name, place).where(F.col(name) <= size)
 
 
+def _rank_in_windows(rows: DataFrame, ranks: dict[str, Rank]) -> DataFrame:
+    for name, (score, within, data_type) in ranks.items():
+        rank = F.rank().over(Window.partitionBy(*within).orderBy(F.desc_nulls_last(score)))
+        rows = rows.withColumn(name, F.when(F.col(score).isNotNull(), rank.cast(data_type)))
+    return rows
+
+
+def _rank_in_bands(rows: DataFrame, ranks: dict[str, Rank]) -> DataFrame:
+    """Rank only the distinct scores and join them back, so that mass ties cost nothing."""
+    ranked = rows
+    for name, (score, within, data_type) in ranks.items():
+        band = F.signum(score) * F.floor(F.log1p(F.abs(score)) * _BANDS_PER_E_FOLD)
+        ties = rows.where(F.col(score).isNotNull()).groupBy(*within, score).count()
+        ahead = _total_before(ties.withColumn("_band", -band), within, [F.desc(score)], "count")
+        lookup = ahead.select(*within, score, (F.col("_before") + 1).cast(data_type).alias(name))
+        ranked = ranked.join(lookup, [*within, score], "left")
+    return ranked
+
+
 def _total_before(banded: DataFrame, within: Sequence[str], order: Order, weight: str) -> DataFrame:
     def earlier(groups: Sequence[str], by: Order) -> Column:
         rows = Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)

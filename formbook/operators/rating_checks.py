@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.domain import EVENT, LATEST_SEASON, PLAYER, RESULT
+from formbook.kernels.batches import flat, lengths
 from formbook.kernels.elo import EloRule, expected_score
 from formbook.kernels.heats import Matches
-from formbook.operators.matches import TaskLimits, event_standings, reduce_matches, scores
+from formbook.operators.heats import TaskLimits, cut_into_heats, event_heats, reduce_matches, scores
 from formbook.operators.ratings import final_ratings, settled
 from formbook.operators.replay import replay
+from formbook.session import materialize
 
 N_BANDS = 20
 
@@ -29,12 +31,11 @@ def calibration(
     """
     earlier = results.where(F.col("season_year") < test_season)
     frozen = final_ratings(replay(earlier, rule, limits=limits), rule).select(*PLAYER, "elo_rating")
-    entrants = event_standings(scores(results).where(F.col("season_year") == test_season), limits)
+    entries = scores(results).where(F.col("season_year") == test_season).join(frozen, PLAYER)
     sums = reduce_matches(
-        entrants.drop("n_level").join(frozen, PLAYER, "left"),
+        event_heats(materialize(entries), limits),
         _sum_by_band,
         "band int, n_matches long, predicted double, won double, squared_error double",
-        limits,
     )
     n_matches = F.sum("n_matches")
     return sums.groupBy("band").agg(
@@ -59,37 +60,36 @@ def field_strength(
         "points_earned",
         settled(F.col("rating_before"), rule).alias("rating"),
     )
-    kept = entrants.columns
-
-    def with_upsets(seats: pa.Table, played: Iterator[Matches]) -> pa.Table:
-        points, rating = seats["points_earned"].to_numpy(), seats["rating"].to_numpy()
-        upsets = np.zeros(len(seats), dtype=np.int64)
-        for ahead, behind, _ in played:
-            is_upset = (points[ahead] > points[behind]) & (rating[ahead] < rating[behind])
-            np.add.at(upsets, ahead[is_upset], 1)
-        return seats.select(kept).append_column("upsets", pa.array(upsets))
-
-    schema = entrants.withColumn("upsets", F.lit(None).cast("long")).schema
+    heats = cut_into_heats(entrants, limits)
+    counted = reduce_matches(heats, _with_upsets, f"{heats.schema.toDDL()}, upsets long")
+    rating_sum = F.aggregate("rating", F.lit(0.0), lambda total, rating: total + rating)
+    favourite = F.array_min(F.arrays_zip(F.transform("rating", lambda r: -r), "player_id"))
+    winner = F.struct(F.get("place", 0), F.get("player_id", 0).alias("player_id"))
     # All entrants of an event have equally many seats, so the mean over seats is theirs.
-    return (
-        reduce_matches(entrants, with_upsets, schema, limits)
-        .groupBy(*EVENT, "field_size")
-        .agg(
-            F.avg("rating").alias("mean_rating"),
-            F.min_by("player_id", F.struct(-F.col("rating"), "player_id")).alias("favourite_id"),
-            F.min_by("player_id", "place").alias("winner_id"),
-            F.sum("upsets").alias("n_upsets"),
-        )
+    return counted.groupBy(*EVENT, "field_size").agg(
+        (F.sum(rating_sum) / F.sum(F.size("rating"))).alias("mean_rating"),
+        F.min(favourite)["player_id"].alias("favourite_id"),
+        F.min(winner)["player_id"].alias("winner_id"),
+        F.sum("upsets").alias("n_upsets"),
     )
 
 
-def _sum_by_band(seats: pa.Table, played: Iterator[Matches]) -> pa.Table:
-    points, rating = seats["points_earned"].to_numpy(), seats["elo_rating"].to_numpy()
-    player, is_rated = seats["player_id"].to_numpy(), ~np.isnan(rating)
+def _with_upsets(heats: pa.Table, played: Iterator[Matches]) -> pa.Table:
+    points, rating = flat(heats["points_earned"]), flat(heats["rating"])
+    heat_of_seat = np.repeat(np.arange(len(heats)), lengths(heats["rating"]))
+    upsets = np.zeros(len(heats), dtype=np.int64)
+    for ahead, behind, _ in played:
+        is_upset = (points[ahead] > points[behind]) & (rating[ahead] < rating[behind])
+        np.add.at(upsets, heat_of_seat[ahead[is_upset]], 1)
+    return heats.append_column("upsets", pa.array(upsets))
+
+
+def _sum_by_band(heats: pa.Table, played: Iterator[Matches]) -> pa.Table:
+    player, points, rating = (flat(heats[c]) for c in ("player_id", "points_earned", "elo_rating"))
     n_matches, sums = np.zeros(N_BANDS, dtype=np.int64), np.zeros((3, N_BANDS))
     for ahead, behind, _ in played:
-        counts = is_rated[ahead] & is_rated[behind] & (points[ahead] > points[behind])
-        ahead, behind = ahead[counts], behind[counts]
+        is_decided = points[ahead] > points[behind]
+        ahead, behind = ahead[is_decided], behind[is_decided]
         lead = rating[ahead] - rating[behind]
         won = np.where(lead == 0, player[ahead] < player[behind], lead > 0)
         predicted = expected_score(np.abs(lead))

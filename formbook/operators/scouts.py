@@ -41,6 +41,12 @@ def consensus_forecast(
     return actual.join(consensus, PLAYER)
 
 
+def scouted_totals(results: DataFrame, estimates: DataFrame, season: int) -> DataFrame:
+    """The totals of `season` of all players whom any estimate names."""
+    totals = season_totals(results.where(F.col("season_year") == season))
+    return totals.join(estimates.select(*PLAYER).distinct(), PLAYER)
+
+
 def scout_accuracy(
     results: DataFrame, estimates: DataFrame, latest_season: int = LATEST_SEASON
 ) -> DataFrame:

@@ -29,11 +29,11 @@ _VENUE_RECORD, _DATE_RECORD, _HEADER_RECORD, _FIRST_PLAYER_RECORD = range(4)
 
 def sheet_cells(sheets: DataFrame) -> DataFrame:
     """Every cell that holds text, cleaned, at its record and column number."""
+    cleaned_cells = F.transform(split_cells(F.col("record")), text.clean_text)
     return (
         _with_records(sheets)
         .select("sheet_id", "season_year", F.posexplode("records").alias("row_no", "record"))
-        .select("*", F.posexplode(split_cells(F.col("record"))).alias("col_no", "cell"))
-        .withColumn("cell_text", text.clean_text(F.col("cell")))
+        .select("*", F.posexplode(cleaned_cells).alias("col_no", "cell_text"))
         .where(F.col("cell_text").isNotNull())
         .select("sheet_id", "row_no", "col_no", "season_year", "cell_text")
     )
@@ -45,8 +45,7 @@ def column_roles(sheets: DataFrame, dialect: SheetDialect = STANDARD) -> DataFra
     is_chosen = F.array_contains(F.array_compact(chosen), F.col("col_no"))
     return (
         _with_layout(sheets, dialect)
-        .select("*", F.inline("columns"))
-        .where(F.col("header_text").isNotNull())
+        .select("*", F.inline(F.filter("columns", lambda c: c["header_text"].isNotNull())))
         .select(
             "sheet_id",
             "col_no",

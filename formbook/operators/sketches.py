@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formbook.domain import EVENT, PLAYER, PLAYER_SEASON, RESULT, countable
 from formbook.operators.standings import season_totals
-from formbook.session import materialize, spread
+from formbook.session import materialize
 
 # HyperLogLog sizes as powers of two: standard errors of 0.8% and 1.6%.
 PLAYER_SKETCH_BITS = 14
@@ -61,8 +61,7 @@ def distinct_opponents(results: DataFrame) -> DataFrame:
     # The truth lies between the largest single field and the sum of all of them.
     opponents = F.least(F.greatest(circle - 1, F.max("others")), matches)
     return (
-        spread(entries, *PLAYER)
-        .join(fields, EVENT)
+        entries.join(fields, EVENT)
         .groupBy(*PLAYER)
         .agg(matches.alias("n_matches"), opponents.alias("n_opponents"))
     )

@@ -19,7 +19,7 @@ from formbook.domain import (
 )
 from formbook.functions.aggregates import first_known
 from formbook.functions.scoring import tier_weight
-from formbook.operators.ranking import Rank, leaders, with_ranks
+from formbook.operators.ranking import Rank, leaders, with_lagged, with_ranks
 
 
 def by_season() -> Window:
@@ -132,20 +132,16 @@ def most_improved_history(
     order = ["season_year", "sheet_id", "row_no"]
     growth = _growth(totals, first_season, last_season, order)
     winners = leaders(growth, CIRCUIT, [F.desc("growth"), "player_id"], 1)
-    previous = F.lag("points").over(Window.partitionBy(*PLAYER).orderBy(*order))
-    return (
-        totals.drop("player_name")
-        .join(winners, PLAYER)
-        .select(
-            "sheet_id",
-            "row_no",
-            *PLAYER,
-            "player_name",
-            "growth",
-            "season_year",
-            "points",
-            (F.col("points") - previous).alias("points_change"),
-        )
+    listings = totals.drop("player_name").join(winners, PLAYER)
+    return with_lagged(listings, PLAYER, order, previous=("points", 1)).select(
+        "sheet_id",
+        "row_no",
+        *PLAYER,
+        "player_name",
+        "growth",
+        "season_year",
+        "points",
+        (F.col("points") - F.col("previous")).alias("points_change"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from formbook.domain import FIRST_SEASON, LATEST_SEASON
 from formbook.operators import lines, quality, sheets, standings
 from formbook.operators.header_rules import STANDARD, TOTALS_ONLY, SheetDialect
-from formbook.session import materialize
+from formbook.session import materialize, spread, widen
 from formbook.sources import schemas
 from formbook.sources.sheet_folder import read_sheets
 from formbook.sources.tables import OutputFolder, read_results, read_table
@@ -68,7 +68,7 @@ def trace_most_improved(
 def load_lines(spark: SparkSession, lines_path: str, output_folder: str) -> DataFrame:
     """Type export lines into `line_results`, with `malformed_lines` and `line_counts` by outcome."""
     output = OutputFolder(output_folder)
-    triaged = materialize(lines.triage_lines(read_table(spark, lines_path, schemas.RESULT_LINES)))
+    triaged = materialize(_triaged_lines(spark, lines_path))
     output.parquet("malformed_lines", lines.malformed_lines(triaged))
     output.parquet("line_counts", triaged.groupBy("outcome").agg(F.count("*").alias("n_lines")))
     return output.parquet("line_results", lines.typed_results(triaged))
@@ -84,12 +84,11 @@ def consolidate_sources(
     spark: SparkSession, results_path: str, sheets_path: str, lines_path: str, output_folder: str
 ) -> DataFrame:
     """Stack archive, sheets and exports into `master_results`, and return its control totals."""
-    exports = read_table(spark, lines_path, schemas.RESULT_LINES)
     master = quality.master_table(
         {
             "archive": read_results(spark, results_path),
             "sheet": sheets.long_results(read_sheets(spark, sheets_path)),
-            "export": lines.typed_results(lines.triage_lines(exports)),
+            "export": lines.typed_results(_triaged_lines(spark, lines_path)),
         }
     )
     stored = OutputFolder(output_folder).parquet("master_results", master, split_by="season_year")
@@ -98,4 +97,8 @@ def consolidate_sources(
 
 def gathered_sheets(spark: SparkSession, sheets_path: str) -> DataFrame:
     """Read the many small files once, so that all outputs of a job describe the same sheets."""
-    return materialize(read_sheets(spark, sheets_path).hint("rebalance"))
+    return materialize(spread(read_sheets(spark, sheets_path), "sheet_id"))
+
+
+def _triaged_lines(spark: SparkSession, lines_path: str) -> DataFrame:
+    return lines.triage_lines(widen(read_table(spark, lines_path, schemas.RESULT_LINES), "line_id"))

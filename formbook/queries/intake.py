@@ -6,16 +6,17 @@ from formbook.operators import quality, sheets
 from formbook.plans import ingest, upkeep
 from formbook.queries.folder import FEED, LINES, RESULTS, SHEETS, load, path
 from formbook.session import scratch_folder
+from formbook.sources.sheet_folder import read_sheets
 
 
 def sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell of every sheet, cleaned, with the season from the file name."""
-    return sheets.sheet_cells(load(spark, data_dir, SHEETS))
+    return sheets.sheet_cells(read_sheets(spark, path(data_dir, SHEETS)))
 
 
 def sheet_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of each sheet hold the id, name, institution, total, rank and events."""
-    return sheets.column_roles(load(spark, data_dir, SHEETS))
+    return sheets.column_roles(read_sheets(spark, path(data_dir, SHEETS)))
 
 
 def sheet_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def sheet_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_with_ranking_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets' long results including ranking tournaments, which the default rules skip."""
-    return sheets.results_with_ranking_events(load(spark, data_dir, SHEETS))
+    return sheets.results_with_ranking_events(read_sheets(spark, path(data_dir, SHEETS)))
 
 
 def sheet_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:

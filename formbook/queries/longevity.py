@@ -21,6 +21,11 @@ def career_life_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.life_table(survival.career_spans(load(spark, data_dir, RESULTS)))
 
 
+def circuit_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each circuit's survival curve, with its 95% confidence band."""
+    return survival.life_table(survival.career_spans(load(spark, data_dir, RESULTS)), CIRCUIT)
+
+
 def median_career_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each circuit's median career length and five-year survival."""
     curves = survival.kaplan_meier(survival.career_spans(load(spark, data_dir, RESULTS)), CIRCUIT)

@@ -29,22 +29,31 @@ def _curves(spans: str, stratum: str = "'all'") -> str:
     ))"""
 
 
+def _life_tables(stratum: str = "'all'") -> str:
+    return f"""(
+    WITH curve AS (
+        SELECT *, sum(n_exits / nullif(at_risk * (at_risk - n_exits), 0))
+                OVER (PARTITION BY stratum ORDER BY duration) AS v,
+            if(survival IN (0, 1), 0, 1.959964 * sqrt(v) / ln(nullif(survival, 0))) AS c
+        FROM {_curves(CAREER_SPANS, stratum)}
+    )
+    SELECT stratum, duration, at_risk, n_exits, n_censored, survival,
+        pow(survival, exp(-c)) AS lower_bound, pow(survival, exp(c)) AS upper_bound
+    FROM curve
+    UNION ALL SELECT stratum, 0, max(at_risk), 0, 0, 1, 1, 1 FROM curve GROUP BY stratum
+    )"""
+
+
 LONGEVITY_REPORT = f"""
 SELECT s.* EXCLUDE (n_seasons, institution), survival AS survival_prob
 FROM ({CAREER_SPANS}) s JOIN {_curves(CAREER_SPANS, "circuit_id")} c
     ON stratum = circuit_id AND s.duration = c.duration
 """
 
-LIFE_TABLE = f"""
-WITH curve AS (
-    SELECT *, sum(n_exits / nullif(at_risk * (at_risk - n_exits), 0)) OVER (ORDER BY duration) AS v,
-        if(survival IN (0, 1), 0, 1.959964 * sqrt(v) / ln(nullif(survival, 0))) AS c
-    FROM {_curves(CAREER_SPANS)}
-)
-SELECT duration, at_risk, n_exits, n_censored, survival,
-    pow(survival, exp(-c)) AS lower_bound, pow(survival, exp(c)) AS upper_bound
-FROM curve
-UNION ALL SELECT 0, max(at_risk), 0, 0, 1, 1, 1 FROM curve HAVING count(*) > 0
+LIFE_TABLE = f"SELECT * EXCLUDE (stratum) FROM {_life_tables()}"
+
+CIRCUIT_SURVIVAL_CURVES = f"""
+SELECT stratum AS circuit_id, * EXCLUDE (stratum) FROM {_life_tables("circuit_id")}
 """
 
 MEDIAN_CAREER_LENGTH = f"""

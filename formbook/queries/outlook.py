@@ -9,6 +9,11 @@ from formbook.session import scratch_folder
 from formbook.sources.tables import OutputFolder
 
 
+def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's total and institution per season and spelling of their name."""
+    return panel.season_listings(load(spark, data_dir, RESULTS))
+
+
 def supervised_lag_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season total with the three before it, their trend and career volatility."""
     output = scratch_folder(spark, "lags")
@@ -30,6 +35,11 @@ def ensemble_scouting_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.build_scouting_report(spark, *_lag_table_and_output(spark, data_dir))
 
 
+def ensemble_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Previous, current and ensemble-predicted rank of each established player."""
+    return forecasts.build_ensemble_rank_history(spark, *_lag_table_and_output(spark, data_dir))
+
+
 def scouting_heatmap_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank jump against volatility for each circuit's 20 best predicted players."""
     return forecasts.build_heatmap_data(spark, *_lag_table_and_output(spark, data_dir))

@@ -17,6 +17,8 @@ def _listings(last_season: int) -> str:
     )"""
 
 
+SEASON_SUMMARY = f"SELECT * EXCLUDE (career_volatility) FROM {_listings(9999)}"
+
 LAG_TABLE = f"""
 SELECT *, lag(total_seasonal_points, 1) OVER career AS pts_lag_1,
     lag(total_seasonal_points, 2) OVER career AS pts_lag_2,

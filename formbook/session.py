@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -25,10 +26,22 @@ def session_builder(app_name: str = "formbook") -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Give a session setting another value for the length of a `with` block."""
+    original = spark.conf.get(setting)
+    spark.conf.set(setting, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, original)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
@@ -61,12 +74,19 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash `df` over all shuffle partitions ahead of a step that costs more than its bytes suggest.
+def spread(df: DataFrame, *keys: str, tasks: int = 1) -> DataFrame:
+    """Hash `df` over all shuffle partitions, or more `tasks`, ahead of a step that is costly per byte.
 
     Naming the partition count keeps adaptive execution from merging partitions by size.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(configured, tasks), *keys)
+
+
+def widen(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a part of a file scan that has too few splits; a large scan is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def side_by_side(

@@ -9,6 +9,7 @@ when it was last modified. Spark does not list files of zero bytes.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formbook.session import widen
 from formbook.sources import files, schemas
 from formbook.sources.tables import read_table
 
@@ -26,7 +27,7 @@ _MICROSECOND = "INTERVAL '0.000001' SECOND"
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw folder or, if `path` ends in `.parquet`, a table of uploads."""
     if path.endswith(".parquet"):
-        return read_table(spark, path, schemas.SHEETS)
+        return widen(read_table(spark, path, schemas.SHEETS), "sheet_id")
     return read_sheet_folder(spark, path)
 
 

@@ -4,7 +4,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from formbook.operators.ranking import Rank, leaders, with_index, with_ranks, with_total_before
+from formbook.operators import ranking
+from formbook.operators.ranking import (
+    Rank,
+    leaders,
+    with_index,
+    with_lagged,
+    with_ranks,
+    with_total_before,
+)
 from formbook.session import materialize
 from tests.compare import assert_same_rows
 
@@ -21,6 +29,12 @@ def skewed(spark):
     )
 
 
+@pytest.fixture(autouse=True)
+def small_windows_and_many_partitions(monkeypatch, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 1000)
+
+
 def test_ranks(skewed):
     by_score = Window.orderBy(F.desc("score"))
     expected = skewed.select("*", F.rank().over(by_score.partitionBy("team")), F.rank().over(by_score))
@@ -33,8 +47,7 @@ def test_extreme_and_missing_scores(spark):
     assert [row.rank for row in sorted(ranked.collect())] == [1, 2, 3, 3, 5, 6, None]
 
 
-def test_running_totals_continue_across_partitions(skewed, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_running_totals_continue_across_partitions(skewed):
     order = [F.desc("score"), "id"]
     in_team = Window.partitionBy("team").orderBy(*order)
     assert_same_rows(
@@ -47,6 +60,14 @@ def test_running_totals_continue_across_partitions(skewed, configure):
     )
 
 
+def test_lags_continue_across_partitions(skewed):
+    in_team = Window.partitionBy("team").orderBy("id")
+    assert_same_rows(
+        with_lagged(skewed, ["team"], ["id"], before=("score", 2), after=("id", -1)),
+        skewed.select("*", F.lag("score", 2).over(in_team), F.lead("id").over(in_team)),
+    )
+
+
 def test_leaders_are_limited_before_the_shuffle(skewed, capsys):
     leaders(skewed, ["team"], ["score", "id"], 3).explain()
     assert "row_number(), 3, Partial" in capsys.readouterr().out

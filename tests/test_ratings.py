@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, groupby, permutations
+from itertools import combinations, permutations
 from statistics import fmean
 
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from formbook.kernels.elo import EloRule
 from formbook.operators import matches, pools, rating_checks, ratings
-from formbook.operators.matches import TaskLimits
+from formbook.operators.heats import TaskLimits
 from formbook.operators.replay import replay
 from formbook.queries import folder, strength, strength_sql
 from tests import brute_force
@@ -18,7 +18,7 @@ from tests.brute_force import chance
 from tests.compare import assert_matches_sql, assert_same_rows, stored_rows
 from tests.made_up import frame, results_of
 
-TINY_TASKS = TaskLimits(rows=12, block_size=4)
+TINY_TASKS = TaskLimits(block_size=4, circuit_seats=12)
 
 
 @pytest.fixture(scope="module")
@@ -115,12 +115,18 @@ def test_odds_use_the_ratings_from_before_the_season(spark, data_dir, history):
     assert_same_rows(strength.matchup_win_probability(spark, data_dir), expected)
 
 
-def test_win_matrix_of_the_five_best(spark, data_dir, results):
-    ranked = sorted((c, -rating, p) for (c, p), rating in brute_force.final_ratings(results).items())
+def test_the_five_best_and_their_win_matrix(spark, data_dir, results):
+    rated, best = brute_force.final_ratings(results), defaultdict(list)
+    for circuit, player in sorted(rated, key=lambda player: (-rated[player], player)):
+        best[circuit].append((len(best[circuit]) + 1, player, rated[circuit, player]))
+    assert_same_rows(
+        strength.elo_leaders(spark, data_dir)["circuit_id", "place", "player_id", "elo_rating"],
+        [(circuit, *leader) for circuit in best for leader in best[circuit][:5]],
+    )
     expected = [
-        (circuit, i, j, a[2], b[2], -a[1], -b[1], chance(-a[1], -b[1]))
-        for circuit, members in groupby(ranked, key=lambda entry: entry[0])
-        for (i, a), (j, b) in permutations(enumerate(list(members)[:5], 1), 2)
+        (circuit, i, j, a, b, own, other, chance(own, other))
+        for circuit in best
+        for (i, a, own), (j, b, other) in permutations(best[circuit][:5], 2)
     ]
     assert_same_rows(strength.leader_win_matrix(spark, data_dir), expected)
 
