@@ -1,4 +1,4 @@
-"""The command line: one command per job, with the job's paths as arguments and settings as options."""
+"""The command line: one command per job, with paths as arguments and settings as options."""
 
 import argparse
 import dataclasses

@@ -49,7 +49,7 @@ class CoxModel:
         return F.exp(sum((F.col(name) - mean) * weight for name, mean, weight in terms))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per covariate, each also telling whether the fit converged and in how many steps."""
+        """One row per covariate, also telling whether the fit converged and in how many steps."""
         unknown = [None] * len(self.covariates)
         rows = zip(self.covariates, self.coefficients or unknown, self.std_errors or unknown)
         table = small_table(spark, rows, "covariate string, coefficient double, std_error double")
@@ -70,7 +70,7 @@ class _Likelihood(NamedTuple):
 
 
 def fit_cox(subjects: DataFrame, covariates: Sequence[str]) -> CoxModel:
-    """Fit to subjects with `duration`, `observed` and non-null covariates; reads them repeatedly."""
+    """Fit to subjects with `duration`, `observed` and non-null covariates. Reads them often."""
     overall = subjects.agg(
         F.sum("observed").alias("exits"),
         F.array(*map(F.avg, covariates)).alias("means"),

@@ -24,7 +24,7 @@ BOARDS = {
 
 
 def career_form(results: DataFrame, settings: FormSettings = FormSettings()) -> DataFrame:
-    """Every player's unrounded form, and whether they are active. One aggregate, also on streams."""
+    """Every player's unrounded form, and whether they are active. Works on streams too."""
     points, age = F.col("points_earned"), settings.season - F.col("season_year")
     weighted = points * tier_weight(F.col("tournament_name"), settings.tier_weights)
     return (

@@ -92,7 +92,8 @@ def crowded_standings(rows: DataFrame) -> DataFrame:
 def cut_into_heats(standings: DataFrame, limits: TaskLimits) -> DataFrame:
     """Seat each placed entrant in one heat per block of their event."""
     block, last_block = (
-        F.floor((F.col(name) - 1) / limits.block_size).cast("int") for name in ("place", "field_size")
+        F.floor((F.col(name) - 1) / limits.block_size).cast("int")
+        for name in ("place", "field_size")
     )
     other = F.col("other_block")
     seats = standings.withColumn("other_block", F.explode(F.sequence(F.lit(0), last_block))).select(

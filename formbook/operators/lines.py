@@ -11,7 +11,7 @@ LOADED, SKIPPED, QUARANTINED = "loaded", "skipped", "quarantined"
 
 
 def triage_lines(lines: DataFrame) -> DataFrame:
-    """Split each line into `fields` and give it exactly one `outcome`, with a `reason` if not loaded.
+    """Split each line into `fields` and give it one `outcome`, with a `reason` if not loaded.
 
     Empty lines and headers are skipped; lines that cannot be trusted are quarantined.
     """

@@ -23,7 +23,8 @@ def match_tallies(results: DataFrame, limits: TaskLimits = TaskLimits()) -> Data
         return F.col("field_size") - 1 - F.size(F.array_remove("points_earned", points))
 
     usual, crowded = split_heavy(heats.scores(results), EVENT, limits.block_size)
-    fields = heats.single_heats(usual).withColumn("n_level", F.transform("points_earned", others_on))
+    n_level = F.transform("points_earned", others_on)
+    fields = heats.single_heats(usual).withColumn("n_level", n_level)
     entrants = heats.unpack(fields).drop("upper_block", "lower_block", "n_upper")
     if crowded is not None:
         placed = heats.crowded_standings(crowded)
@@ -51,7 +52,8 @@ def head_to_head(results: DataFrame, limits: TaskLimits = TaskLimits()) -> DataF
     n_seats = F.size("player_id")
     n_tasks = int((played.agg(F.sum(n_seats**2 / 2)).first()[0] or 0) / _PAIRS_PER_TASK)
     # Editions of a tournament share many pairs, which then combine before the shuffle.
-    played = spread(played, *CIRCUIT, "tournament_name", "upper_block", "lower_block", tasks=n_tasks)
+    editions = [*CIRCUIT, "tournament_name", "upper_block", "lower_block"]
+    played = spread(played, *editions, tasks=n_tasks)
 
     ahead, behind, n_upper = F.col("ahead"), F.col("behind"), F.col("n_upper")
     last_winner = F.when(n_upper > 0, n_upper).otherwise(n_seats - 1) - 1

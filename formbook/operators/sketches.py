@@ -36,7 +36,7 @@ def player_sketches(results: DataFrame) -> DataFrame:
 
 
 def active_players(sketches: DataFrame) -> DataFrame:
-    """Distinct people per institution, in each season and up to it, from `player_sketches` alone."""
+    """Distinct people per institution, in each season and up to it, from `player_sketches`."""
     to_date = Window.partitionBy("state_institution").orderBy("season_year")
     return sketches.select(
         "state_institution",

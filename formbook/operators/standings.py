@@ -88,7 +88,7 @@ def trajectories(results: DataFrame) -> DataFrame:
 
 
 def turnover(results: DataFrame, latest_season: int = LATEST_SEASON) -> DataFrame:
-    """How many players stay, debut, return and leave. Leavers are unknown from `latest_season` on."""
+    """How many players stay, debut, return and leave. Leavers are known before `latest_season`."""
     season = F.col("season_year")
     presence = countable(results).select(*PLAYER_SEASON).distinct()
     gaps = presence.select(

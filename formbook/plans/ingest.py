@@ -18,7 +18,7 @@ from formbook.sources.tables import OutputFolder, read_results, read_table
 def ingest_sheets(
     spark: SparkSession, sheets_path: str, output_folder: str, dialect: SheetDialect = STANDARD
 ) -> DataFrame:
-    """Unpivot ranking sheets into `results`, split by season; list bad ones in `rejected_sheets`."""
+    """Unpivot sheets into `results`, split by season, and list bad ones in `rejected_sheets`."""
     uploads, output = gathered_sheets(spark, sheets_path), OutputFolder(output_folder)
     output.parquet("rejected_sheets", sheets.rejected_sheets(uploads, dialect))
     return output.parquet("results", sheets.long_results(uploads, dialect), split_by="season_year")
@@ -58,7 +58,7 @@ def trace_most_improved(
     last_season: int = LATEST_SEASON,
     dialect: SheetDialect = TOTALS_ONLY,
 ) -> DataFrame:
-    """Extract the season totals, then write the history of each circuit's `most_improved` player."""
+    """Extract the season totals, then write each circuit's `most_improved` player's history."""
     seasons = (first_season, last_season)
     totals = extract_season_totals(spark, sheets_path, output_folder, *seasons, dialect)
     history = standings.most_improved_history(totals, *seasons)
@@ -66,7 +66,7 @@ def trace_most_improved(
 
 
 def load_lines(spark: SparkSession, lines_path: str, output_folder: str) -> DataFrame:
-    """Type export lines into `line_results`, with `malformed_lines` and `line_counts` by outcome."""
+    """Type export lines into `line_results`, with `malformed_lines` and `line_counts`."""
     output = OutputFolder(output_folder)
     triaged = materialize(_triaged_lines(spark, lines_path))
     output.parquet("malformed_lines", lines.malformed_lines(triaged))

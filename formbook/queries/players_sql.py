@@ -4,7 +4,7 @@ from formbook.queries.common_sql import COUNTABLE, rounded
 
 
 def career_form(results: str = COUNTABLE) -> str:
-    """Everyone's unrounded form in the subquery `results`, with their latest name and institution."""
+    """Everyone's unrounded form in the subquery `results`, with latest name and institution."""
     return f"""(
     SELECT circuit_id, player_id, count(*) AS n_results,
         sum(points_earned * pow(0.8, 2024 - season_year)) AS momentum_score,

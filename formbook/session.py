@@ -75,7 +75,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
 
 
 def spread(df: DataFrame, *keys: str, tasks: int = 1) -> DataFrame:
-    """Hash `df` over all shuffle partitions, or more `tasks`, ahead of a step that is costly per byte.
+    """Hash `df` over all shuffle partitions, or more `tasks`, before a step that is costly per row.
 
     Naming the partition count keeps adaptive execution from merging partitions by size.
     """

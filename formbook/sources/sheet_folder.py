@@ -60,7 +60,7 @@ def _as_sheets(contents: DataFrame, default_circuit: int) -> DataFrame:
     circuit, sheet, micros, original = (
         F.regexp_extract(name, _UPLOAD_NAME, group) for group in (1, 2, 3, 4)
     )
-    uploaded = F.coalesce(micros.try_cast("long"), F.unix_micros("_metadata.file_modification_time"))
+    uploaded = F.coalesce(micros.try_cast("long"), F.unix_micros("modificationTime"))
     original_name = F.when(name.rlike(_UPLOAD_NAME), F.try_url_decode(original))
     return contents.select(
         F.coalesce(sheet.try_cast("long"), F.xxhash64("_metadata.file_path")).alias("sheet_id"),

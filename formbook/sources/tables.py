@@ -99,5 +99,7 @@ class OutputFolder:
     @staticmethod
     def _writer(df: DataFrame, split_by: str | None):
         # Rebalancing gives small values one file each and spreads a dominant one over many tasks.
-        writer = df.hint("rebalance", split_by).write.partitionBy(split_by) if split_by else df.write
+        writer = df.write
+        if split_by:
+            writer = df.hint("rebalance", split_by).write.partitionBy(split_by)
         return writer.mode("overwrite").option("partitionOverwriteMode", "static")

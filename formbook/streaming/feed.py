@@ -44,7 +44,10 @@ def follow_standings(
 
 
 def follow_feed_activity(
-    spark: SparkSession, feed_inbox: str, output_folder: str, stream: StreamSettings = StreamSettings()
+    spark: SparkSession,
+    feed_inbox: str,
+    output_folder: str,
+    stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Keep the feed's `daily_activity` current, updating past days when late messages come."""
     activity = daily_activity(watch_table(spark, feed_inbox, RESULT_FEED, stream))

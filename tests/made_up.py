@@ -108,7 +108,7 @@ def results_of(*rows: tuple) -> list[dict]:
     return [result(number, *row) for number, row in enumerate(rows, 1)]
 
 
-def message(message_id, player, season, tournament, points, minute, kind="upsert", circuit=1) -> dict:
+def message(message_id, player, season, tournament, points, minute, kind="upsert", circuit=1):
     return {
         "message_id": message_id,
         "circuit_id": circuit,
@@ -177,7 +177,8 @@ def awkward_sheet_text(rng: random.Random) -> str:
     records.append(headers)
     for _ in range(rng.randrange(14)):
         width = len(headers) + rng.choice([0, 0, 0, 0, 1, -3])
-        records.append(rng.choice([rng.choices(CELLS[:12] * 3 + CELLS, k=width)] * 9 + [headers, []]))
+        player = rng.choices(CELLS[:12] * 3 + CELLS, k=width)
+        records.append(rng.choice([player] * 9 + [headers, []]))
     text = to_csv(records[: rng.choice([2, *[None] * 15])], rng.choice(["\n", "\r\n"]))
     return rng.choice([text, text, "\n" + text, text.rstrip("\r\n")])
 
@@ -220,8 +221,12 @@ def awkward_feed(rng: random.Random) -> list[dict]:
         )
         delay = timedelta(seconds=rng.choice([-0.5, 3600, 3600.000001, rng.random() * 1e6]))
         messages.append({**sent, "received_at": sent["issued_at"] + delay})
-    messages.append({**message(400, 1, 2025, "Cup", 1.0, 0, circuit=10), "received_at": START - timedelta(seconds=0.5)})
-    messages += [message(400 + p, p, 2019, "Closed Circuit Open", None, 0, "delete", 5) for p in (1, 2)]
+    fast_clock = {"received_at": START - timedelta(seconds=0.5)}
+    messages.append(message(400, 1, 2025, "Cup", 1.0, 0, circuit=10) | fast_clock)
+    messages += [
+        message(400 + player, player, 2019, "Closed Circuit Open", None, 0, "delete", circuit=5)
+        for player in (1, 2)
+    ]
     return rng.sample(messages + messages[:60], len(messages) + 60)
 
 

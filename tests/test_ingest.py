@@ -38,7 +38,8 @@ def raw(tmp_path):
 
 
 def test_a_plain_folder_is_ingested_and_bad_sheets_are_named(spark, raw, output):
-    senior, inter = ("Senior National", "Alder", "5-9 Jan"), ("Inter Institutional", "Birch", "2-6 Mar")
+    senior = ("Senior National", "Alder", "5-9 Jan")
+    inter = ("Inter Institutional", "Birch", "2-6 Mar")
     ada, bo = ("101", "Ada Quill", "AAA", 1195.0, 1), ("102", "Bo Lark", "BBB", 75.0, None)
     expected = [
         (3, 4, 0, 2024, *ada, *senior, 90.0),
@@ -69,7 +70,8 @@ def test_ingested_results_feed_the_other_jobs(spark, raw, output):
 
 
 def test_uploads_keep_their_identity_as_files(spark, data_dir, tmp_path, output):
-    uploads, raw = folder.load(spark, data_dir, folder.SHEETS).where("csv_text <> ''"), tmp_path / "raw"
+    uploads = folder.load(spark, data_dir, folder.SHEETS).where("csv_text <> ''")
+    raw = tmp_path / "raw"
     raw.mkdir()
     for name, content in uploads.select(upload_name(), "csv_text").collect():
         (raw / name).write_bytes(content.encode())
@@ -94,7 +96,7 @@ def test_the_most_improved_player_is_traced_across_missing_seasons(spark, tmp_pa
     history = ingest.trace_most_improved(spark, table, str(output))
     assert_same_rows(
         history.select("player_id", "growth", "season_year", "points", "points_change"),
-        [("10", 50.0, 2020, 20.0, None), ("10", 50.0, 2022, 5.0, -15.0), ("10", 50.0, 2024, 70.0, 65.0)],
+        [("10", 50, 2020, 20, None), ("10", 50, 2022, 5, -15), ("10", 50, 2024, 70, 65)],
     )
     assert_same_rows(spark.read.parquet(f"{output}/missing_seasons"), [(1, 2021), (1, 2023)])
     assert_same_rows(
@@ -105,14 +107,21 @@ def test_the_most_improved_player_is_traced_across_missing_seasons(spark, tmp_pa
 
 def test_reissued_sheets_win_in_any_order_of_loads(spark, tmp_path):
     loads = [
-        [sheet(1, "a 2024.csv", simple_sheet({"1": 5, "2": 6})), sheet(2, "b.csv", simple_sheet({"3": 7}))],
-        [sheet(3, "a 2024.csv", simple_sheet({"1": 8}), day=1), sheet(4, "c.csv", simple_sheet({"4": 1}))],
+        [
+            sheet(1, "a 2024.csv", simple_sheet({"1": 5, "2": 6})),
+            sheet(2, "b.csv", simple_sheet({"3": 7})),
+        ],
+        [
+            sheet(3, "a 2024.csv", simple_sheet({"1": 8}), day=1),
+            sheet(4, "c.csv", simple_sheet({"4": 1})),
+        ],
         [sheet(5, "a 2024.csv", "broken", day=2), sheet(6, "b.csv", simple_sheet({}))],
     ]
     for number, order in enumerate(list(permutations(loads))[::2]):
         for load in (*order, order[0]):
             table = upkeep.apply_uploads(frame(spark, load, folder.SHEETS), f"{tmp_path}/{number}")
-        assert_same_rows(table.select("sheet_id", "player_id", "points_earned"), [(3, "1", 8.0), (4, "4", 1.0)])
+        standing = table.select("sheet_id", "player_id", "points_earned")
+        assert_same_rows(standing, [(3, "1", 8.0), (4, "4", 1.0)])
 
 
 def test_every_line_is_loaded_skipped_or_quarantined(spark, awkward_dir, output):
@@ -129,7 +138,7 @@ def test_the_export_is_standard_csv_and_can_be_a_jobs_input(spark, awkward_dir,
     names = {}
     for path in output.glob("results_csv/season_year=*/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
-            names.update((int(row["result_id"]), row["player_name"]) for row in csv.DictReader(file))
+            names |= {int(row["result_id"]): row["player_name"] for row in csv.DictReader(file)}
     assert names == {row["result_id"]: row["player_name"] or "" for row in stored_rows(awkward_dir)}
     exported = read_results(spark, f"{output}/results_csv")
     assert_matches_sql(exported, awkward_dir, intake_sql.EXPORTED_RESULTS)

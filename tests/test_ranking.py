@@ -37,13 +37,15 @@ def small_windows_and_many_partitions(monkeypatch, configure):
 
 def test_ranks(skewed):
     by_score = Window.orderBy(F.desc("score"))
-    expected = skewed.select("*", F.rank().over(by_score.partitionBy("team")), F.rank().over(by_score))
-    assert_same_rows(with_ranks(skewed, own=Rank("score", ["team"]), overall=Rank("score")), expected)
+    plain = [F.rank().over(window) for window in (by_score.partitionBy("team"), by_score)]
+    ranked = with_ranks(skewed, own=Rank("score", ["team"]), overall=Rank("score"))
+    assert_same_rows(ranked, skewed.select("*", *plain))
 
 
 def test_extreme_and_missing_scores(spark):
     scores = [1.7e308, 5e-324, 0.0, -0.0, -5e-324, -1.7e308, None]
-    ranked = with_ranks(spark.createDataFrame(enumerate(scores), ["id", "score"]), rank=Rank("score"))
+    table = spark.createDataFrame(enumerate(scores), ["id", "score"])
+    ranked = with_ranks(table, rank=Rank("score"))
     assert [row.rank for row in sorted(ranked.collect())] == [1, 2, 3, 3, 5, 6, None]
 
 

@@ -50,7 +50,9 @@ def test_ratings_of_a_career_worked_by_hand(spark):
 
 
 def test_final_ratings_are_exact(spark, data_dir, results):
-    in_order = sorted(brute_force.counted(results), key=lambda r: (brute_force.event_of(r), r["result_id"]))
+    in_order = sorted(
+        brute_force.counted(results), key=lambda row: (brute_force.event_of(row), row["result_id"])
+    )
     names = {(row["circuit_id"], row["player_id"]): row["player_name"] for row in in_order}
     expected = [(c, p, names[c, p], *rest) for c, p, *rest in brute_force.rating_table(results)]
     assert_same_rows(strength.elo_ratings(spark, data_dir), expected, tolerance=0)
@@ -107,7 +109,8 @@ def test_odds_use_the_ratings_from_before_the_season(spark, data_dir, history):
         careers[player].append((event[1], after))
     expected = []
     for request in stored_rows(data_dir, folder.MATCHUPS):
-        ids, limit = (request["player_a_id"], request["player_b_id"]), request["season_year"] or 9999
+        ids = (request["player_a_id"], request["player_b_id"])
+        limit = request["season_year"] or 9999
         past = [[r for s, r in careers[request["circuit_id"], p] if s < limit] for p in ids]
         a, b = (None if p is None else [1500.0, *held][-1] for p, held in zip(ids, past))
         odds = None if None in ids else chance(a, b)
@@ -152,12 +155,16 @@ def test_field_strength(spark, data_dir, results, history):
     for event, field in brute_force.standings(results).items():
         rating = {player: held[event, player] for player in field}
         favourite, winner = min(field, key=lambda p: (-rating[p], p)), next(iter(field))
-        upsets = sum(field[a] > field[b] and rating[a] < rating[b] for a, b in permutations(field, 2))
-        expected.append((*event, len(field), fmean(rating.values()), favourite[1], winner[1], upsets))
+        pairs = permutations(field, 2)
+        upsets = sum(field[a] > field[b] and rating[a] < rating[b] for a, b in pairs)
+        mean = fmean(rating.values())
+        expected.append((*event, len(field), mean, favourite[1], winner[1], upsets))
     assert_same_rows(strength.event_field_strength(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("rule", [EloRule(), ratings.BY_EVENT, ratings.BY_SEASON], ids=lambda r: r.period)
+@pytest.mark.parametrize(
+    "rule", [EloRule(), ratings.BY_EVENT, ratings.BY_SEASON], ids=lambda rule: rule.period
+)
 def test_a_circuit_too_large_for_a_task_gets_the_same_ratings(spark, rule):
     rng = random.Random(3)
     fields = [(2023, "Open", 5), (2024, "Huge", 13), *((2024, f"{c} Cup", 3) for c in "ABCXYZ")]
@@ -168,8 +175,8 @@ def test_a_circuit_too_large_for_a_task_gets_the_same_ratings(spark, rule):
     ]
     small_circuit = [(player, 2024, "Open", 1.0, None, 2) for player in range(3)]
     results = frame(spark, results_of(*rows, *rows[:3], *small_circuit))
-    opening = spark.createDataFrame([(1, 3, 1711.25)], "circuit_id long, player_id long, elo_rating double")
-    assert_same_rows(replay(results, rule, opening, limits=TINY_TASKS), replay(results, rule, opening))
+    opening = spark.createDataFrame([(1, 3, 1711.25)], ["circuit_id", "player_id", "elo_rating"])
+    assert_same_rows(replay(results, rule, opening, TINY_TASKS), replay(results, rule, opening))
 
 
 def test_events_too_large_for_a_task_give_the_same_matches(spark, awkward_dir):
@@ -180,7 +187,8 @@ def test_events_too_large_for_a_task_give_the_same_matches(spark, awkward_dir):
     assert_matches_sql(records, awkward_dir, strength_sql.HEAD_TO_HEAD_RECORDS)
     history, small_heats = replay(results), TaskLimits(block_size=3)
     assert_same_rows(
-        rating_checks.field_strength(history, limits=small_heats), rating_checks.field_strength(history)
+        rating_checks.field_strength(history, limits=small_heats),
+        rating_checks.field_strength(history),
     )
     assert_same_rows(
         rating_checks.calibration(results, limits=small_heats), rating_checks.calibration(results)
@@ -188,7 +196,8 @@ def test_events_too_large_for_a_task_give_the_same_matches(spark, awkward_dir):
 
 
 def test_text_ids_are_rated_like_numbers(spark):
-    results = frame(spark, results_of(*((p, 2024, name, p % 3 * 1.0) for p in range(9) for name in "AB")))
+    rows = [(player, 2024, name, float(player % 3)) for player in range(9) for name in "AB"]
+    results = frame(spark, results_of(*rows))
     as_text = F.col("player_id").cast("string")
     assert_same_rows(
         ratings.rating_list(results.withColumn("player_id", as_text)),
@@ -205,7 +214,8 @@ def test_pools(spark, data_dir, results):
     main, expected = {}, []
     for pool in by_size:
         circuit, lowest = min(pool)
-        expected += [(*p, lowest, len(pool), main.setdefault(circuit, lowest) == lowest) for p in pool]
+        is_main = main.setdefault(circuit, lowest) == lowest
+        expected += [(*player, lowest, len(pool), is_main) for player in pool]
     assert_same_rows(strength.comparable_rating_pools(spark, data_dir), expected)
 
 

@@ -103,12 +103,14 @@ def test_live_standings(spark, awkward_dir, inbox, output, interrupted):
 
     sql = f"""
     SELECT circuit_id, player_id, count(*) AS n_events, sum(coalesce(points_earned, 0)) AS points,
-        sum(coalesce(points_earned, 0) * if(tournament_name LIKE '%Senior%', 2, 1)) AS pressure_score,
+        sum(coalesce(points_earned, 0) * if(tournament_name LIKE '%Senior%', 2, 1))
+            AS pressure_score,
         rank() OVER (PARTITION BY circuit_id ORDER BY points DESC) AS live_rank
     FROM ({intake_sql.CORRECTED_RESULTS}) WHERE season_year = 2025 AND merge_state <> 'kept'
     GROUP BY circuit_id, player_id
     """
-    assert_matches_sql(interrupted(job, folder.FEED, stopped_in("live_standings")), awkward_dir, sql)
+    table = interrupted(job, folder.FEED, stopped_in("live_standings"))
+    assert_matches_sql(table, awkward_dir, sql)
 
 
 def test_withdrawing_the_last_result_empties_the_standings(spark, inbox, output):
@@ -134,11 +136,12 @@ def test_ratings_are_repaired_by_late_corrections(spark, awkward_dir, inbox, out
 
 def test_each_request_is_answered_once(spark, awkward_dir, inbox, tmp_path, output, interrupted):
     def job():
-        return ratings.serve_odds(spark, f"{tmp_path}/ratings", str(inbox), str(output), stream=ONE_FILE)
+        return ratings.serve_odds(spark, stored, str(inbox), str(output), stream=ONE_FILE)
 
     rated = {(1, 1): 1900.0, (1, 2): 1500.0, (2, 1): 1234.5}
     columns = "circuit_id long, player_id long, elo_rating double"
-    small_table(spark, [(*p, r) for p, r in rated.items()], columns).write.parquet(f"{tmp_path}/ratings")
+    stored = f"{tmp_path}/ratings"
+    small_table(spark, [(*p, r) for p, r in rated.items()], columns).write.parquet(stored)
     answers, refused = [], []
     for request in stored_rows(awkward_dir, folder.MATCHUPS):
         sides = [(request["circuit_id"], request[f"player_{side}_id"]) for side in "ab"]
@@ -156,7 +159,8 @@ def test_each_sheet_is_loaded_once(spark, awkward_dir, inbox, output):
     def job():
         return sheets.follow_sheets(spark, str(inbox), str(output), stream=StreamSettings(30))
 
-    uploads = folder.load(spark, awkward_dir, folder.SHEETS).select(upload_name(), "csv_text").collect()
+    table = folder.load(spark, awkward_dir, folder.SHEETS)
+    uploads = table.select(upload_name(), "csv_text").collect()
     for arrivals in (uploads[40:], uploads[:40]):
         for name, content in arrivals:
             (inbox / name).write_bytes((content or "\n").encode())

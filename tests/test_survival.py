@@ -65,10 +65,12 @@ def test_coefficients_maximise_the_partial_likelihood(entrants, fit):
 def test_dropout_risk(spark, data_dir, entrants, fit):
     centred = entrants[ENTRY_SIGNALS] - entrants[ENTRY_SIGNALS].mean()
     risk, duration = np.exp(centred @ fit.coefficient), entrants.duration
-    hazard = {t: entrants.observed[duration == t].sum() / risk[duration >= t].sum() for t in set(duration)}
+    exits = entrants.observed.groupby(duration).sum()
+    hazard = {t: exits[t] / risk[duration >= t].sum() for t in exits.index}
     scored = entrants.assign(risk=risk, chance=1 - np.exp(-duration.map(hazard) * risk))
     expected = scored[scored.observed == 0][[*PLAYER, "duration", "risk", "chance"]]
-    assert_same_rows(longevity.elite_dropout_risk(spark, data_dir), expected.itertuples(index=False))
+    risks = longevity.elite_dropout_risk(spark, data_dir)
+    assert_same_rows(risks, expected.itertuples(index=False))
 
 
 def test_a_planted_hazard_is_recovered(spark):
@@ -87,11 +89,12 @@ def test_a_planted_hazard_is_recovered(spark):
         pytest.param([(1, 1, 1, 2), (2, 1, 3, 2), (3, 0, 2, 2)], id="constant"),
         pytest.param([(1, 1, 1, 2), (2, 1, 3, 6), (3, 0, 2, 4)], id="collinear"),
         pytest.param([(1, 1, 9, 2), (2, 1, 7, 5), (3, 1, 4, 1), (4, 0, 1, 3)], id="separated"),
-        pytest.param([(1, 1, 1, 2), (2, 1, 1, 5), (2, 0, 1, 3), (3, 0, 0, 4)], id="partly separated"),
+        pytest.param([(1, 1, 1, 2), (2, 1, 1, 5), (2, 0, 1, 3), (3, 0, 0, 4)], id="half separated"),
     ],
 )
 def test_without_a_single_finite_maximum_there_are_no_estimates(spark, rows):
-    subjects = materialize(spark.createDataFrame(rows, ["duration", "observed", "x", "y"]).coalesce(1))
+    columns = ["duration", "observed", "x", "y"]
+    subjects = materialize(spark.createDataFrame(rows, columns).coalesce(1))
     model = fit_cox(subjects, ["x", "y"])
     expected = [(name, None, None, None, False) for name in "xy"]
     assert_same_rows(model.to_frame(spark).drop("steps"), expected)
