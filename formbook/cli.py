@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formbook.errors import FormbookError
 from formbook.operators.header_rules import RANKING_EVENTS, STANDARD, SheetDialect
 from formbook.plans import careers, features, forecasts, ingest, runs, upkeep
+from formbook.queries.catalog import ANALYSES, run_analysis
 from formbook.session import session_builder
 from formbook.streaming import feed, players, ratings, sheets
 
@@ -31,12 +32,12 @@ JOBS: Sequence[Job] = (
     upkeep.load_uploads,
     upkeep.merge_corrections,
     upkeep.advance_ratings,
+    upkeep.count_active_players,
     features.build_feature_matrix,
     features.build_lag_table,
     features.build_archetype_report,
     features.map_players,
     features.sweep_cluster_counts,
-    features.count_active_players,
     forecasts.build_scouting_report,
     forecasts.build_ensemble_rank_history,
     forecasts.build_heatmap_data,
@@ -80,15 +81,23 @@ def build_parser() -> argparse.ArgumentParser:
     """Derive the commands from the jobs' signatures, so that the two cannot drift apart."""
     parser = argparse.ArgumentParser(prog="formbook", description="Scouting analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
-        about = inspect.getdoc(job)
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about
-        )
+
+    def add_command(job: Job) -> argparse.ArgumentParser:
+        name, about = job.__name__.replace("_", "-"), inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("--show", type=int, default=10, help="rows to print (default 10)")
+        return command
+
+    for job in JOBS:
+        command = add_command(job)
         for parameter in _parameters(job):
             _add_parameter(command, parameter.name, parameter.default)
+
+    command = add_command(run_analysis)
+    command.add_argument("analysis", choices=ANALYSES, metavar="analysis", help="%(choices)s")
+    command.add_argument("data_dir")
+    command.add_argument("output_folder")
     return parser
 
 

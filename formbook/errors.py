@@ -13,6 +13,10 @@ class UnusableInputError(FormbookError, ValueError):
     """The input exists but lacks the columns or rows that the job needs."""
 
 
+class OutputConflictError(FormbookError, FileExistsError):
+    """A job would have to replace files that it did not write."""
+
+
 class ConfigurationError(FormbookError):
     """The Spark session lacks a setting that the job needs."""
 

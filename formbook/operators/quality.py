@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from formbook.domain import CIRCUIT, PLAYER, PLAYER_SEASON, RESULT, countable
 from formbook.functions.aggregates import first_known, last_known
 from formbook.operators.revisions import names_a_result
-from formbook.sources.schemas import RESULT_FIELDS
+from formbook.sources.schemas import MASTER_RESULTS
 
 RECONCILIATION_TOLERANCE = 0.001
 
@@ -89,16 +89,9 @@ def player_directory(results: DataFrame) -> DataFrame:
 
 def master_table(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Stack result tables, by their origin, under one schema. No row is dropped or merged."""
-
-    def conform(origin: str) -> DataFrame:
-        return (
-            sources[origin]
-            .select(F.lit(origin).alias("origin"), "circuit_id", *RESULT_FIELDS)
-            .withColumn("player_id", F.col("player_id").cast("string"))
-            .fillna(0.0, ["points_earned"])
-        )
-
-    return reduce(DataFrame.unionByName, map(conform, sources))
+    declared = [F.col(field.name).cast(field.dataType) for field in MASTER_RESULTS]
+    parts = (df.withColumn("origin", F.lit(name)).select(declared) for name, df in sources.items())
+    return reduce(DataFrame.unionByName, parts).fillna(0.0, ["points_earned"])
 
 
 def control_totals(master: DataFrame) -> DataFrame:

@@ -71,13 +71,13 @@ def sheet_verdicts(sheets: DataFrame, dialect: SheetDialect = STANDARD) -> DataF
         .when(F.col("season_year").isNull(), "no_season")
         .otherwise("ok")
     )
-    judged = F.struct(
+    findings = F.struct(
         verdict.alias("verdict"), "missing_roles", F.array_size("records").alias("n_records")
     )
     # A generator keeps filters on the verdict from being pushed down as copies of the parsing.
     return (
         _with_layout(sheets, dialect)
-        .select(*UPLOAD, "uploaded_at", "season_year", F.inline(F.array(judged)))
+        .select(*UPLOAD, "uploaded_at", "season_year", F.inline(F.array(findings)))
         .withColumn("is_loadable", ~F.col("verdict").isin(*REJECTED_VERDICTS))
     )
 

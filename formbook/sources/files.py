@@ -29,6 +29,12 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"{what} not found: {path}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder `path` and its parents, unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches the glob `pattern`."""
     system, location = _locate(spark, pattern)

@@ -45,6 +45,9 @@ SHEET_RESULTS = _schema(
     **{field.name: field.dataType for field in RESULTS[1:]} | {"player_id": _TEXT},
 )
 
+# All sources stacked: any id can be written as text.
+MASTER_RESULTS = StructType([StructField("origin", _TEXT), *SHEET_RESULTS[3:]])
+
 SHEETS = _schema(
     sheet_id=_LONG, circuit_id=_LONG, file_name=_TEXT, uploaded_at=_UTC_TIME, csv_text=_TEXT
 )

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formbook.errors import UnusableInputError
+from formbook.errors import OutputConflictError, UnusableInputError
 from formbook.sources import files, schemas
 
 # Quotes are doubled rather than backslashed and no cell is trimmed, so text survives unchanged.
@@ -31,7 +32,7 @@ def read_table(
     files.require(spark, path, "input table")
     if _holds_csv(spark, path):
         return read_csv(spark, path, schema)
-    stored = spark.read.parquet(path).schema
+    stored = _stored_schema(spark, path)
     for wanted in (schema, *alternatives):
         if set(wanted.names) <= set(stored.names):
             fields = [stored[f.name] if f.name == "player_id" else f for f in wanted]
@@ -60,6 +61,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return strict.csv(path).select(*schema.names)
 
 
+def _stored_schema(spark: SparkSession, path: str) -> StructType:
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as error:
+        raise UnusableInputError(f"{path} holds no table") from error
+
+
 def _holds_csv(spark: SparkSession, path: str) -> bool:
     if path.endswith((".csv", ".parquet")):
         return path.endswith(".csv")
@@ -70,8 +78,8 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
 class OutputFolder:
     """The folder in which a job keeps its tables, each under its own name.
 
-    Writing replaces that one table and leaves the rest of the folder alone. It returns the rows
-    as read back, so later steps work from what was stored and nothing is computed twice.
+    Writing replaces an earlier version of that one table and nothing else. It returns the rows as
+    read back, so later steps work from what was stored and nothing is computed twice.
     """
 
     root: str
@@ -82,12 +90,12 @@ class OutputFolder:
 
     def parquet(self, name: str, df: DataFrame, split_by: str | None = None) -> DataFrame:
         """Store `df` as Parquet, optionally with one folder per value of `split_by`."""
-        self._writer(df, split_by).parquet(self.path(name))
+        self._writer(name, df, split_by).parquet(self.path(name))
         return read_parquet(df.sparkSession, self.path(name), df.schema)
 
     def csv(self, name: str, df: DataFrame, split_by: str | None = None) -> DataFrame:
         """Store `df` as CSV with a header. Sorted rows stay sorted across the numbered files."""
-        self._writer(df, split_by).options(**_CSV_DIALECT).csv(self.path(name))
+        self._writer(name, df, split_by).options(**_CSV_DIALECT).csv(self.path(name))
         return read_csv(df.sparkSession, self.path(name), df.schema)
 
     def report(self, name: str, df: DataFrame, order: list | None = None) -> DataFrame:
@@ -96,8 +104,15 @@ class OutputFolder:
         self.csv(f"{name}_csv", stored.orderBy(*order) if order else stored)
         return stored
 
-    @staticmethod
-    def _writer(df: DataFrame, split_by: str | None):
+    def _claim(self, spark: SparkSession, name: str) -> None:
+        """Note that the table is ours, and refuse to replace anything that is not."""
+        claim = self.path(f"_tables/{name}")
+        if files.exists(spark, self.path(name)) and not files.exists(spark, claim):
+            raise OutputConflictError(f"{self.path(name)} exists and was not written by formbook")
+        files.make_folder(spark, claim)
+
+    def _writer(self, name: str, df: DataFrame, split_by: str | None) -> DataFrameWriter:
+        self._claim(df.sparkSession, name)
         # Rebalancing gives small values one file each and spreads a dominant one over many tasks.
         writer = df.write
         if split_by:

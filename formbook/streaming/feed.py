@@ -39,7 +39,7 @@ def follow_standings(
         standing = results.read().where(~F.col("is_withdrawn")).join(circuits, CIRCUIT, "left_semi")
         standings.upsert(running_standings(standing, form.tier_weights), retract=circuits)
 
-    run(stream, applying(messages, apply, output, "live_standings"))
+    run(spark, stream, applying(messages, apply, output, "live_standings"))
     return standings.read()
 
 

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formbook.operators import sheets
 from formbook.operators.header_rules import STANDARD, SheetDialect
-from formbook.session import overridden, spread
+from formbook.session import spread
 from formbook.sources.schemas import SHEET_RESULTS
 from formbook.sources.sheet_folder import watch_sheet_folder
 from formbook.sources.tables import OutputFolder, read_parquet
 from formbook.streaming.runner import StreamSettings, appending, run
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def follow_sheets(
     spark: SparkSession,
@@ -25,11 +23,10 @@ def follow_sheets(
     uploads = watch_sheet_folder(spark, raw_folder, stream.files_per_batch)
     # The scan has a task per few files, and each task would write a file per season.
     uploads = spread(uploads, "sheet_id")
-    # Left alone, Spark would also start a task per file just to look up its size.
-    with overridden(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-        run(
-            stream,
-            appending(sheets.long_results(uploads, dialect), output, "results", "season_year"),
-            appending(sheets.rejected_sheets(uploads, dialect), output, "rejected_sheets"),
-        )
+    run(
+        spark,
+        stream,
+        appending(sheets.long_results(uploads, dialect), output, "results", "season_year"),
+        appending(sheets.rejected_sheets(uploads, dialect), output, "rejected_sheets"),
+    )
     return read_parquet(spark, output.path("results"), SHEET_RESULTS)

@@ -78,7 +78,7 @@ SCORE_HEADERS = [
 ]
 CELLS = [
     *("10", "20", "48", "16.5", "+7", "-3", "007", " 30 ", "1,200", "3.0", "12.0.0", "10.05"),
-    *("", "", "NA", "N/A", "nan", " NA", " ", "\xa0", " \t", ",", ".0", "5.", "1e3", "١٢"),
+    *("", "", "NA", "N/A", "nan", " NA", " ", "\xa0", "\u2003\t", ",", ".0", "5.", "1e3", "١٢"),
     *("-", "W/O", "12d", "3=", "1234567890", 'say "hi"', "a\r\nb", "Ada   Quill", "Lark, Bo"),
 ]
 

@@ -5,7 +5,7 @@ from itertools import permutations
 
 import pytest
 
-from formbook.errors import MissingInputError, UnusableInputError
+from formbook.errors import MissingInputError, OutputConflictError, UnusableInputError
 from formbook.operators import sheets
 from formbook.operators.header_rules import RANKING_EVENTS
 from formbook.plans import careers, ingest, upkeep
@@ -63,6 +63,20 @@ def test_a_rerun_replaces_its_table_and_nothing_else(spark, raw, output):
     assert (output / "unrelated.txt").read_text() == "keep"
 
 
+def test_a_folder_of_someone_else_is_never_replaced(spark, raw, output):
+    (output / "results").mkdir(parents=True)
+    (output / "results" / "precious.txt").write_text("keep")
+    with pytest.raises(OutputConflictError):
+        ingest.ingest_sheets(spark, str(raw), str(output))
+    assert (output / "results" / "precious.txt").read_text() == "keep"
+
+
+def test_a_very_long_sheet_is_read_whole(spark):
+    upload = sheet(1, "2024.csv", simple_sheet({str(n): n for n in range(100_000)}))
+    results = sheets.long_results(frame(spark, [upload], folder.SHEETS))
+    assert results.selectExpr("count(*)", "max(points_earned)").first() == (100_000, 99_999)
+
+
 def test_ingested_results_feed_the_other_jobs(spark, raw, output):
     ingest.ingest_sheets(spark, str(raw), str(output))
     rated = careers.rate_players(spark, f"{output}/results", str(output))
