@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formbook.session import small_table
@@ -88,8 +88,15 @@ def fit_cox(subjects: DataFrame, covariates: Sequence[str]) -> CoxModel:
             for name, mean, scale in zip(covariates, overall.means, overall.scales)
         ),
     )
+    sums = _sums(covariates)
+
+    def likelihood(weights: np.ndarray) -> _Likelihood:
+        risk = F.exp(sum(F.col(name) * w for name, w in zip(covariates, weights.tolist())))
+        per_duration = standardized.withColumn("_risk", risk).groupBy("duration").agg(*sums)
+        return _likelihood(per_duration.collect(), weights)
+
     weights = np.zeros(len(covariates))
-    best = _likelihood(standardized, covariates, weights)
+    best = likelihood(weights)
     damping = 1.0
     for steps in range(1, MAX_STEPS + 1):
         if np.linalg.eigvalsh(best.information)[0] < _LEAST_INFORMATION * overall.exits:
@@ -103,7 +110,7 @@ def fit_cox(subjects: DataFrame, covariates: Sequence[str]) -> CoxModel:
             return CoxModel(
                 covariates, steps, overall.means, coefficients.tolist(), std_errors.tolist()
             )
-        trial = _likelihood(standardized, covariates, weights + damping * step)
+        trial = likelihood(weights + damping * step)
         if np.isfinite(trial.value) and trial.value >= best.value - 1e-10 * abs(best.value):
             weights, best, damping = weights + damping * step, trial, 1.0
         else:
@@ -123,20 +130,21 @@ def with_exit_chance(subjects: DataFrame, model: CoxModel) -> DataFrame:
     )
 
 
-def _likelihood(subjects: DataFrame, covariates: Sequence[str], weights: np.ndarray) -> _Likelihood:
+def _sums(covariates: Sequence[str]) -> list[Column]:
+    """The exits and their covariates, and the first three moments of the covariates by risk."""
     values, risk = [F.col(name) for name in covariates], F.col("_risk")
-    sums = (
-        subjects.withColumn("_risk", F.exp(sum(x * w for x, w in zip(values, weights.tolist()))))
-        .groupBy("duration")
-        .agg(
-            F.sum("observed"),
-            F.array(*(F.sum(F.col("observed") * x) for x in values)),
-            F.sum(risk),
-            F.array(*(F.sum(risk * x) for x in values)),
-            F.array(*(F.array(*(F.sum(risk * (x * y)) for y in values)) for x in values)),
-        )
-    )
-    longest_first = sorted(sums.collect(), reverse=True)
+    return [
+        F.sum("observed"),
+        F.array(*(F.sum(F.col("observed") * x) for x in values)),
+        F.sum(risk),
+        F.array(*(F.sum(risk * x) for x in values)),
+        F.array(*(F.array(*(F.sum(risk * (x * y)) for y in values)) for x in values)),
+    ]
+
+
+def _likelihood(per_duration: list[Row], weights: np.ndarray) -> _Likelihood:
+    """Accumulate the `_sums` from the longest duration down, which gives each one's risk set."""
+    longest_first = sorted(per_duration, reverse=True)
     _, exits, exit_values, *moments = map(np.array, zip(*longest_first))
     with np.errstate(all="ignore"):
         total, first, second = (np.cumsum(moment, axis=0) for moment in moments)

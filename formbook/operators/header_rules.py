@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,9 +31,10 @@ class HeaderRule:
 
     def matches(self, header: Column, col_no: Column) -> Column:
         """Whether the rule applies to a header that is already in the dialect's case."""
-        wanted = _contains_any(header, self.keywords) | header.isin(*self.exactly)
-        in_reach = (col_no >= self.columns.start) & (col_no < self.columns.stop)
-        return in_reach & wanted & ~_contains_any(header, self.unless)
+        wanted = [*map(header.contains, self.keywords), *(header == text for text in self.exactly)]
+        excluded = (~header.contains(word) for word in self.unless)
+        in_reach = col_no.between(self.columns[0], self.columns[-1])
+        return reduce(and_, excluded, in_reach & reduce(or_, wanted))
 
 
 @dataclass(frozen=True)
@@ -59,10 +60,6 @@ class SheetDialect:
         return first_match(((r.matches(header, col_no), r.role) for r in self.rules), NO_ROLE)
 
 
-def _contains_any(text: Column, words: Sequence[str]) -> Column:
-    return reduce(or_, (text.contains(word) for word in words), F.lit(False))
-
-
 # The header wording of the federations' ranking sheets.
 _ID = HeaderRule("id", ["id"], PLAYER_COLUMNS)
 _NAME = HeaderRule("name", ["name"], PLAYER_COLUMNS)

@@ -9,6 +9,7 @@ from formbook.domain import LATEST_SEASON, PLAYER, PLAYER_SEASON, FormSettings,
 from formbook.functions.aggregates import first_known
 from formbook.functions.scoring import first_match
 from formbook.operators.ranking import with_index
+from formbook.operators.skew import lookup_table
 from formbook.session import materialize
 
 # Tournament tiers by a case-sensitive part of the name, most prestigious first.
@@ -58,8 +59,9 @@ def institution_encoding(results: DataFrame, latest_season: int = LATEST_SEASON)
         .groupBy("state_institution")
         .count()
     )
-    size = frequencies.count()
-    vocabulary = with_index(frequencies, "position", [F.desc("count"), "state_institution"])
+    order = [F.desc("count"), "state_institution"]
+    vocabulary = lookup_table(with_index(frequencies, "position", order))
+    size = vocabulary.count()
     return listings.join(vocabulary, "state_institution", "left").select(
         *listings.columns,
         F.coalesce("position", F.lit(size)).cast("int").alias("institution_index"),

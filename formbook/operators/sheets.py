@@ -1,28 +1,22 @@
 """From wide ranking sheets to long tables.
 
 A sheet starts with a record of venues, one of dates and one of headers; each later record is a
-player. The layout is worked out on the sheet's own row before its records are exploded, so the
-unpivot needs neither a join nor a shuffle and works on streams as it does on batches.
+player. `parse` works out the layout on the sheet's own row, and the other operators explode what
+it returns. So the unpivot needs neither a join nor a shuffle, and works on streams as on batches.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.domain import CIRCUIT, CIRCUIT_SEASON, FIRST_SEASON, LATEST_SEASON
+from formbook.domain import CIRCUIT, CIRCUIT_SEASON
 from formbook.functions import text
 from formbook.functions.dates import season_in_name
 from formbook.functions.delimited import split_cells, split_records
-from formbook.operators.header_rules import (
-    EVENT_ROLE,
-    RANKING_EVENTS,
-    STANDARD,
-    TOTALS_ONLY,
-    SheetDialect,
-)
+from formbook.operators.header_rules import EVENT_ROLE, STANDARD, SheetDialect
 from formbook.sources.schemas import SHEET_RESULTS
 
 UPLOAD = ["sheet_id", "circuit_id", "file_name"]
-REJECTED_VERDICTS = ("not_csv", "too_short", "missing_role")
+REJECTING_VERDICTS = ("not_csv", "too_short", "missing_role")
 
 _VENUE_RECORD, _DATE_RECORD, _HEADER_RECORD, _FIRST_PLAYER_RECORD = range(4)
 
@@ -39,128 +33,103 @@ def sheet_cells(sheets: DataFrame) -> DataFrame:
     )
 
 
-def column_roles(sheets: DataFrame, dialect: SheetDialect = STANDARD) -> DataFrame:
-    """Every column with a header: its role, and whether the ingest reads it."""
-    chosen = F.array(*map(_column_of, dialect.required))
-    is_chosen = F.array_contains(F.array_compact(chosen), F.col("col_no"))
-    return (
-        _with_layout(sheets, dialect)
-        .select("*", F.inline(F.filter("columns", lambda c: c["header_text"].isNotNull())))
-        .select(
-            "sheet_id",
-            "col_no",
-            "header_text",
-            "event_location",
-            "event_date",
-            "column_role",
-            ((F.col("column_role") == EVENT_ROLE) | is_chosen).alias("is_used"),
-        )
-    )
-
+def parse(sheets: DataFrame, dialect: SheetDialect = STANDARD) -> DataFrame:
+    """One row per upload, with its text replaced by its structure. Never fails on a bad sheet.
 
-def sheet_verdicts(sheets: DataFrame, dialect: SheetDialect = STANDARD) -> DataFrame:
-    """For every upload the first thing that is wrong with it, or `ok`.
+    The new columns are:
 
-    `not_csv`, `too_short` and `missing_role` reject a sheet; `no_events` and `no_season` only warn.
+    * `season_year`, from the file name, and the raw `records`.
+    * `columns`, each with header, venue, date and role, and `events`, those that are tournaments.
+    * `column_of`, with the rightmost column of each required role, and the `missing_roles`.
+    * `verdict`, the first thing that is wrong, or `ok`. The `REJECTING_VERDICTS` keep a sheet from
+      being loaded, while `no_events` and `no_season` only warn.
     """
+
+    def having(role: str) -> Column:
+        return F.filter("columns", lambda column: column["column_role"] == role)
+
+    rightmost = (F.array_max(having(role)["col_no"]).alias(role) for role in dialect.required)
+    lacking = (F.when(F.isnull(f"column_of.{role}"), role) for role in dialect.required)
     verdict = (
-        F.when(F.col("records").isNull(), "not_csv")
+        F.when(F.isnull("records"), "not_csv")
         .when(F.array_size("records") < _FIRST_PLAYER_RECORD, "too_short")
         .when(F.col("missing_roles") != "", "missing_role")
         .when(F.array_size("events") == 0, "no_events")
-        .when(F.col("season_year").isNull(), "no_season")
+        .when(F.isnull("season_year"), "no_season")
         .otherwise("ok")
     )
-    findings = F.struct(
-        verdict.alias("verdict"), "missing_roles", F.array_size("records").alias("n_records")
-    )
-    # A generator keeps filters on the verdict from being pushed down as copies of the parsing.
     return (
-        _with_layout(sheets, dialect)
-        .select(*UPLOAD, "uploaded_at", "season_year", F.inline(F.array(findings)))
-        .withColumn("is_loadable", ~F.col("verdict").isin(*REJECTED_VERDICTS))
+        _with_columns(_with_records(sheets), dialect)
+        .withColumns({"events": having(EVENT_ROLE), "column_of": F.struct(*rightmost)})
+        .withColumn("missing_roles", F.when(F.isnotnull("records"), F.concat_ws(",", *lacking)))
+        # A generator keeps filters on the verdict from being pushed down as copies of the parsing.
+        .withColumn("verdict", F.explode(F.array(verdict)))
     )
 
 
-def rejected_sheets(sheets: DataFrame, dialect: SheetDialect = STANDARD) -> DataFrame:
+def is_loadable() -> Column:
+    """Whether a parsed sheet has all that its dialect requires."""
+    return ~F.col("verdict").isin(*REJECTING_VERDICTS)
+
+
+def rejected_sheets(parsed: DataFrame) -> DataFrame:
     """The uploads that cannot be loaded, with the reason and the roles that they lack."""
-    verdicts = sheet_verdicts(sheets, dialect)
-    return verdicts.where(~F.col("is_loadable")).select(*UPLOAD, "verdict", "missing_roles")
+    return parsed.where(~is_loadable()).select(*UPLOAD, "verdict", "missing_roles")
+
+
+def column_roles(parsed: DataFrame) -> DataFrame:
+    """Every column with a header: its role, and whether the ingest reads it."""
+    chosen = F.array_compact(F.array("column_of.*")).alias("chosen")
+    headed = F.filter("columns", lambda column: column["header_text"].isNotNull())
+    is_used = (F.col("column_role") == EVENT_ROLE) | F.array_contains("chosen", F.col("col_no"))
+    columns = parsed.select("sheet_id", chosen, F.inline(headed))
+    return columns.withColumn("is_used", is_used).drop("chosen")
 
 
-def long_results(sheets: DataFrame, dialect: SheetDialect = STANDARD) -> DataFrame:
+def long_results(parsed: DataFrame) -> DataFrame:
     """One row per filled event cell of a named player. Points that are no number count as 0."""
-    points = F.coalesce(text.to_number(F.col("points_text")), F.lit(0.0))
-    results = _event_cells(sheets, dialect).withColumn("points_earned", points)
-    return results.select(*SHEET_RESULTS.names)
+    return _event_cells(parsed).fillna(0.0, ["points_earned"])
 
 
-def results_with_ranking_events(sheets: DataFrame) -> DataFrame:
-    """`long_results` under the rules that keep ranking tournaments, with those rows flagged."""
-    is_ranking_event = F.lower("tournament_name").contains("ranking")
-    return long_results(sheets, RANKING_EVENTS).withColumn("is_ranking_event", is_ranking_event)
+def with_ranking_flag(results: DataFrame) -> DataFrame:
+    """Mark the results of ranking tournaments, which only some dialects load."""
+    return results.withColumn("is_ranking_event", F.lower("tournament_name").contains("ranking"))
 
 
-def validation_report(sheets: DataFrame, dialect: SheetDialect = STANDARD) -> DataFrame:
+def validation_report(parsed: DataFrame) -> DataFrame:
     """Each upload's verdict, with the number of results it yields and of doubtful ones."""
     counts = {
         "n_results": F.count("*"),
-        "n_bad_points": F.count_if(text.to_number(F.col("points_text")).isNull()),
-        "n_without_id": F.count_if(F.col("player_id").isNull()),
+        "n_bad_points": F.count_if(F.isnull("points_earned")),
+        "n_without_id": F.count_if(F.isnull("player_id")),
     }
-    yields = (
-        _event_cells(sheets, dialect)
-        .groupBy("sheet_id")
-        .agg(*(count.alias(name) for name, count in counts.items()))
+    yields = _event_cells(parsed).groupBy("sheet_id").agg(*(counts[n].alias(n) for n in counts))
+    missing_roles = F.when(F.col("verdict") == "missing_role", F.col("missing_roles"))
+    verdicts = parsed.select(
+        *UPLOAD,
+        "verdict",
+        missing_roles.alias("missing_roles"),
+        F.array_size("records").cast("long").alias("n_records"),
     )
-    return (
-        sheet_verdicts(sheets, dialect)
-        .join(yields, "sheet_id", "left")
-        .select(
-            *UPLOAD,
-            "verdict",
-            F.when(F.col("verdict") == "missing_role", F.col("missing_roles")).alias(
-                "missing_roles"
-            ),
-            F.col("n_records").cast("long"),
-            *counts,
-        )
-        .fillna(0, list(counts))
-    )
-
-
-def in_seasons(sheets: DataFrame, first_season: int, last_season: int) -> DataFrame:
-    """The sheets whose name puts them in the given seasons, chosen without parsing them."""
-    return sheets.where(season_in_name(F.col("file_name")).between(first_season, last_season))
+    return verdicts.join(yields, "sheet_id", "left").fillna(0, list(counts))
 
 
-def listed_totals(
-    sheets: DataFrame,
-    first_season: int = FIRST_SEASON,
-    last_season: int = LATEST_SEASON,
-    dialect: SheetDialect = TOTALS_ONLY,
-) -> DataFrame:
+def listed_totals(parsed: DataFrame) -> DataFrame:
     """Each listed player's season total, whether or not they have tournament cells.
 
     A blank total is 0. A total that is other text drops the record, which is how repeated headers
     and notes disappear.
     """
     player_id, name, total = (text.trim_text(_cell_of(role)) for role in ("id", "name", "total"))
-    points = F.when(total.rlike("[^,]"), text.to_total(total)).otherwise(0.0)
     listing = F.struct(
         text.normalize_id(player_id).alias("player_id"),
         name.alias("player_name"),
-        points.alias("points"),
+        F.when(total.rlike("[^,]"), text.to_total(total)).otherwise(0.0).alias("points"),
     )
+    if_identified = F.inline(F.when(player_id != "", F.array(listing)))
     return (
-        _player_records(in_seasons(sheets, first_season, last_season), dialect)
-        .select(
-            "sheet_id",
-            "row_no",
-            "circuit_id",
-            "season_year",
-            F.inline(F.when(player_id != "", F.array(listing))),
-        )
+        _player_records(parsed)
+        .select("sheet_id", "row_no", "circuit_id", "season_year", if_identified)
         .dropna(subset=["player_name", "points"])
     )
 
@@ -176,20 +145,12 @@ def missing_seasons(
 
 def _with_records(sheets: DataFrame) -> DataFrame:
     name = F.col("file_name")
-    return sheets.withColumns(
-        {
-            "season_year": season_in_name(name),
-            "records": F.when(name.endswith(".csv"), split_records(F.col("csv_text"))),
-        }
-    )
-
-
-def _with_layout(sheets: DataFrame, dialect: SheetDialect) -> DataFrame:
-    """Add each sheet's described `columns`, its `events`, and the column of each required role."""
+    records = F.when(name.endswith(".csv"), split_records(F.col("csv_text")))
+    read = sheets.withColumns({"season_year": season_in_name(name), "records": records})
+    return read.drop("csv_text")
 
-    def record(number: int) -> Column:
-        return split_cells(F.get("records", number))
 
+def _with_columns(sheets: DataFrame, dialect: SheetDialect) -> DataFrame:
     def describe(cells: Column, col_no: Column) -> Column:
         return F.struct(
             col_no.alias("col_no"),
@@ -199,56 +160,38 @@ def _with_layout(sheets: DataFrame, dialect: SheetDialect) -> DataFrame:
             dialect.role(cells["comparable"], col_no).alias("column_role"),
         )
 
-    def having(role: str) -> Column:
-        return F.filter("columns", lambda column: column["column_role"] == role)
-
-    rightmost = {f"{role}_column": F.array_max(having(role)["col_no"]) for role in dialect.required}
-    lacking = (F.when(_column_of(role).isNull(), role) for role in dialect.required)
+    numbers = {"venue": _VENUE_RECORD, "date": _DATE_RECORD, "header": _HEADER_RECORD}
+    heads = {name: split_cells(F.get("records", number)) for name, number in numbers.items()}
+    columns = F.transform(F.arrays_zip(*heads, "comparable"), describe)
     return (
-        _with_records(sheets)
-        .withColumns(
-            {
-                "venue": record(_VENUE_RECORD),
-                "date": record(_DATE_RECORD),
-                "header": record(_HEADER_RECORD),
-            }
-        )
+        sheets.withColumns(heads)
         .withColumn("comparable", F.transform("header", dialect.comparable))
-        .withColumn(
-            "columns", F.transform(F.arrays_zip("venue", "date", "header", "comparable"), describe)
-        )
-        .withColumns({"events": having(EVENT_ROLE), **rightmost})
-        .withColumn("missing_roles", F.when(F.isnotnull("records"), F.concat_ws(",", *lacking)))
+        .select(*sheets.columns, columns.alias("columns"))
     )
 
 
-def _player_records(sheets: DataFrame, dialect: SheetDialect) -> DataFrame:
+def _player_records(parsed: DataFrame) -> DataFrame:
     """One row per player record of the loadable sheets, with its raw `cells`."""
-    loadable_records = F.when(F.col("missing_roles") == "", F.col("records"))
+    records = F.posexplode(F.when(is_loadable(), F.col("records")))
     return (
-        _with_layout(sheets, dialect)
-        .select("*", F.posexplode(loadable_records).alias("row_no", "record"))
+        parsed.select("*", records.alias("row_no", "record"))
         .where(F.col("row_no") >= _FIRST_PLAYER_RECORD)
         .withColumn("cells", split_cells(F.col("record")))
     )
 
 
-def _event_cells(sheets: DataFrame, dialect: SheetDialect) -> DataFrame:
+def _event_cells(parsed: DataFrame) -> DataFrame:
+    """The long results, with null for points that are no number."""
+
     def cleaned(role: str) -> Column:
         return text.clean_text(_cell_of(role))
 
     def entry(event: Column) -> Column:
-        return F.struct(
-            event["col_no"].alias("col_no"),
-            event["header_text"].alias("tournament_name"),
-            event["event_location"].alias("event_location"),
-            event["event_date"].alias("event_date"),
-            text.clean_text(F.get("cells", event["col_no"])).alias("points_text"),
-        )
+        return event.withField("points_text", text.clean_text(F.get("cells", event["col_no"])))
 
     entries = F.when(text.is_present(_cell_of("name")), F.transform("events", entry))
     return (
-        _player_records(sheets, dialect)
+        _player_records(parsed)
         .withColumns(
             {
                 "player_id": text.normalize_id(cleaned("id")),
@@ -260,12 +203,11 @@ def _event_cells(sheets: DataFrame, dialect: SheetDialect) -> DataFrame:
         )
         .select("*", F.inline(entries))
         .where(F.col("points_text").isNotNull())
+        .withColumnRenamed("header_text", "tournament_name")
+        .withColumn("points_earned", text.to_number(F.col("points_text")))
+        .select(*SHEET_RESULTS.names)
     )
 
 
-def _column_of(role: str) -> Column:
-    return F.col(f"{role}_column")
-
-
 def _cell_of(role: str) -> Column:
-    return F.get("cells", _column_of(role))
+    return F.get("cells", F.col(f"column_of.{role}"))

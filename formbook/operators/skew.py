@@ -1,4 +1,4 @@
-"""Separating the few heavy groups from the rest, so that only they pay for being split."""
+"""Choices that depend on measured sizes: which groups to split, and what to broadcast."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 
 from formbook.session import materialize
 
+MAX_BROADCAST_ROWS = 100_000
+
+
+def lookup_table(df: DataFrame) -> DataFrame:
+    """Materialise the narrow side of a join, and broadcast it if it turns out to have few rows.
+
+    That spares the other side, hot keys and all, its shuffle. A larger table is joined as usual.
+    """
+    table = materialize(df)
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
 
 def split_heavy(
     rows: DataFrame, key: Sequence[str], limit: int, weight: Column | None = None
@@ -19,5 +30,5 @@ def split_heavy(
     heavy = rows.groupBy(*key).agg(load.alias("_load")).where(F.col("_load") > limit).select(*key)
     if heavy.isEmpty():
         return rows, None
-    heavy = materialize(heavy)
+    heavy = lookup_table(heavy)
     return rows.join(heavy, list(key), "left_anti"), rows.join(heavy, list(key), "left_semi")

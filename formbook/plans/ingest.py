@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.domain import FIRST_SEASON, LATEST_SEASON
-from formbook.operators import lines, quality, sheets, standings
+from formbook.operators import lines, quality, revisions, sheets, standings
 from formbook.operators.header_rules import STANDARD, TOTALS_ONLY, SheetDialect
 from formbook.session import materialize, spread, widen
 from formbook.sources import schemas
@@ -16,19 +16,30 @@ from formbook.sources.tables import OutputFolder, read_results, read_table
 
 
 def ingest_sheets(
-    spark: SparkSession, sheets_path: str, output_folder: str, dialect: SheetDialect = STANDARD
+    spark: SparkSession,
+    sheets_path: str,
+    output_folder: str,
+    dialect: SheetDialect = STANDARD,
+    newest_only: bool = False,
 ) -> DataFrame:
-    """Unpivot sheets into `results`, split by season, and list bad ones in `rejected_sheets`."""
-    uploads, output = gathered_sheets(spark, sheets_path), OutputFolder(output_folder)
-    output.parquet("rejected_sheets", sheets.rejected_sheets(uploads, dialect))
-    return output.parquet("results", sheets.long_results(uploads, dialect), split_by="season_year")
+    """Unpivot sheets into `results`, split by season, and list bad ones in `rejected_sheets`.
+
+    With `newest_only`, a file that was uploaded again counts only in its newest loadable version.
+    """
+    parsed, output = _parsed_sheets(spark, sheets_path, dialect), OutputFolder(output_folder)
+    output.parquet("rejected_sheets", sheets.rejected_sheets(parsed))
+    if newest_only:
+        results = revisions.results_of_uploads(parsed, revisions.winning_uploads(parsed))
+    else:
+        results = sheets.long_results(parsed)
+    return output.parquet("results", results, split_by="season_year")
 
 
 def validate_sheets(
     spark: SparkSession, sheets_path: str, output_folder: str, dialect: SheetDialect = STANDARD
 ) -> DataFrame:
     """Write `sheet_validation`: whether each upload can be loaded, and what it would yield."""
-    report = sheets.validation_report(read_sheets(spark, sheets_path), dialect)
+    report = sheets.validation_report(_parsed_sheets(spark, sheets_path, dialect))
     return OutputFolder(output_folder).parquet("sheet_validation", report)
 
 
@@ -41,12 +52,12 @@ def extract_season_totals(
     dialect: SheetDialect = TOTALS_ONLY,
 ) -> DataFrame:
     """Write the sheets' `season_totals`, with `sheets_without_totals` and `missing_seasons`."""
-    uploads, output = gathered_sheets(spark, sheets_path), OutputFolder(output_folder)
+    parsed, output = _parsed_sheets(spark, sheets_path, dialect), OutputFolder(output_folder)
     seasons = (first_season, last_season)
-    rejected = sheets.rejected_sheets(sheets.in_seasons(uploads, *seasons), dialect)
-    output.parquet("sheets_without_totals", rejected)
-    totals = output.parquet("season_totals", sheets.listed_totals(uploads, *seasons, dialect))
-    output.parquet("missing_seasons", sheets.missing_seasons(uploads, totals, *seasons))
+    wanted = parsed.where(F.col("season_year").between(*seasons))
+    output.parquet("sheets_without_totals", sheets.rejected_sheets(wanted))
+    totals = output.parquet("season_totals", sheets.listed_totals(wanted))
+    output.parquet("missing_seasons", sheets.missing_seasons(parsed, totals, *seasons))
     return totals
 
 
@@ -87,7 +98,7 @@ def consolidate_sources(
     master = quality.master_table(
         {
             "archive": read_results(spark, results_path),
-            "sheet": sheets.long_results(read_sheets(spark, sheets_path)),
+            "sheet": sheets.long_results(sheets.parse(read_sheets(spark, sheets_path))),
             "export": lines.typed_results(_triaged_lines(spark, lines_path)),
         }
     )
@@ -95,9 +106,9 @@ def consolidate_sources(
     return quality.control_totals(stored)
 
 
-def gathered_sheets(spark: SparkSession, sheets_path: str) -> DataFrame:
-    """Read the many small files once, so that all outputs of a job describe the same sheets."""
-    return materialize(spread(read_sheets(spark, sheets_path), "sheet_id"))
+def _parsed_sheets(spark: SparkSession, sheets_path: str, dialect: SheetDialect) -> DataFrame:
+    """Read and parse the many small files once, so that a job's outputs describe the same ones."""
+    return materialize(sheets.parse(spread(read_sheets(spark, sheets_path), "sheet_id"), dialect))
 
 
 def _triaged_lines(spark: SparkSession, lines_path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.operators import quality, sheets
+from formbook.operators.header_rules import RANKING_EVENTS
 from formbook.plans import ingest, upkeep
 from formbook.queries.folder import FEED, LINES, RESULTS, SHEETS, load, path
 from formbook.session import scratch_folder
@@ -16,7 +17,7 @@ def sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of each sheet hold the id, name, institution, total, rank and events."""
-    return sheets.column_roles(read_sheets(spark, path(data_dir, SHEETS)))
+    return sheets.column_roles(sheets.parse(read_sheets(spark, path(data_dir, SHEETS))))
 
 
 def sheet_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,8 @@ def sheet_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_with_ranking_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets' long results including ranking tournaments, which the default rules skip."""
-    return sheets.results_with_ranking_events(read_sheets(spark, path(data_dir, SHEETS)))
+    parsed = sheets.parse(read_sheets(spark, path(data_dir, SHEETS)), RANKING_EVENTS)
+    return sheets.with_ranking_flag(sheets.long_results(parsed))
 
 
 def sheet_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from formbook.domain import CIRCUIT, LATEST_SEASON, RESULT, FormSettings
 from formbook.operators.revisions import daily_activity, latest_messages
+from formbook.operators.skew import lookup_table
 from formbook.operators.standings import running_standings
 from formbook.session import materialize
 from formbook.sources.schemas import LIVE_STANDINGS, RESULT_FEED
@@ -35,7 +36,7 @@ def follow_standings(
     def apply(batch: DataFrame) -> None:
         changed = materialize(batch)
         results.upsert(changed)
-        circuits = changed.select(*CIRCUIT).distinct()
+        circuits = lookup_table(changed.select(*CIRCUIT).distinct())
         standing = results.read().where(~F.col("is_withdrawn")).join(circuits, CIRCUIT, "left_semi")
         standings.upsert(running_standings(standing, form.tier_weights), retract=circuits)
 

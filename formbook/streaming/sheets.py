@@ -22,11 +22,11 @@ def follow_sheets(
     output = OutputFolder(output_folder)
     uploads = watch_sheet_folder(spark, raw_folder, stream.files_per_batch)
     # The scan has a task per few files, and each task would write a file per season.
-    uploads = spread(uploads, "sheet_id")
+    parsed = sheets.parse(spread(uploads, "sheet_id"), dialect)
     run(
         spark,
         stream,
-        appending(sheets.long_results(uploads, dialect), output, "results", "season_year"),
-        appending(sheets.rejected_sheets(uploads, dialect), output, "rejected_sheets"),
+        appending(sheets.long_results(parsed), output, "results", "season_year"),
+        appending(sheets.rejected_sheets(parsed), output, "rejected_sheets"),
     )
     return read_parquet(spark, output.path("results"), SHEET_RESULTS)

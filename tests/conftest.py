@@ -7,6 +7,9 @@ import pytest
 from formbook.session import session_builder
 from tests import made_up
 
+# On tiny tables the JVM's optimising compiler costs more time than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +18,7 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # A zone whose clocks change during the made-up feed: results must not depend on it.

@@ -73,7 +73,7 @@ def test_a_folder_of_someone_else_is_never_replaced(spark, raw, output):
 
 def test_a_very_long_sheet_is_read_whole(spark):
     upload = sheet(1, "2024.csv", simple_sheet({str(n): n for n in range(100_000)}))
-    results = sheets.long_results(frame(spark, [upload], folder.SHEETS))
+    results = sheets.long_results(sheets.parse(frame(spark, [upload], folder.SHEETS)))
     assert results.selectExpr("count(*)", "max(points_earned)").first() == (100_000, 99_999)
 
 
@@ -94,9 +94,10 @@ def test_uploads_keep_their_identity_as_files(spark, data_dir, tmp_path, output)
     assert_matches_sql(results, data_dir, intake_sql.SHEET_RESULTS)
 
 
-def test_the_unpivot_needs_no_shuffle(spark, sample_dir, capsys):
-    sheets.long_results(folder.load(spark, sample_dir, folder.SHEETS)).explain()
-    assert "Exchange" not in capsys.readouterr().out
+def test_the_unpivot_reads_each_text_once_and_needs_no_shuffle(spark, sample_dir, capsys):
+    sheets.long_results(sheets.parse(folder.load(spark, sample_dir, folder.SHEETS))).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("coalesce(csv_text") == 1
 
 
 def test_the_most_improved_player_is_traced_across_missing_seasons(spark, tmp_path, output):
