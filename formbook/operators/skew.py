@@ -31,4 +31,5 @@ def split_heavy(
     if heavy.isEmpty():
         return rows, None
     heavy = lookup_table(heavy)
-    return rows.join(heavy, list(key), "left_anti"), rows.join(heavy, list(key), "left_semi")
+    within, beyond = (rows.join(heavy, list(key), how) for how in ("left_anti", "left_semi"))
+    return within.select(*rows.columns), beyond.select(*rows.columns)
