@@ -8,13 +8,13 @@ import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from formbook.errors import FormbookError
 from formbook.operators.header_rules import RANKING_EVENTS, STANDARD, SheetDialect
 from formbook.plans import careers, features, forecasts, ingest, runs, upkeep
 from formbook.queries.catalog import ANALYSES, run_analysis
-from formbook.session import session_builder
+from formbook.session import start_session
 from formbook.streaming import feed, players, ratings, sheets
 
 Job = Callable[..., DataFrame]
@@ -68,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("formbook").setLevel(logging.INFO)
     arguments = [_argument(parameter, options) for parameter in _parameters(options.job)]
-    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    spark = start_session()
     try:
         options.job(spark, *arguments).show(options.show)
     except FormbookError as error:

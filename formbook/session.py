@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from formbook.errors import ConfigurationError
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
@@ -31,6 +33,14 @@ def session_builder(app_name: str = "formbook") -> SparkSession.Builder:
     )
 
 
+def start_session() -> SparkSession:
+    """The active session, or a new one. A single machine gets a shuffle partition per core."""
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    if _is_local(spark) and _SHUFFLE_PARTITIONS not in spark.conf.getAll:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
@@ -39,7 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _is_local(spark):
             raise ConfigurationError("set spark.checkpoint.dir to a folder all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="formbook-"))
     return context.getCheckpointDir()
@@ -68,7 +78,7 @@ def spread(df: DataFrame, *keys: str, tasks: int = 1) -> DataFrame:
 
     Naming the partition count keeps adaptive execution from merging partitions by size.
     """
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(df.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
     return df.repartition(max(configured, tasks), *keys)
 
 
@@ -85,3 +95,7 @@ def side_by_side(
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

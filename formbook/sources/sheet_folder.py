@@ -2,8 +2,9 @@
 
 An upload is stored as `<circuit>~<sheet id>~<upload time>~<original name>`, with the time in
 microseconds since 1970 UTC and the name percent-encoded. A file without that prefix is taken as
-it is: it belongs to the default circuit, is identified by a hash of its path and was uploaded
-when it was last modified. Spark does not list files of zero bytes.
+it is: it belongs to the circuit of its `circuit_id=<n>` subfolder, or else to circuit 0, is
+identified by a hash of its path and was uploaded when it was last modified. Spark does not list
+files of zero bytes, so those are neither loaded nor reported.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,19 +32,17 @@ def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     return read_sheet_folder(spark, path)
 
 
-def read_sheet_folder(spark: SparkSession, folder: str, default_circuit: int = 0) -> DataFrame:
+def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file, with the columns of `schemas.SHEETS`."""
     files.require(spark, folder, "raw sheet folder")
-    return _as_sheets(spark.read.load(folder, **_WHOLE_FILES), default_circuit)
+    return _as_sheets(spark.read.load(folder, **_WHOLE_FILES))
 
 
-def watch_sheet_folder(
-    spark: SparkSession, folder: str, files_per_batch: int, default_circuit: int = 0
-) -> DataFrame:
+def watch_sheet_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The stream of files that appear in `folder`. Move a file in only when it is complete."""
     files.require(spark, folder, "raw sheet folder")
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=files.ANY_AGE)
-    return _as_sheets(reader.load(folder, **_WHOLE_FILES), default_circuit)
+    return _as_sheets(reader.load(folder, **_WHOLE_FILES))
 
 
 def upload_name() -> Column:
@@ -54,17 +53,18 @@ def upload_name() -> Column:
     return F.concat_ws("~", "circuit_id", "sheet_id", micros, encoded)
 
 
-def _as_sheets(contents: DataFrame, default_circuit: int) -> DataFrame:
+def _as_sheets(contents: DataFrame) -> DataFrame:
     # Spark reports names as they appear in a URI, where a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     circuit, sheet, micros, original = (
         F.regexp_extract(name, _UPLOAD_NAME, group) for group in (1, 2, 3, 4)
     )
     uploaded = F.coalesce(micros.try_cast("long"), F.unix_micros("modificationTime"))
+    folder_circuit = F.regexp_extract("path", "/circuit_id=(-?[0-9]+)/", 1).try_cast("long")
     original_name = F.when(name.rlike(_UPLOAD_NAME), F.try_url_decode(original))
     return contents.select(
-        F.coalesce(sheet.try_cast("long"), F.xxhash64("_metadata.file_path")).alias("sheet_id"),
-        F.coalesce(circuit.try_cast("long"), F.lit(default_circuit)).alias("circuit_id"),
+        F.coalesce(sheet.try_cast("long"), F.xxhash64("path")).alias("sheet_id"),
+        F.coalesce(circuit.try_cast("long"), folder_circuit, F.lit(0)).alias("circuit_id"),
         F.coalesce(original_name, name).alias("file_name"),
         (F.expr(_EPOCH) + F.expr(_MICROSECOND) * uploaded).alias("uploaded_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
