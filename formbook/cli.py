@@ -95,7 +95,9 @@ def build_parser() -> argparse.ArgumentParser:
             _add_parameter(command, parameter.name, parameter.default)
 
     command = add_command(run_analysis)
-    command.add_argument("analysis", choices=ANALYSES, metavar="analysis", help="%(choices)s")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in ANALYSES.items())
+    command.add_argument("analysis", choices=ANALYSES, metavar="analysis", help="listed below")
     command.add_argument("data_dir")
     command.add_argument("output_folder")
     return parser

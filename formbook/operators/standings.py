@@ -5,7 +5,7 @@ Windows here run over one player's seasons, of which there are at most a hundred
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formbook.domain import (
@@ -22,7 +22,7 @@ from formbook.functions.scoring import tier_weight
 from formbook.operators.ranking import Rank, leaders, with_lagged, with_ranks
 
 
-def by_season() -> Window:
+def by_season() -> WindowSpec:
     """A player's seasons in order, for tables with one row per player and season."""
     return Window.partitionBy(*PLAYER).orderBy("season_year")
 

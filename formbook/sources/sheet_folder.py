@@ -21,6 +21,8 @@ _WHOLE_FILES = {
     "recursiveFileLookup": True,
 }
 _UPLOAD_NAME = r"\A(-?[0-9]+)~(-?[0-9]+)~(-?[0-9]+)~(.*)\z"
+# File systems limit the length of a name, so a long one goes on in a subfolder.
+_CONTINUED = "~/~"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
@@ -46,16 +48,16 @@ def watch_sheet_folder(spark: SparkSession, folder: str, files_per_batch: int) -
 
 
 def upload_name() -> Column:
-    """The name under which a row of `schemas.SHEETS` belongs in a raw folder."""
+    """The relative path under which a row of `schemas.SHEETS` belongs in a raw folder."""
     seconds = (F.col("uploaded_at") - F.expr(_EPOCH)).cast("decimal(18,6)")
     micros = (seconds * 1_000_000).cast("long")
     encoded = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
-    return F.concat_ws("~", "circuit_id", "sheet_id", micros, encoded)
+    wrapped = F.regexp_replace(encoded, "(.{160})(?=.)", f"$1{_CONTINUED}")
+    return F.concat_ws("~", "circuit_id", "sheet_id", micros, wrapped)
 
 
 def _as_sheets(contents: DataFrame) -> DataFrame:
-    # Spark reports names as they appear in a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(F.replace(F.col("path"), F.lit(_CONTINUED)), "/", -1)
     circuit, sheet, micros, original = (
         F.regexp_extract(name, _UPLOAD_NAME, group) for group in (1, 2, 3, 4)
     )

@@ -185,7 +185,7 @@ def awkward_sheet_text(rng: random.Random) -> str:
 
 def awkward_sheets(rng: random.Random) -> list[dict]:
     names = ["list 2020.csv", "list 2024.csv", "zone+b%20_2024.csv", "2022~rev~2025.csv"] * 3
-    names += ["_łatest.csv", "list 2019.csv", "list 2024.CSV", "list 2020.csv.gz"]
+    names += [f"_{'ł' * 70}atest.csv", "list 2019.csv", "list 2024.CSV", "list 2020.csv.gz"]
     texts = [None, "", "\r\n\n", ",\n,\n,", *(awkward_sheet_text(rng) for _ in range(90))]
     return [
         sheet(number, rng.choice(names), text, rng.randrange(3), rng.randrange(1, 6))
@@ -285,6 +285,13 @@ def write_table(path: Path, rows: list[dict], table: str = folder.RESULTS) -> st
     return str(path)
 
 
+def write_raw_files(raw: Path, uploads) -> None:
+    """Store rows of (relative path, text) as files."""
+    for name, content in uploads:
+        (raw / name).parent.mkdir(parents=True, exist_ok=True)
+        (raw / name).write_bytes((content or "\n").encode())
+
+
 def write_folder(root: Path, tables: dict[str, list[dict]]) -> str:
     """A data folder; tables that are not given are empty."""
     for table in folder.SCHEMAS:

@@ -13,7 +13,7 @@ from formbook.queries import folder, intake_sql
 from formbook.sources.sheet_folder import read_sheet_folder, upload_name
 from formbook.sources.tables import read_results
 from tests.compare import assert_matches_sql, assert_same_rows, stored_rows
-from tests.made_up import frame, results_of, sheet, simple_sheet, write_table
+from tests.made_up import frame, results_of, sheet, simple_sheet, write_raw_files, write_table
 
 WIDE_SHEET = '''\
 ,,,,Alder,Birch,Cedar,,,
@@ -93,9 +93,7 @@ def test_ingested_results_feed_the_other_jobs(spark, raw, output):
 def test_uploads_keep_their_identity_as_files(spark, data_dir, tmp_path, output):
     uploads = folder.load(spark, data_dir, folder.SHEETS).where("csv_text <> ''")
     raw = tmp_path / "raw"
-    raw.mkdir()
-    for name, content in uploads.select(upload_name(), "csv_text").collect():
-        (raw / name).write_bytes(content.encode())
+    write_raw_files(raw, uploads.select(upload_name(), "csv_text").collect())
     assert_same_rows(read_sheet_folder(spark, str(raw)), uploads)
     results = ingest.ingest_sheets(spark, str(raw), str(output))
     assert_matches_sql(results, data_dir, intake_sql.SHEET_RESULTS)

@@ -205,6 +205,20 @@ def test_text_ids_are_rated_like_numbers(spark):
     )
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        strength.elo_ratings,
+        strength.elo_calibration,
+        strength.elo_resume_from_snapshot,
+        strength.event_field_strength,
+        strength.comparable_rating_pools,
+    ],
+)
+def test_no_results_give_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
+
+
 def test_pools(spark, data_dir, results):
     pool_of = {}
     for field in brute_force.standings(results).values():

@@ -13,7 +13,7 @@ from formbook.streaming.runner import StreamSettings
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql, stored_rows
 from tests.failures import stop_before_commit
-from tests.made_up import message, write_table
+from tests.made_up import message, write_raw_files, write_table
 
 ONE_FILE = StreamSettings(files_per_batch=1)
 
@@ -162,8 +162,7 @@ def test_each_sheet_is_loaded_once(spark, awkward_dir, inbox, output):
     table = folder.load(spark, awkward_dir, folder.SHEETS)
     uploads = table.select(upload_name(), "csv_text").collect()
     for arrivals in (uploads[40:], uploads[:40]):
-        for name, content in arrivals:
-            (inbox / name).write_bytes((content or "\n").encode())
+        write_raw_files(inbox, arrivals)
         with last_batch_unconfirmed(output):
             job()
     assert_matches_sql(job(), awkward_dir, intake_sql.SHEET_RESULTS)
