@@ -23,8 +23,8 @@ def grid_summary(
     """Aggregate `df` on the finest grid that fits, and return the cells with that grid's width.
 
     Each cell has its position `cell`, the coordinates divided by the width and rounded up, its
-    `n_rows`, and the `aggregates`. Cells are counted by sketches, so `max_cells` holds to within a
-    few percent.
+    `n_rows`, and the `aggregates`. Cells are counted by sketches, so `max_cells` holds to within
+    about a tenth.
     """
 
     def position(width: Column | float) -> list[Column]:

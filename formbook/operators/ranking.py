@@ -5,7 +5,6 @@ band is summed on its own, and only the band totals meet to give every band its
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -38,11 +37,8 @@ def with_ranks(df: DataFrame, **ranks: Rank) -> DataFrame:
     null score gets no rank and pushes nobody down.
     """
     ranked = df
-    for within, together in groupby(ranks.items(), key=lambda item: item[1].within):
-        rows, wanted = materialize(ranked), dict(together)
-        light, heavy = split_heavy(rows, within, MAX_WINDOW_ROWS) if within else (None, rows)
-        ways = ((light, _rank_in_windows), (heavy, _rank_in_bands))
-        ranked = reduce(DataFrame.unionByName, (way(p, wanted) for p, way in ways if p is not None))
+    for within, alike in groupby(ranks.items(), key=lambda item: item[1].within):
+        ranked = _rank_within(materialize(ranked), within, dict(alike))
     return ranked.select(*df.columns, *ranks)
 
 
@@ -98,6 +94,14 @@ def leaders(
     return df.withColumn(name, place).where(F.col(name) <= size)
 
 
+def _rank_within(rows: DataFrame, within: Sequence[str], ranks: dict[str, Rank]) -> DataFrame:
+    if not within:
+        return _rank_in_bands(rows, ranks)
+    light, heavy = split_heavy(rows, within, MAX_WINDOW_ROWS)
+    ranked = _rank_in_windows(light, ranks)
+    return ranked if heavy is None else ranked.unionByName(_rank_in_bands(heavy, ranks))
+
+
 def _rank_in_windows(rows: DataFrame, ranks: dict[str, Rank]) -> DataFrame:
     for name, (score, within, data_type) in ranks.items():
         rank = F.rank().over(Window.partitionBy(*within).orderBy(F.desc_nulls_last(score)))
