@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from formbook.errors import ConfigurationError
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
@@ -34,13 +34,19 @@ def session_builder(app_name: str = "formbook") -> SparkSession.Builder:
 
 
 def start_session() -> SparkSession:
-    """The active session, or a new one. A single machine gets a shuffle partition per core."""
+    """The active session or a new one, with its shuffles sized by `shuffle_partitions`."""
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-    if _is_local(spark) and _SHUFFLE_PARTITIONS not in spark.conf.getAll:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's setting; if nobody chose one, one per core, and at least 200 on a cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    fitting = cores if _is_local(spark) else max(cores, 200)
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, str(fitting)))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
@@ -78,8 +84,7 @@ def spread(df: DataFrame, *keys: str, tasks: int = 1) -> DataFrame:
 
     Naming the partition count keeps adaptive execution from merging partitions by size.
     """
-    configured = int(df.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
-    return df.repartition(max(configured, tasks), *keys)
+    return df.repartition(max(shuffle_partitions(df.sparkSession), tasks), *keys)
 
 
 def widen(scan: DataFrame, key: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The properties that let jobs run on a cluster: shared scratch space, bounded tasks, lean plans."""
+"""What lets jobs run on a cluster: shared scratch space, bounded tasks, lean plans."""
 
 from itertools import combinations, product
 from unittest.mock import Mock
