@@ -113,8 +113,5 @@ class OutputFolder:
 
     def _writer(self, name: str, df: DataFrame, split_by: str | None) -> DataFrameWriter:
         self._claim(df.sparkSession, name)
-        # Rebalancing gives small values one file each and spreads a dominant one over many tasks.
-        writer = df.write
-        if split_by:
-            writer = df.hint("rebalance", split_by).write.partitionBy(split_by)
+        writer = df.write.partitionBy(split_by) if split_by else df.write
         return writer.mode("overwrite").option("partitionOverwriteMode", "static")
