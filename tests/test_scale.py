@@ -14,7 +14,7 @@ from formbook.kernels.batches import whole_groups
 from formbook.operators import form, heats, skew
 from formbook.operators.grid import grid_summary
 from formbook.operators.heats import TaskLimits
-from formbook.queries import folder
+from formbook.queries import folder, players, strength
 from formbook.session import checkpoint_root, scratch_folder
 from tests.made_up import frame, results_of
 
@@ -39,6 +39,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         checkpoint_root(cluster_session(None))
 
 
+@pytest.mark.parametrize("query", [players.cluster_profiles, strength.comparable_rating_pools])
+def test_iterative_jobs_leave_nothing_that_only_executors_hold(spark, sample_dir, query):
+    result = query(spark, sample_dir)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert not result.isEmpty()
+
+
 @pytest.mark.parametrize("n_rows, is_broadcast", [(10, True), (11, False)])
 def test_only_a_small_lookup_table_is_broadcast(
     spark, configure, monkeypatch, capsys, n_rows, is_broadcast
