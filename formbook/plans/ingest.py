@@ -38,7 +38,10 @@ def ingest_sheets(
 def validate_sheets(
     spark: SparkSession, sheets_path: str, output_folder: str, dialect: SheetDialect = STANDARD
 ) -> DataFrame:
-    """Write `sheet_validation`: whether each upload can be loaded, and what it would yield."""
+    """Write `sheet_validation`: whether each upload can be loaded, and what it would yield.
+
+    It is the dry run of the ingest, for telling an office what to fix before anything is loaded.
+    """
     report = sheets.validation_report(_parsed_sheets(spark, sheets_path, dialect))
     return OutputFolder(output_folder).parquet("sheet_validation", report)
 
@@ -51,7 +54,10 @@ def extract_season_totals(
     last_season: int = LATEST_SEASON,
     dialect: SheetDialect = TOTALS_ONLY,
 ) -> DataFrame:
-    """Write the sheets' `season_totals`, with `sheets_without_totals` and `missing_seasons`."""
+    """Write the sheets' `season_totals`, with `sheets_without_totals` and `missing_seasons`.
+
+    Unlike the long results, these include listed players who have no tournament cells.
+    """
     parsed, output = _parsed_sheets(spark, sheets_path, dialect), OutputFolder(output_folder)
     seasons = (first_season, last_season)
     wanted = parsed.where(F.col("season_year").between(*seasons))
@@ -69,7 +75,11 @@ def trace_most_improved(
     last_season: int = LATEST_SEASON,
     dialect: SheetDialect = TOTALS_ONLY,
 ) -> DataFrame:
-    """Extract the season totals, then write each circuit's `most_improved` player's history."""
+    """Extract the season totals, then write each circuit's `most_improved` player's history.
+
+    Improvement is the total of `last_season` minus that of `first_season`, so a player must be
+    listed in both. Missing seasons in between are reported and do not stop the job.
+    """
     seasons = (first_season, last_season)
     totals = extract_season_totals(spark, sheets_path, output_folder, *seasons, dialect)
     history = standings.most_improved_history(totals, *seasons)
@@ -77,7 +87,10 @@ def trace_most_improved(
 
 
 def load_lines(spark: SparkSession, lines_path: str, output_folder: str) -> DataFrame:
-    """Type export lines into `line_results`, with `malformed_lines` and `line_counts`."""
+    """Type export lines into `line_results`, with `malformed_lines` and `line_counts`.
+
+    Every line is counted as loaded, skipped or quarantined, so none goes missing unnoticed.
+    """
     output = OutputFolder(output_folder)
     triaged = materialize(_triaged_lines(spark, lines_path))
     output.parquet("malformed_lines", lines.malformed_lines(triaged))
@@ -86,7 +99,10 @@ def load_lines(spark: SparkSession, lines_path: str, output_folder: str) -> Data
 
 
 def export_results(spark: SparkSession, results_path: str, output_folder: str) -> DataFrame:
-    """Publish the results as `results_csv`, one folder per season, and return what reads back."""
+    """Publish the results as `results_csv`, one folder per season, and return what reads back.
+
+    Every value survives the trip except empty text, which comes back as null.
+    """
     results = read_table(spark, results_path, schemas.RESULTS, schemas.SHEET_RESULTS)
     return OutputFolder(output_folder).csv("results_csv", results, split_by="season_year")
 
@@ -94,7 +110,10 @@ def export_results(spark: SparkSession, results_path: str, output_folder: str) -
 def consolidate_sources(
     spark: SparkSession, results_path: str, sheets_path: str, lines_path: str, output_folder: str
 ) -> DataFrame:
-    """Stack archive, sheets and exports into `master_results`, and return its control totals."""
+    """Stack archive, sheets and exports into `master_results`, and return its control totals.
+
+    Each row keeps its origin and nothing is merged, so the totals can be checked per source.
+    """
     master = quality.master_table(
         {
             "archive": read_results(spark, results_path),

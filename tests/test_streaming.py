@@ -1,19 +1,23 @@
 """Each streaming job ends where a batch calculation does, across batches, stops and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from formbook.domain import PLAYER
 from formbook.queries import folder, intake_sql, longevity_sql, players_sql
 from formbook.session import small_table
 from formbook.sources.sheet_folder import upload_name
+from formbook.sources.upsert_table import UpsertTable
 from formbook.streaming import feed, players, ratings, sheets
 from formbook.streaming.runner import StreamSettings
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql, stored_rows
 from tests.failures import stop_before_commit
-from tests.made_up import message, write_raw_files, write_table
+from tests.made_up import message, results_of, write_raw_files, write_table
 
 ONE_FILE = StreamSettings(files_per_batch=1)
 
@@ -124,6 +128,27 @@ def test_withdrawing_the_last_result_empties_the_standings(spark, inbox, output)
         assert_same_rows(feed.follow_standings(spark, str(inbox), str(output)), expected)
 
 
+def test_a_polling_job_picks_up_files_until_it_is_stopped(spark, inbox, tmp_path, output):
+    table = UpsertTable(spark, f"{output}/career_spans", PLAYER)
+    with ThreadPoolExecutor() as background:
+        polling = StreamSettings(poll_seconds=1)
+        job = background.submit(
+            players.follow_career_spans, spark, str(inbox), str(output), stream=polling
+        )
+        try:
+            for season, has_ended in [(2020, 1), (2024, 0)]:
+                write_table(tmp_path / "new.parquet", results_of((7, season, "Open", 1.0)))
+                (tmp_path / "new.parquet").rename(inbox / f"{season}.parquet")
+                deadline = time.monotonic() + 60
+                while not (table.exists() and table.read().where(f"observed = {has_ended}").head()):
+                    assert time.monotonic() < deadline and not job.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(job.result().select("duration", "observed"), [(5, 0)])
+
+
 def test_ratings_are_repaired_by_late_corrections(spark, awkward_dir, inbox, output, interrupted):
     def job():
         archive = folder.path(awkward_dir, folder.RESULTS)
