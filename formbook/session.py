@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from formbook.errors import ConfigurationError
+from formbook.sources import files
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -53,11 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local session may go without the setting, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not _is_local(spark):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if current is None or not current.startswith(f"{files.qualified(spark, configured)}/"):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not _is_local(spark):
             raise ConfigurationError("set spark.checkpoint.dir to a folder all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="formbook-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="formbook-"))
     return context.getCheckpointDir()
 
 

@@ -28,7 +28,9 @@ def cluster_session(setting: str | None) -> Mock:
 
 
 def test_scratch_space_is_the_shared_folder_of_the_session(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "example")
+    root = checkpoint_root(spark)
+    assert spark.conf.get("spark.checkpoint.dir") in root
+    assert scratch_folder(spark, "example").startswith(root)
     session = cluster_session("hdfs:///shared")
     checkpoint_root(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
