@@ -3,6 +3,8 @@
 A `sheets_path` is a raw folder of sheets, or a Parquet table of uploads; see `sheet_folder`.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ from formbook.operators import lines, quality, revisions, sheets, standings
 from formbook.operators.header_rules import STANDARD, TOTALS_ONLY, SheetDialect
 from formbook.session import materialize, spread, widen
 from formbook.sources import schemas
-from formbook.sources.sheet_folder import read_sheets
+from formbook.sources.sheet_folder import count_unread, read_sheets
 from formbook.sources.tables import OutputFolder, read_results, read_table
 
+log = logging.getLogger(__name__)
+
 
 def ingest_sheets(
     spark: SparkSession,
@@ -127,7 +131,10 @@ def consolidate_sources(
 
 def _parsed_sheets(spark: SparkSession, sheets_path: str, dialect: SheetDialect) -> DataFrame:
     """Read and parse the many small files once, so that a job's outputs describe the same ones."""
-    return materialize(sheets.parse(spread(read_sheets(spark, sheets_path), "sheet_id"), dialect))
+    parsed = materialize(sheets.parse(spread(read_sheets(spark, sheets_path), "sheet_id"), dialect))
+    if n_unread := count_unread(spark, sheets_path, parsed):
+        log.warning("%d empty or hidden files in %s were not read", n_unread, sheets_path)
+    return parsed
 
 
 def _triaged_lines(spark: SparkSession, lines_path: str) -> DataFrame:

@@ -47,6 +47,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files under `folder`, including those that Spark would not read."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getFileCount()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str | None:
     """A digest of the names, sizes and times of all files under `path`; no content is read."""
     if not exists(spark, path):

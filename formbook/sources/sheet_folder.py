@@ -3,8 +3,8 @@
 An upload is stored as `<circuit>~<sheet id>~<upload time>~<original name>`, with the time in
 microseconds since 1970 UTC and the name percent-encoded. A file without that prefix is taken as
 it is: it belongs to the circuit of its `circuit_id=<n>` subfolder, or else to circuit 0, is
-identified by a hash of its path and was uploaded when it was last modified. Spark does not list
-files of zero bytes, so those are neither loaded nor reported.
+identified by a hash of its path and was uploaded when it was last modified. Spark passes over
+files of zero bytes and names that begin with `_` or `.`; `count_unread` tells how many there are.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +29,7 @@ _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw folder or, if `path` ends in `.parquet`, a table of uploads."""
-    if path.endswith(".parquet"):
+    if _is_table(path):
         return widen(read_table(spark, path, schemas.SHEETS), "sheet_id")
     return read_sheet_folder(spark, path)
 
@@ -47,6 +47,11 @@ def watch_sheet_folder(spark: SparkSession, folder: str, files_per_batch: int) -
     return _as_sheets(reader.load(folder, **_WHOLE_FILES))
 
 
+def count_unread(spark: SparkSession, path: str, sheets: DataFrame) -> int:
+    """How many files of a raw folder are missing from the `sheets` that were read from it."""
+    return 0 if _is_table(path) else files.count_files(spark, path) - sheets.count()
+
+
 def upload_name() -> Column:
     """The relative path under which a row of `schemas.SHEETS` belongs in a raw folder."""
     seconds = (F.col("uploaded_at") - F.expr(_EPOCH)).cast("decimal(18,6)")
@@ -56,6 +61,10 @@ def upload_name() -> Column:
     return F.concat_ws("~", "circuit_id", "sheet_id", micros, wrapped)
 
 
+def _is_table(path: str) -> bool:
+    return path.endswith(".parquet")
+
+
 def _as_sheets(contents: DataFrame) -> DataFrame:
     name = F.substring_index(F.replace(F.col("path"), F.lit(_CONTINUED)), "/", -1)
     circuit, sheet, micros, original = (

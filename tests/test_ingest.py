@@ -56,6 +56,12 @@ def test_a_plain_folder_is_ingested_and_bad_sheets_are_named(spark, raw, output)
     )
 
 
+def test_an_empty_file_does_not_vanish_silently(spark, raw, output, caplog):
+    (raw / "empty 2022.csv").touch()
+    assert ingest.validate_sheets(spark, str(raw), str(output)).count() == 3
+    assert "1 empty or hidden files" in caplog.text
+
+
 def test_subfolders_name_the_circuit(spark, raw):
     (raw / "circuit_id=7").mkdir()
     (raw / "circuit_id=7" / "notes.txt").write_text("not a sheet either")
