@@ -123,6 +123,7 @@ def with_exit_chance(subjects: DataFrame, model: CoxModel) -> DataFrame:
     """Add each subject's `risk_score` and their `exit_chance` at their present duration."""
     scored = subjects.withColumn("risk_score", model.risk_score())
     exposure = F.sum(F.sum("risk_score")).over(Window.orderBy(F.desc("duration")))
+    # One row per distinct duration.
     baseline = scored.groupBy("duration").agg((F.sum("observed") / exposure).alias("hazard"))
     chance = -F.expm1(-F.col("hazard") * F.col("risk_score"))
     return scored.join(F.broadcast(baseline), "duration").select(

@@ -145,6 +145,7 @@ def test_a_polling_job_picks_up_files_until_it_is_stopped(spark, inbox, tmp_path
                     time.sleep(0.2)
         finally:
             for query in spark.streams.active:
+                query.processAllAvailable()
                 query.stop()
     assert_same_rows(job.result().select("duration", "observed"), [(5, 0)])
 
