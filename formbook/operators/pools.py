@@ -1,19 +1,12 @@
-"""Pools of players linked by shared events. Ratings are comparable only inside one pool.
-
-Pools are connected components, found by alternating large-star and small-star steps (Kiveris et
-al., "Connected Components in MapReduce and Beyond", 2014). The number of steps grows with the
-logarithm of a pool's size, and each is an aggregate and a join, so no pool has to fit a task.
-"""
+"""Pools of players linked by shared events. Ratings are comparable only inside one pool."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.domain import CIRCUIT, EVENT, PLAYER, RESULT, countable
+from formbook.operators.components import component_roots
 from formbook.session import materialize
 
-# A link joins two players of a circuit; `high` is the larger id of the two.
-_LINK = [*CIRCUIT, "high", "low"]
-
 
 def rating_pools(results: DataFrame) -> DataFrame:
     """Each player's pool, named by its lowest id, and whether it is their circuit's largest.
@@ -25,8 +18,8 @@ def rating_pools(results: DataFrame) -> DataFrame:
     anchors = entries.groupBy(*EVENT).agg(F.min("player_id").alias("anchor"))
     reached = materialize(entries.join(anchors, EVENT).select(*PLAYER, "anchor").distinct())
     homes = materialize(reached.groupBy(*PLAYER).agg(F.min("anchor").alias("home")))
-    links = reached.join(homes, PLAYER).select(*CIRCUIT, "anchor", "home").toDF(*_LINK)
-    roots = _contract_to_stars(links).toDF(*CIRCUIT, "home", "root")
+    links = reached.join(homes, PLAYER).select(*CIRCUIT, "anchor", "home")
+    roots = component_roots(links, CIRCUIT).toDF(*CIRCUIT, "home", "root")
     members = homes.join(roots, [*CIRCUIT, "home"], "left").select(
         *PLAYER, F.coalesce("root", "home").alias("pool_id")
     )
@@ -38,44 +31,3 @@ def rating_pools(results: DataFrame) -> DataFrame:
     return members.join(pools.join(main, CIRCUIT), [*CIRCUIT, "pool_id"]).select(
         *PLAYER, "pool_id", "pool_size", is_main
     )
-
-
-def _contract_to_stars(links: DataFrame) -> DataFrame:
-    """Rewire the links until each leads straight to the lowest id of its component."""
-    links = _tidy(links)
-    while not _are_stars(links):
-        links = _small_star(_large_star(links))
-    return links
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link's lower end to that end's own lowest neighbour."""
-    shortcuts = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    moved = links.join(shortcuts, [*CIRCUIT, "low"], "left")
-    return _tidy(moved.select(*CIRCUIT, "high", F.coalesce("lowest", "low")))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Keep each node's link to its lowest neighbour, and hand that neighbour its other links."""
-    moved = links.join(_lowest_neighbours(links), [*CIRCUIT, "high"])
-    end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return _tidy(moved.select(*CIRCUIT, end, "lowest"))
-
-
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(*CIRCUIT, "high").agg(F.min("low").alias("lowest"))
-
-
-def _tidy(links: DataFrame) -> DataFrame:
-    return materialize(links.toDF(*_LINK).where(F.col("high") != F.col("low")).distinct())
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that links downwards has no other link."""
-    return (
-        links.unpivot(CIRCUIT, ["high", "low"], "end", "node")
-        .groupBy(*CIRCUIT, "node")
-        .agg(F.bool_or(F.col("end") == "high").alias("links_down"), F.count("*").alias("degree"))
-        .where(F.col("links_down") & (F.col("degree") > 1))
-        .isEmpty()
-    )
