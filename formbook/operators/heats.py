@@ -29,10 +29,12 @@ class TaskLimits:
     Attributes:
         block_size: The most places in a block; a heat seats two blocks at most.
         circuit_seats: The most seats of one circuit, or their equivalent in matches.
+        slices_per_wave: How many times `circuit_seats` of a larger circuit a wave looks ahead.
     """
 
     block_size: int = 2048
     circuit_seats: int = 4_000_000
+    slices_per_wave: int = 4
 
 
 def scores(results: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ A window sorts each group in a single task. A large group is instead cut into or
 band is summed on its own, and only the band totals meet to give every band its offset.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -45,19 +45,25 @@ def with_ranks(df: DataFrame, **ranks: Rank) -> DataFrame:
 def with_total_before(
     df: DataFrame, name: str, weight: Column, order: Order, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the summed `weight` of the group's earlier rows. `order` must leave no ties.
-
-    The bands are range partitions, frozen by a checkpoint because their borders are sampled.
-    """
-    banded = materialize(
-        df.withColumn("_weight", weight)
-        .repartitionByRange(*within, *order)
-        .withColumn("_band", F.spark_partition_id())
-    )
+    """Add the summed `weight` of the group's earlier rows. `order` must leave no ties."""
+    banded = _in_bands(df.withColumn("_weight", weight), within, order)
     totals = _total_before(banded, within, order, "_weight")
     return totals.select(*df.columns, F.col("_before").alias(name))
 
 
+def with_peak(
+    df: DataFrame, name: str, column: str, order: Order, within: Sequence[str]
+) -> DataFrame:
+    """Add the highest `column` of the group so far, this row included. `order` leaves no ties."""
+    light, heavy = split_heavy(materialize(df), within, MAX_WINDOW_ROWS)
+    peaks = light.withColumn(name, F.greatest(column, _earlier(F.max(column), within, order)))
+    if heavy is None:
+        return peaks
+    parts = _fold_before(_in_bands(heavy, within, order), within, order, column, F.max)
+    peak = F.greatest(column, "_in_band", "_before_band").alias(name)
+    return peaks.unionByName(parts.select(*df.columns, peak))
+
+
 def with_index(df: DataFrame, name: str, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 0. `order` must leave no ties."""
     return with_total_before(df, name, F.lit(1), order, within)
@@ -87,9 +93,12 @@ def leaders(
 ) -> DataFrame:
     """The first `size` rows of each group, with their place from 1.
 
-    For sizes up to 1000, Spark applies the limit before the shuffle too, so a task sends at most
-    `size` rows per group.
+    Up to a threshold, 1000 by default, Spark applies the limit before the shuffle too, so a task
+    sends at most `size` rows per group. Beyond it the groups are numbered in bands.
     """
+    if size > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        leading = with_index(df, name, order, within).where(F.col(name) < size)
+        return leading.withColumn(name, (F.col(name) + 1).cast("int"))
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return df.withColumn(name, place).where(F.col(name) <= size)
 
@@ -121,19 +130,30 @@ def _rank_in_bands(rows: DataFrame, ranks: dict[str, Rank]) -> DataFrame:
     return ranked
 
 
-def _total_before(banded: DataFrame, within: Sequence[str], order: Order, weight: str) -> DataFrame:
-    def earlier(groups: Sequence[str], by: Order) -> Column:
-        rows = Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(weight).over(rows), F.lit(0))
+def _in_bands(df: DataFrame, within: Sequence[str], order: Order) -> DataFrame:
+    """Bands that are range partitions, frozen by a checkpoint because their borders are sampled."""
+    ranged = df.repartitionByRange(*within, *order)
+    return materialize(ranged.withColumn("_band", F.spark_partition_id()))
 
+
+def _earlier(aggregate: Column, groups: Sequence[str], order: Order) -> Column:
+    window = Window.partitionBy(*groups).orderBy(*order)
+    return aggregate.over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _fold_before(
+    banded: DataFrame, within: Sequence[str], order: Order, column: str, fold: Callable
+) -> DataFrame:
+    """Add the `fold` of the earlier rows `_in_band`, and of the group's rows `_before_band`."""
     band = [*within, "_band"]
     offsets = (
         banded.groupBy(*band)
-        .agg(F.sum(weight).alias(weight))
-        .select(*band, earlier(within, ["_band"]).alias("_offset"))
-    )
-    return (
-        banded.withColumn("_before", earlier(band, order))
-        .join(offsets, band)
-        .withColumn("_before", F.col("_before") + F.col("_offset"))
+        .agg(fold(column).alias(column))
+        .select(*band, _earlier(fold(column), within, ["_band"]).alias("_before_band"))
     )
+    return banded.withColumn("_in_band", _earlier(fold(column), band, order)).join(offsets, band)
+
+
+def _total_before(banded: DataFrame, within: Sequence[str], order: Order, weight: str) -> DataFrame:
+    total = F.coalesce("_in_band", F.lit(0)) + F.coalesce("_before_band", F.lit(0))
+    return _fold_before(banded, within, order, weight, F.sum).withColumn("_before", total)

@@ -1,17 +1,20 @@
 """How well ratings foretell standings: calibration over a season, and upsets per event."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.domain import EVENT, LATEST_SEASON, PLAYER, RESULT
 from formbook.kernels.batches import flat, lengths
+from formbook.kernels.dominance import rising_pairs
 from formbook.kernels.elo import EloRule, expected_score
 from formbook.kernels.heats import Matches
-from formbook.operators.heats import TaskLimits, cut_into_heats, event_heats, reduce_matches, scores
+from formbook.operators.heats import TaskLimits, event_heats, reduce_matches, scores
+from formbook.operators.ranking import with_index
 from formbook.operators.ratings import final_ratings, settled
 from formbook.operators.replay import replay
 from formbook.session import materialize
@@ -53,35 +56,59 @@ def field_strength(
 
     An upset is a pair in which the lower rated entrant scored strictly more points.
     """
-    entrants = history.select(
-        *RESULT,
-        "place",
-        "field_size",
-        "points_earned",
-        settled(F.col("rating_before"), rule).alias("rating"),
+    rating = settled(F.col("rating_before"), rule).alias("rating")
+    entrants = materialize(history.select(*RESULT, "place", "field_size", "points_earned", rating))
+    fields = entrants.groupBy(*EVENT, "field_size").agg(
+        F.avg("rating").alias("mean_rating"),
+        F.min_by("player_id", F.struct(-F.col("rating"), "player_id")).alias("favourite_id"),
+        F.min_by("player_id", "place").alias("winner_id"),
     )
-    heats = cut_into_heats(entrants, limits)
-    counted = reduce_matches(heats, _with_upsets, f"{heats.schema.toDDL()}, upsets long")
-    rating_sum = F.aggregate("rating", F.lit(0.0), lambda total, rating: total + rating)
-    favourite = F.array_min(F.arrays_zip(F.transform("rating", lambda r: -r), "player_id"))
-    winner = F.struct(F.get("place", 0), F.get("player_id", 0).alias("player_id"))
-    # All entrants of an event have equally many seats, so the mean over seats is theirs.
-    return counted.groupBy(*EVENT, "field_size").agg(
-        (F.sum(rating_sum) / F.sum(F.size("rating"))).alias("mean_rating"),
-        F.min(favourite)["player_id"].alias("favourite_id"),
-        F.min(winner)["player_id"].alias("winner_id"),
-        F.sum("upsets").alias("n_upsets"),
+    return fields.join(_upsets(entrants, limits.block_size**2), EVENT)
+
+
+def _upsets(entrants: DataFrame, task_size: int) -> DataFrame:
+    """Count each event's upsets by sorting, with at most `task_size` entrants in a task.
+
+    A larger field is cut into strips by points and by rating. Pairs that share a strip are counted
+    in it, and all others from the number of entrants in each cell of the grid that the strips form.
+    """
+    points = entrants.withColumns(
+        {"x": -F.col("points_earned"), "y": F.col("rating"), "n": F.lit(1)}
     )
+    fits = F.col("field_size") <= task_size
+    parts = [_rising_pairs(points.where(fits))]
+    if not points.where(~fits).isEmpty():
+        # Ties are numbered against each other, so that they still do not count.
+        numbered = with_index(
+            points.where(~fits), "along_x", ["x", F.desc("y"), "player_id"], EVENT
+        )
+        numbered = with_index(numbered, "along_y", ["y", F.desc("along_x")], EVENT)
+        numbered = materialize(
+            numbered.select(*EVENT, "along_x", "along_y", "n").toDF(*EVENT, *"xyn")
+        )
+        column, row = (F.floor(F.col(axis) / task_size) for axis in "xy")
+        cells = numbered.groupBy(*EVENT, column, row).count().toDF(*EVENT, *"xyn")
+        counted_twice = _rising_pairs(numbered, column, row).withColumn("n", -F.col("n"))
+        parts += [
+            _rising_pairs(numbered, column),
+            _rising_pairs(numbered, row),
+            _rising_pairs(cells),
+            counted_twice,
+        ]
+    return reduce(DataFrame.unionByName, parts).groupBy(*EVENT).agg(F.sum("n").alias("n_upsets"))
 
 
-def _with_upsets(heats: pa.Table, played: Iterator[Matches]) -> pa.Table:
-    points, rating = flat(heats["points_earned"]), flat(heats["rating"])
-    heat_of_seat = np.repeat(np.arange(len(heats)), lengths(heats["rating"]))
-    upsets = np.zeros(len(heats), dtype=np.int64)
-    for ahead, behind, _ in played:
-        is_upset = (points[ahead] > points[behind]) & (rating[ahead] < rating[behind])
-        np.add.at(upsets, heat_of_seat[ahead[is_upset]], 1)
-    return heats.append_column("upsets", pa.array(upsets))
+def _rising_pairs(points: DataFrame, *strips: Column) -> DataFrame:
+    """Per event and strip, the number `n` of pairs in which one point has the lower x and y."""
+
+    @F.arrow_udf("long")
+    def count_pairs(x: pa.Array, y: pa.Array, n: pa.Array) -> pa.Array:
+        return pa.array(rising_pairs(lengths(x), flat(x), flat(y), flat(n).astype(np.int64)))
+
+    listed = points.groupBy(F.xxhash64(*EVENT), *EVENT, *strips).agg(
+        F.collect_list(F.struct("x", "y", "n")).alias("points")
+    )
+    return listed.select(*EVENT, count_pairs("points.x", "points.y", "points.n").alias("n"))
 
 
 def _sum_by_band(heats: pa.Table, played: Iterator[Matches]) -> pa.Table:

@@ -10,6 +10,7 @@ from formbook.operators.ranking import (
     leaders,
     with_index,
     with_lagged,
+    with_peak,
     with_ranks,
     with_total_before,
 )
@@ -70,6 +71,19 @@ def test_lags_continue_across_partitions(skewed):
     )
 
 
+def test_peaks_continue_across_partitions(skewed):
+    peak = F.max("score").over(Window.partitionBy("team").orderBy("id"))
+    assert_same_rows(with_peak(skewed, "peak", "score", ["id"], ["team"]), skewed.select("*", peak))
+
+
+def test_more_leaders_than_spark_limits_early_are_numbered_in_bands(skewed, capsys):
+    place = F.row_number().over(Window.partitionBy("team").orderBy("score", "id"))
+    leading = leaders(skewed, ["team"], ["score", "id"], 1001)
+    assert_same_rows(leading, skewed.withColumn("place", place).where("place <= 1001"))
+    leading.explain()
+    assert "_band" in capsys.readouterr().out
+
+
 def test_leaders_are_limited_before_the_shuffle(skewed, capsys):
     leaders(skewed, ["team"], ["score", "id"], 3).explain()
     assert "row_number(), 3, Partial" in capsys.readouterr().out

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, permutations
 from statistics import fmean
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from tests.brute_force import chance
 from tests.compare import assert_matches_sql, assert_same_rows, stored_rows
 from tests.made_up import frame, results_of
 
-TINY_TASKS = TaskLimits(block_size=4, circuit_seats=12)
+TINY_TASKS = TaskLimits(block_size=4, circuit_seats=12, slices_per_wave=3)
 
 
 @pytest.fixture(scope="module")
@@ -162,6 +163,20 @@ def test_field_strength(spark, data_dir, results, history):
     assert_same_rows(strength.event_field_strength(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("block_size", [2048, 100])
+def test_upsets_among_a_hundred_thousand_entrants(spark, block_size):
+    entrants = spark.range(100_000).selectExpr(
+        *("1 AS circuit_id", "2024 AS season_year", "'Open' AS tournament_name", "id AS player_id"),
+        *("id + 1 AS place", "100000 AS field_size", "double(-id div 250) AS points_earned"),
+        "1500 + pmod(hash(id), 900) / 4 AS rating_before",
+    )
+    table = entrants.toPandas()
+    grid = pd.crosstab(-table.points_earned, table.rating_before).to_numpy()
+    ahead_but_weaker = grid.cumsum(axis=0).cumsum(axis=1)[:-1, :-1]
+    field = rating_checks.field_strength(entrants, limits=TaskLimits(block_size)).first()
+    assert field.n_upsets == (ahead_but_weaker * grid[1:, 1:]).sum() > 2**31
+
+
 @pytest.mark.parametrize(
     "rule", [EloRule(), ratings.BY_EVENT, ratings.BY_SEASON], ids=lambda rule: rule.period
 )
