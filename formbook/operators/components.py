@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formbook.operators.skew import lookup_table
 from formbook.session import materialize
 
 
@@ -27,7 +28,7 @@ def component_roots(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def _large_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Move each link's lower end to that end's own lowest neighbour."""
-    shortcuts = _lowest_neighbours(links, within).withColumnRenamed("high", "low")
+    shortcuts = lookup_table(_lowest_neighbours(links, within).withColumnRenamed("high", "low"))
     moved = links.join(shortcuts, [*within, "low"], "left")
     return _tidy(moved.select(*within, "high", F.coalesce("lowest", "low")), within)
 

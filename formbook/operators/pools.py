@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from formbook.domain import CIRCUIT, EVENT, PLAYER, RESULT, countable
 from formbook.operators.components import component_roots
+from formbook.operators.skew import lookup_table
 from formbook.session import materialize
 
 
@@ -28,6 +29,6 @@ def rating_pools(results: DataFrame) -> DataFrame:
         F.min_by("pool_id", F.struct(-F.col("pool_size"), "pool_id")).alias("main_pool")
     )
     is_main = (F.col("pool_id") == F.col("main_pool")).alias("in_main_pool")
-    return members.join(pools.join(main, CIRCUIT), [*CIRCUIT, "pool_id"]).select(
+    return members.join(lookup_table(pools.join(main, CIRCUIT)), [*CIRCUIT, "pool_id"]).select(
         *PLAYER, "pool_id", "pool_size", is_main
     )

@@ -13,7 +13,8 @@ MAX_BROADCAST_ROWS = 100_000
 def lookup_table(df: DataFrame) -> DataFrame:
     """Materialise the narrow side of a join, and broadcast it if it turns out to have few rows.
 
-    That spares the other side, hot keys and all, its shuffle. A larger table is joined as usual.
+    That spares the other side, hot keys and all, its shuffle. A larger table is shuffled like the
+    other side, which lets adaptive execution split hot keys; next to an aggregate it cannot.
     """
     table = materialize(df)
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
