@@ -1,16 +1,32 @@
 """Path checks and small status records, on any file system that Spark can reach."""
 
+import hashlib
 import json
+import re
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from formbook.errors import FormbookError, MissingInputError
 
 # A file stream skips files a week older than its newest unless it is given a longer `maxFileAge`.
 ANY_AGE = "36500d"
 
+# How Hadoop prints a file's status. A folder has no length.
+_STATUS = re.compile(
+    r"\{path=(.*); isDirectory=\w+(?:; length=(\d+))?.*?; modification_time=(-?\d+)", re.DOTALL
+)
+
+
+class ListedFile(NamedTuple):
+    """A file's qualified path, its size, and when it was modified, in milliseconds since 1970."""
+
+    path: str
+    length: int
+    modified: int
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -47,19 +63,38 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
-    """The number of files under `folder`, including those that Spark would not read."""
-    system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getFileCount()
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has named and written during this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
+def walk(spark: SparkSession, path: str) -> Iterator[ListedFile]:
+    """Every file under `path`, in a fixed order, including those that Spark would not read.
+
+    A folder's listing crosses from the JVM as one text, since calls per file would take far longer.
+    """
+    system, location = _locate(spark, path)
+    statuses = system.listStatus(location)
+    plain = spark.sparkContext._gateway.new_array(spark._jvm.Object, len(statuses))
+    spark._jvm.System.arraycopy(statuses, 0, plain, 0, len(statuses))
+    listing = spark._jvm.org.apache.commons.lang3.StringUtils.joinWith("\0", plain)
+    for status in sorted(filter(None, listing.split("\0"))):
+        entry, length, modified = _STATUS.search(status).groups()
+        if length is None:
+            yield from walk(spark, entry)
+        else:
+            yield ListedFile(entry, int(length), int(modified))
 
 
 def fingerprint(spark: SparkSession, path: str) -> str | None:
     """A digest of the names, sizes and times of all files under `path`; no content is read."""
     if not exists(spark, path):
         return None
-    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listing.agg(F.concat_ws(":", F.count("*"), F.hex(digest))).first()[0]
+    digest = hashlib.sha256()
+    for file in walk(spark, path):
+        digest.update(repr(file).encode())
+    return digest.hexdigest()
 
 
 class Journal:
