@@ -77,6 +77,25 @@ def rejected_sheets(parsed: DataFrame) -> DataFrame:
     return parsed.where(~is_loadable()).select(*UPLOAD, "verdict", "missing_roles")
 
 
+def file_log(parsed: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """What became of each upload. Loadable ones count as replaced if `loaded` lacks their id."""
+    if loaded is None:
+        marked = parsed.withColumn("is_loaded", F.lit(True))
+    else:
+        marked = parsed.join(
+            loaded.select("sheet_id", F.lit(True).alias("is_loaded")), "sheet_id", "left"
+        )
+    outcome = (
+        F.when(F.col("verdict") == "not_csv", "not_csv")
+        .when(~is_loadable(), "quarantined")
+        .when(F.col("is_loaded"), "loaded")
+        .otherwise("replaced")
+    )
+    roles = F.when(F.col("verdict") == "missing_role", F.col("missing_roles"))
+    reason = F.when(outcome == "quarantined", F.concat_ws(": ", "verdict", roles))
+    return marked.select(*UPLOAD, outcome.alias("outcome"), reason.alias("reason"))
+
+
 def column_roles(parsed: DataFrame) -> DataFrame:
     """Every column with a header: its role, and whether the ingest reads it."""
     chosen = F.array_compact(F.array("column_of.*")).alias("chosen")

@@ -3,21 +3,18 @@
 A `sheets_path` is a raw folder of sheets, or a Parquet table of uploads; see `sheet_folder`.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.domain import FIRST_SEASON, LATEST_SEASON
-from formbook.operators import lines, quality, revisions, sheets, standings
+from formbook.operators import identities, lines, quality, revisions, sheets, standings
 from formbook.operators.header_rules import STANDARD, TOTALS_ONLY, SheetDialect
+from formbook.operators.skew import lookup_table
 from formbook.session import materialize, spread, widen
 from formbook.sources import schemas
-from formbook.sources.sheet_folder import count_unread, read_sheets
+from formbook.sources.sheet_folder import read_sheets
 from formbook.sources.tables import OutputFolder, read_results, read_table
 
-log = logging.getLogger(__name__)
-
 
 def ingest_sheets(
     spark: SparkSession,
@@ -29,13 +26,16 @@ def ingest_sheets(
     """Unpivot sheets into `results`, split by season, and list bad ones in `rejected_sheets`.
 
     With `newest_only`, a file that was uploaded again counts only in its newest loadable version.
+    `file_log` names every file as loaded, replaced, not_csv, or quarantined with its reason.
     """
     parsed, output = _parsed_sheets(spark, sheets_path, dialect), OutputFolder(output_folder)
     output.parquet("rejected_sheets", sheets.rejected_sheets(parsed))
     if newest_only:
-        results = revisions.results_of_uploads(parsed, revisions.winning_uploads(parsed))
+        loaded = materialize(revisions.winning_uploads(parsed))
+        results = revisions.results_of_uploads(parsed, loaded)
     else:
-        results = sheets.long_results(parsed)
+        loaded, results = None, sheets.long_results(parsed)
+    output.parquet("file_log", sheets.file_log(parsed, loaded))
     return output.parquet("results", results, split_by="season_year")
 
 
@@ -71,6 +71,25 @@ def extract_season_totals(
     return totals
 
 
+def extract_loaded_totals(
+    spark: SparkSession,
+    sheets_path: str,
+    output_folder: str,
+    dialect: SheetDialect = STANDARD,
+    totals_dialect: SheetDialect = TOTALS_ONLY,
+) -> DataFrame:
+    """Write the `season_totals` of each file's newest upload that `dialect` can load.
+
+    Such uploads in which `totals_dialect` finds no totals are listed in `sheets_without_totals`.
+    """
+    uploads = materialize(spread(read_sheets(spark, sheets_path), "sheet_id"))
+    winners = revisions.winning_uploads(sheets.parse(uploads, dialect))
+    loaded = uploads.join(lookup_table(winners.select("sheet_id")), "sheet_id", "left_semi")
+    parsed, output = materialize(sheets.parse(loaded, totals_dialect)), OutputFolder(output_folder)
+    output.parquet("sheets_without_totals", sheets.rejected_sheets(parsed))
+    return output.parquet("season_totals", sheets.listed_totals(parsed))
+
+
 def trace_most_improved(
     spark: SparkSession,
     sheets_path: str,
@@ -102,6 +121,23 @@ def load_lines(spark: SparkSession, lines_path: str, output_folder: str) -> Data
     return output.parquet("line_results", lines.typed_results(triaged))
 
 
+def link_results(spark: SparkSession, results_path: str, output_folder: str) -> DataFrame:
+    """Give results without a player id to the one player of their circuit who has that name.
+
+    `linked_results` is the whole table with those ids filled in, and `unlinked_results` holds the
+    rest for review. Returns the verdict on every result that lacked an id.
+    """
+    results, output = read_results(spark, results_path), OutputFolder(output_folder)
+    links = materialize(identities.link_by_name(results))
+    output.parquet("linked_results", identities.with_linked_ids(results, links))
+    output.parquet(
+        "unlinked_results", links.where(F.isnull("linked_player_id")).drop("linked_player_id")
+    )
+    return links.select(
+        "result_id", "circuit_id", "player_name", "link_status", "n_candidates", "linked_player_id"
+    )
+
+
 def export_results(spark: SparkSession, results_path: str, output_folder: str) -> DataFrame:
     """Publish the results as `results_csv`, one folder per season, and return what reads back.
 
@@ -131,10 +167,7 @@ def consolidate_sources(
 
 def _parsed_sheets(spark: SparkSession, sheets_path: str, dialect: SheetDialect) -> DataFrame:
     """Read and parse the many small files once, so that a job's outputs describe the same ones."""
-    parsed = materialize(sheets.parse(spread(read_sheets(spark, sheets_path), "sheet_id"), dialect))
-    if n_unread := count_unread(spark, sheets_path, parsed):
-        log.warning("%d empty or hidden files in %s were not read", n_unread, sheets_path)
-    return parsed
+    return materialize(sheets.parse(spread(read_sheets(spark, sheets_path), "sheet_id"), dialect))
 
 
 def _triaged_lines(spark: SparkSession, lines_path: str) -> DataFrame:

@@ -75,3 +75,8 @@ def season_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's names, spellings and current institution."""
     return quality.player_directory(load(spark, data_dir, RESULTS))
+
+
+def link_unidentified_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each result without a player id, and the one player of its circuit who has that name."""
+    return ingest.link_results(spark, path(data_dir, RESULTS), scratch_folder(spark, "links"))

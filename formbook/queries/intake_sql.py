@@ -291,3 +291,20 @@ SELECT circuit_id, player_id,
     count(*) OVER (PARTITION BY player_id) AS n_circuits
 FROM tournament_results WHERE player_id IS NOT NULL GROUP BY circuit_id, player_id
 """
+
+RESULT_LINKS = r"""
+WITH named AS (
+    SELECT *, list_sort(
+        regexp_extract_all(lower(player_name), '[^,\pZ\x09-\x0D\x{85}]+')
+    ) AS words FROM tournament_results
+)
+SELECT lost.result_id, lost.circuit_id, lost.player_name,
+    CASE WHEN coalesce(len(lost.words), 0) = 0 THEN 'no_name'
+        WHEN count(known.player_id) = 0 THEN 'unknown'
+        WHEN count(DISTINCT known.player_id) = 1 THEN 'linked' ELSE 'ambiguous' END AS link_status,
+    count(DISTINCT known.player_id) AS n_candidates,
+    if(n_candidates = 1, min(known.player_id), NULL) AS linked_player_id
+FROM named lost
+LEFT JOIN (FROM named WHERE len(words) > 0) known USING (circuit_id, words)
+WHERE lost.player_id IS NULL GROUP BY lost.result_id, lost.circuit_id, lost.player_name, lost.words
+"""

@@ -3,14 +3,22 @@
 An upload is stored as `<circuit>~<sheet id>~<upload time>~<original name>`, with the time in
 microseconds since 1970 UTC and the name percent-encoded. A file without that prefix is taken as
 it is: it belongs to the circuit of its `circuit_id=<n>` subfolder, or else to circuit 0, is
-identified by a hash of its path and was uploaded when it was last modified. Spark passes over
-files of zero bytes and names that begin with `_` or `.`; `count_unread` tells how many there are.
+identified by a hash of its path and was uploaded when it was last modified.
+
+Spark's readers pass over files of zero bytes and names that begin with `_` or `.`. Those are found
+in the file system's own listing and read by tasks through Arrow, so every file is accounted for.
 """
 
+import re
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.session import widen
+from formbook.session import small_table, spread, widen
 from formbook.sources import files, schemas
 from formbook.sources.tables import read_table
 
@@ -20,6 +28,8 @@ _WHOLE_FILES = {
     "schema": "path string, modificationTime timestamp, length long, content binary",
     "recursiveFileLookup": True,
 }
+# The file and folder names, in a relative path, that Spark takes for its own or for unfinished.
+_HIDDEN = re.compile(r"/(\.|_(?!(common_)?metadata[^/]*/)[^=/]*(/|\Z))|\._COPYING_(/|\Z)")
 _UPLOAD_NAME = r"\A(-?[0-9]+)~(-?[0-9]+)~(-?[0-9]+)~(.*)\z"
 # File systems limit the length of a name, so a long one goes on in a subfolder.
 _CONTINUED = "~/~"
@@ -37,21 +47,39 @@ def read_sheets(spark: SparkSession, path: str) -> DataFrame:
 def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file, with the columns of `schemas.SHEETS`."""
     files.require(spark, folder, "raw sheet folder")
-    return _as_sheets(spark.read.load(folder, **_WHOLE_FILES))
+    listed = _as_sheets(spark.read.load(folder, **_WHOLE_FILES))
+    return listed.unionByName(read_passed_over(spark, folder))
+
+
+def read_passed_over(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
+    """The sheets that Spark's readers skip, except those whose `sheet_id` is already `known`."""
+    root = files.qualified(spark, folder)
+    skipped = [
+        file
+        for file in files.walk(spark, folder)
+        if file.length == 0 or _HIDDEN.search(file.path.removeprefix(root))
+    ]
+    listing = small_table(spark, skipped, "path string, length long, modified long")
+    if known is not None:
+        listing = listing.join(
+            known.select("sheet_id"), _sheet_id() == F.col("sheet_id"), "left_anti"
+        )
+    if any(file.length for file in skipped):
+        contents = spread(listing, "path").mapInArrow(
+            _fetch, "path string, modified long, content binary"
+        )
+    else:
+        contents = listing.withColumn("content", F.lit(b""))
+    return _as_sheets(contents.withColumn("modificationTime", F.timestamp_millis("modified")))
 
 
 def watch_sheet_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The stream of files that appear in `folder`. Move a file in only when it is complete."""
+    """The stream of new files but for `read_passed_over`. Move a file in only when complete."""
     files.require(spark, folder, "raw sheet folder")
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=files.ANY_AGE)
     return _as_sheets(reader.load(folder, **_WHOLE_FILES))
 
 
-def count_unread(spark: SparkSession, path: str, sheets: DataFrame) -> int:
-    """How many files of a raw folder are missing from the `sheets` that were read from it."""
-    return 0 if _is_table(path) else files.count_files(spark, path) - sheets.count()
-
-
 def upload_name() -> Column:
     """The relative path under which a row of `schemas.SHEETS` belongs in a raw folder."""
     seconds = (F.col("uploaded_at") - F.expr(_EPOCH)).cast("decimal(18,6)")
@@ -65,16 +93,33 @@ def _is_table(path: str) -> bool:
     return path.endswith(".parquet")
 
 
+def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        content = b""
+        if file.pop("length"):
+            system, path = fs.FileSystem.from_uri(quote(file["path"], safe="/:@"))
+            with system.open_input_stream(path, compression=None) as stream:
+                content = stream.read()
+        yield pa.RecordBatch.from_pylist([file | {"content": content}])
+
+
+def _stored_name() -> Column:
+    return F.substring_index(F.replace(F.col("path"), F.lit(_CONTINUED)), "/", -1)
+
+
+def _sheet_id() -> Column:
+    given = F.regexp_extract(_stored_name(), _UPLOAD_NAME, 2).try_cast("long")
+    return F.coalesce(given, F.xxhash64("path"))
+
+
 def _as_sheets(contents: DataFrame) -> DataFrame:
-    name = F.substring_index(F.replace(F.col("path"), F.lit(_CONTINUED)), "/", -1)
-    circuit, sheet, micros, original = (
-        F.regexp_extract(name, _UPLOAD_NAME, group) for group in (1, 2, 3, 4)
-    )
+    name = _stored_name()
+    circuit, micros, original = (F.regexp_extract(name, _UPLOAD_NAME, group) for group in (1, 3, 4))
     uploaded = F.coalesce(micros.try_cast("long"), F.unix_micros("modificationTime"))
     folder_circuit = F.regexp_extract("path", "/circuit_id=(-?[0-9]+)/", 1).try_cast("long")
     original_name = F.when(name.rlike(_UPLOAD_NAME), F.try_url_decode(original))
     return contents.select(
-        F.coalesce(sheet.try_cast("long"), F.xxhash64("path")).alias("sheet_id"),
+        _sheet_id().alias("sheet_id"),
         F.coalesce(circuit.try_cast("long"), folder_circuit, F.lit(0)).alias("circuit_id"),
         F.coalesce(original_name, name).alias("file_name"),
         (F.expr(_EPOCH) + F.expr(_MICROSECOND) * uploaded).alias("uploaded_at"),

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from formbook.operators import sheets
 from formbook.operators.header_rules import STANDARD, SheetDialect
 from formbook.session import spread
-from formbook.sources.schemas import SHEET_RESULTS
-from formbook.sources.sheet_folder import watch_sheet_folder
+from formbook.sources import files
+from formbook.sources.schemas import SHEET_RESULTS, SHEETS
+from formbook.sources.sheet_folder import read_passed_over, watch_sheet_folder
 from formbook.sources.tables import OutputFolder, read_parquet
-from formbook.streaming.runner import StreamSettings, appending, run
+from formbook.streaming.runner import StreamSettings, appending, run, watch_table
 
 
 def follow_sheets(
@@ -18,9 +19,22 @@ def follow_sheets(
     dialect: SheetDialect = STANDARD,
     stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
-    """Append each new sheet to `results`, split by season, or to `rejected_sheets`."""
+    """Append each new sheet to `results`, split by season, or to `rejected_sheets`.
+
+    Empty and hidden files, which a file stream never sees, enter it through the table
+    `passed_over`.
+    """
     output = OutputFolder(output_folder)
     uploads = watch_sheet_folder(spark, raw_folder, stream.files_per_batch)
+    side_inbox = output.path("passed_over")
+    files.make_folder(spark, side_inbox)
+    uploads = uploads.unionByName(watch_table(spark, side_inbox, SHEETS, stream))
+
+    def collect_passed_over() -> None:
+        found = read_passed_over(spark, raw_folder, known=read_parquet(spark, side_inbox, SHEETS))
+        if not found.isEmpty():
+            found.write.mode("append").parquet(side_inbox)
+
     # The scan has a task per few files, and each task would write a file per season.
     parsed = sheets.parse(spread(uploads, "sheet_id"), dialect)
     run(
@@ -28,5 +42,6 @@ def follow_sheets(
         stream,
         appending(sheets.long_results(parsed), output, "results", "season_year"),
         appending(sheets.rejected_sheets(parsed), output, "rejected_sheets"),
+        before_polling=collect_passed_over,
     )
     return read_parquet(spark, output.path("results"), SHEET_RESULTS)

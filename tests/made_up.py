@@ -289,7 +289,7 @@ def write_raw_files(raw: Path, uploads) -> None:
     """Store rows of (relative path, text) as files."""
     for name, content in uploads:
         (raw / name).parent.mkdir(parents=True, exist_ok=True)
-        (raw / name).write_bytes((content or "\n").encode())
+        (raw / name).write_bytes((content or "").encode())
 
 
 def write_folder(root: Path, tables: dict[str, list[dict]]) -> str:

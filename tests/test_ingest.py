@@ -13,7 +13,15 @@ from formbook.queries import folder, intake_sql
 from formbook.sources.sheet_folder import read_sheet_folder, upload_name
 from formbook.sources.tables import read_results
 from tests.compare import assert_matches_sql, assert_same_rows, stored_rows
-from tests.made_up import frame, results_of, sheet, simple_sheet, write_raw_files, write_table
+from tests.made_up import (
+    frame,
+    result,
+    results_of,
+    sheet,
+    simple_sheet,
+    write_raw_files,
+    write_table,
+)
 
 WIDE_SHEET = '''\
 ,,,,Alder,Birch,Cedar,,,
@@ -56,10 +64,31 @@ def test_a_plain_folder_is_ingested_and_bad_sheets_are_named(spark, raw, output)
     )
 
 
-def test_an_empty_file_does_not_vanish_silently(spark, raw, output, caplog):
-    (raw / "empty 2022.csv").touch()
-    assert ingest.validate_sheets(spark, str(raw), str(output)).count() == 3
-    assert "1 empty or hidden files" in caplog.text
+def test_empty_and_hidden_files_are_loaded_or_quarantined_by_name(spark, raw, output):
+    hidden = [
+        "_x 2024.csv",
+        ".y %41#? 2024.csv",
+        "_zone/a 2024.csv",
+        "_k=1 2024.csv",
+        "_metadata/b 2024.csv",
+    ]
+    write_raw_files(
+        raw, [(name, simple_sheet({name: 1})) for name in hidden] + [("empty 2022.csv", "")]
+    )
+    results = ingest.ingest_sheets(spark, str(raw), str(output))
+    assert_same_rows(results.where("points_earned = 1").select("player_id"), [(n,) for n in hidden])
+    assert_same_rows(
+        spark.read.parquet(f"{output}/file_log").drop("sheet_id", "circuit_id"),
+        [
+            *(
+                (name.split("/")[-1], "loaded", None)
+                for name in [*hidden, "final + ranking 2024.csv"]
+            ),
+            ("empty 2022.csv", "quarantined", "too_short"),
+            ("broken 2023.csv", "quarantined", "missing_role: total"),
+            ("notes.txt", "not_csv", None),
+        ],
+    )
 
 
 def test_subfolders_name_the_circuit(spark, raw):
@@ -97,7 +126,7 @@ def test_ingested_results_feed_the_other_jobs(spark, raw, output):
 
 
 def test_uploads_keep_their_identity_as_files(spark, data_dir, tmp_path, output):
-    uploads = folder.load(spark, data_dir, folder.SHEETS).where("csv_text <> ''")
+    uploads = folder.load(spark, data_dir, folder.SHEETS).fillna("", "csv_text")
     raw = tmp_path / "raw"
     write_raw_files(raw, uploads.select(upload_name(), "csv_text").collect())
     assert_same_rows(read_sheet_folder(spark, str(raw)), uploads)
@@ -159,6 +188,30 @@ def test_every_line_is_loaded_skipped_or_quarantined(spark, awkward_dir, output)
     assert set(reasons) == {"unclosed_quote", "too_few_fields", "too_many_fields"}
 
 
+def test_results_are_linked_only_to_the_one_bearer_of_their_name(spark, tmp_path, output):
+    known = [(1, "Ale Vorn"), (1, "VORN Ale"), (2, "Bo Lark"), (3, "Lark Bo")]
+    lost = ["Vorn,\u00a0ale", "bo lark", "Alé Vorn", "Ale Ale Vorn", " , ", None]
+    names = known + [(None, name) for name in lost]
+    rows = [
+        result(n, player, None, "Open", 1.0, player_name=name)
+        for n, (player, name) in enumerate(names)
+    ]
+    links = ingest.link_results(spark, write_table(tmp_path / "in.parquet", rows), str(output))
+    statuses = [
+        (4, "linked"),
+        (5, "ambiguous"),
+        (6, "unknown"),
+        (7, "unknown"),
+        (8, "no_name"),
+        (9, "no_name"),
+    ]
+    assert_same_rows(links.select("result_id", "link_status"), statuses)
+    review = spark.read.parquet(f"{output}/unlinked_results")
+    assert_same_rows(review.select("result_id", "link_status"), statuses[1:])
+    rows[4]["player_id"] = 1
+    assert_same_rows(spark.read.parquet(f"{output}/linked_results"), frame(spark, rows))
+
+
 def test_the_export_is_standard_csv_and_can_be_a_jobs_input(spark, awkward_dir, output):
     ingest.export_results(spark, folder.path(awkward_dir, folder.RESULTS), str(output))
     names = {}

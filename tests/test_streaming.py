@@ -17,7 +17,7 @@ from formbook.streaming.runner import StreamSettings
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql, stored_rows
 from tests.failures import stop_before_commit
-from tests.made_up import message, results_of, write_raw_files, write_table
+from tests.made_up import message, results_of, simple_sheet, write_raw_files, write_table
 
 ONE_FILE = StreamSettings(files_per_batch=1)
 
@@ -198,3 +198,13 @@ def test_each_sheet_is_loaded_once(spark, awkward_dir, inbox, output):
         f"""SELECT sheet_id, file_name, verdict FROM ({intake_sql.SHEET_VALIDATION_REPORT})
         WHERE verdict IN ('not_csv', 'too_short', 'missing_role')""",
     )
+
+
+def test_hidden_and_empty_sheets_enter_the_stream_once(spark, inbox, output):
+    arrivals = [("_x 2024.csv", simple_sheet({"1": 5})), ("empty 2023.csv", "")]
+    for batch in (arrivals, [(".y 2024.csv", simple_sheet({"2": 6}))], []):
+        write_raw_files(inbox, batch)
+        results = sheets.follow_sheets(spark, str(inbox), str(output))
+    assert_same_rows(results.select("player_id", "points_earned"), [("1", 5.0), ("2", 6.0)])
+    rejected = spark.read.parquet(f"{output}/rejected_sheets")
+    assert_same_rows(rejected.select("file_name", "verdict"), [("empty 2023.csv", "too_short")])
