@@ -63,10 +63,16 @@ class CoxModel:
         )
 
 
-class _Likelihood(NamedTuple):
+class Likelihood(NamedTuple):
+    """The log partial likelihood with its derivatives, and the risk set of each duration."""
+
     value: float
     gradient: np.ndarray
     information: np.ndarray
+    durations: np.ndarray
+    exits: np.ndarray
+    total_risks: np.ndarray
+    means: np.ndarray
 
 
 def fit_cox(subjects: DataFrame, covariates: Sequence[str]) -> CoxModel:
@@ -88,12 +94,12 @@ def fit_cox(subjects: DataFrame, covariates: Sequence[str]) -> CoxModel:
             for name, mean, scale in zip(covariates, overall.means, overall.scales)
         ),
     )
-    sums = _sums(covariates)
+    sums = duration_sums(covariates)
 
-    def likelihood(weights: np.ndarray) -> _Likelihood:
+    def likelihood(weights: np.ndarray) -> Likelihood:
         risk = F.exp(sum(F.col(name) * w for name, w in zip(covariates, weights.tolist())))
         per_duration = standardized.withColumn("_risk", risk).groupBy("duration").agg(*sums)
-        return _likelihood(per_duration.collect(), weights)
+        return partial_likelihood(per_duration.collect(), weights)
 
     weights = np.zeros(len(covariates))
     best = likelihood(weights)
@@ -131,7 +137,7 @@ def with_exit_chance(subjects: DataFrame, model: CoxModel) -> DataFrame:
     )
 
 
-def _sums(covariates: Sequence[str]) -> list[Column]:
+def duration_sums(covariates: Sequence[str]) -> list[Column]:
     """The exits and their covariates, and the first three moments of the covariates by risk."""
     values, risk = [F.col(name) for name in covariates], F.col("_risk")
     return [
@@ -143,16 +149,20 @@ def _sums(covariates: Sequence[str]) -> list[Column]:
     ]
 
 
-def _likelihood(per_duration: list[Row], weights: np.ndarray) -> _Likelihood:
-    """Accumulate the `_sums` from the longest duration down, which gives each one's risk set."""
+def partial_likelihood(per_duration: list[Row], weights: np.ndarray) -> Likelihood:
+    """Accumulate the `duration_sums` from the longest down, which gives each one's risk set."""
     longest_first = sorted(per_duration, reverse=True)
-    _, exits, exit_values, *moments = map(np.array, zip(*longest_first))
+    durations, exits, exit_values, *moments = map(np.array, zip(*longest_first))
     with np.errstate(all="ignore"):
         total, first, second = (np.cumsum(moment, axis=0) for moment in moments)
         mean = first / total[:, None]
         spread = second / total[:, None, None] - mean[:, :, None] * mean[:, None, :]
-        return _Likelihood(
+        return Likelihood(
             value=exit_values.sum(axis=0) @ weights - exits @ np.log(total),
             gradient=exit_values.sum(axis=0) - exits @ mean,
             information=np.tensordot(exits, spread, axes=1),
+            durations=durations,
+            exits=exits,
+            total_risks=total,
+            means=mean,
         )

@@ -3,11 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.domain import CIRCUIT_SEASON, ELITE_RANK, LATEST_SEASON, PLAYER
+from formbook.domain import (
+    CIRCUIT,
+    CIRCUIT_SEASON,
+    ELITE_RANK,
+    EVENT,
+    LATEST_SEASON,
+    PLAYER,
+    PLAYER_SEASON,
+    RESULT,
+    countable,
+)
+from formbook.functions.aggregates import first_known
 from formbook.operators.cox import CoxModel, with_exit_chance
-from formbook.operators.ranking import Rank, with_ranks
+from formbook.operators.ranking import Rank, with_ranks, with_total_before
 from formbook.operators.standings import in_season, season_totals
 from formbook.operators.survival import spans, with_survival
+from formbook.session import materialize
 
 ENTRY_SIGNALS = ["entry_total", "entry_results", "entry_senior_points"]
 
@@ -32,7 +44,7 @@ def elite_spans(
 def elite_entrants(
     results: DataFrame, latest_season: int = LATEST_SEASON, elite_rank: int = ELITE_RANK
 ) -> DataFrame:
-    """Elite spans with the `ENTRY_SIGNALS` of their first season. Points are in hundreds."""
+    """Elite spans with their first season's `institution` and `ENTRY_SIGNALS`, points in 100s."""
     senior_points = F.when(F.col("tournament_name").contains("Senior"), F.col("points_earned"))
     seasons = _ranked_seasons(
         results,
@@ -40,11 +52,12 @@ def elite_entrants(
         (F.max("total_seasonal_points") / 100).alias("entry_total"),
         F.count("*").cast("double").alias("entry_results"),
         (F.sum(senior_points.otherwise(0.0)) / 100).alias("entry_senior_points"),
+        first_known("state_institution", "result_id").alias("institution"),
     )
     return spans(
         seasons.where(F.col("rank") <= elite_rank),
         latest_season,
-        *(F.min_by(signal, "season_year").alias(signal) for signal in ENTRY_SIGNALS),
+        *(F.min_by(name, "season_year").alias(name) for name in (*ENTRY_SIGNALS, "institution")),
     )
 
 
@@ -57,6 +70,41 @@ def dropout_risk(entrants: DataFrame, model: CoxModel) -> DataFrame:
     )
 
 
+def with_dropout_outcome(
+    risks: DataFrame,
+    results: DataFrame,
+    latest_season: int = LATEST_SEASON,
+    elite_rank: int = ELITE_RANK,
+) -> DataFrame:
+    """Add `dropped_out`: 1 if the player had no elite season after the row's `cutoff_season`."""
+    elite = _ranked_seasons(results, latest_season).where(F.col("rank") <= elite_rank)
+    dropped_out = (F.col("end_year") <= F.col("cutoff_season")).cast("int").alias("dropped_out")
+    return risks.join(spans(elite, latest_season).select(*PLAYER, "end_year"), PLAYER).select(
+        *risks.columns, dropped_out
+    )
+
+
+def risk_accuracy(outcomes: DataFrame) -> DataFrame:
+    """Per cutoff, how well `dropout_prob` foretold `dropped_out`.
+
+    `concordance` is the chance that a player who dropped out had a higher risk than one who stayed,
+    with ties counting half. It comes from a running total over the distinct risks, not from pairs.
+    """
+    chance, left, stayed = F.col("dropout_prob"), F.col("n_left"), F.col("n_stayed")
+    ties = outcomes.groupBy("cutoff_season", "dropout_prob").agg(
+        F.sum("dropped_out").alias("n_left"), F.sum(1 - F.col("dropped_out")).alias("n_stayed")
+    )
+    ordered = with_total_before(ties, "n_safer", stayed, ["dropout_prob"], ["cutoff_season"])
+    n_scored, concordant = F.sum(left + stayed), F.sum(left * (F.col("n_safer") + stayed / 2))
+    return ordered.groupBy("cutoff_season").agg(
+        n_scored.alias("n_scored"),
+        F.sum(left).alias("n_dropouts"),
+        (F.sum((left + stayed) * chance) / n_scored).alias("mean_predicted"),
+        (F.sum(left * (1 - chance) ** 2 + stayed * chance**2) / n_scored).alias("brier_score"),
+        F.try_divide(concordant, F.sum(left).cast("double") * F.sum(stayed)).alias("concordance"),
+    )
+
+
 def warning_signals(
     results: DataFrame, latest_season: int = LATEST_SEASON, elite_rank: int = ELITE_RANK
 ) -> DataFrame:
@@ -68,19 +116,56 @@ def warning_signals(
         .when(total < SHARP_DROP_BELOW * previous, "sharp_drop")
         .otherwise("mild_drop")
     )
-    drops_out = F.col("next_rank").isNull() | (F.col("next_rank") > elite_rank)
     return (
-        _ranked_seasons(results, latest_season)
-        .withColumns(
-            {"previous_total": in_season("season_total", -1), "next_rank": in_season("rank", 1)}
-        )
-        .where((F.col("rank") <= elite_rank) & (F.col("season_year") < latest_season))
+        _cases(results, latest_season, elite_rank)
         .groupBy("season_year", warning.alias("warning"))
-        .agg(F.count("*").alias("n_cases"), F.count_if(drops_out).alias("n_dropouts"))
+        .agg(F.count("*").alias("n_cases"), F.count_if("drops_out").alias("n_dropouts"))
         .withColumn("dropout_rate", F.col("n_dropouts") / F.col("n_cases"))
     )
 
 
+def tournament_signals(
+    results: DataFrame, latest_season: int = LATEST_SEASON, elite_rank: int = ELITE_RANK
+) -> DataFrame:
+    """Per tournament, how often elite players dropped out with and without a sharp drop in it.
+
+    An elite season counts for each tournament held in it where the player scored the year before.
+    Staying away scores 0, and so is a drop.
+    """
+    best = materialize(
+        countable(results).groupBy(*RESULT).agg(F.max("points_earned").alias("points"))
+    )
+    to_defend = best.where(F.col("points") > 0).withColumn("season_year", F.col("season_year") + 1)
+    warned, drops_out = (
+        F.coalesce("points", F.lit(0.0)) < SHARP_DROP_BELOW * F.col("before"), F.col("drops_out")
+    )
+    return (
+        _cases(results, latest_season, elite_rank)
+        .join(to_defend.withColumnRenamed("points", "before"), PLAYER_SEASON)
+        .join(best.select(*EVENT).distinct(), EVENT, "left_semi")
+        .join(best, RESULT, "left")
+        .groupBy(*CIRCUIT, "tournament_name")
+        .agg(
+            F.count("*").alias("n_cases"),
+            F.count_if(warned).alias("n_warned"),
+            F.count_if(drops_out).alias("n_dropouts"),
+            F.count_if(warned & drops_out).alias("n_warned_dropouts"),
+            F.avg(F.when(warned, drops_out.cast("int"))).alias("warned_rate"),
+            F.avg(F.when(~warned, drops_out.cast("int"))).alias("unwarned_rate"),
+        )
+    )
+
+
+def _cases(results: DataFrame, latest_season: int, elite_rank: int) -> DataFrame:
+    """The elite seasons before the latest, with the `previous_total` and `drops_out`."""
+    drops_out = F.coalesce(in_season("rank", 1) > elite_rank, F.lit(True))
+    return (
+        _ranked_seasons(results, latest_season)
+        .withColumns({"previous_total": in_season("season_total", -1), "drops_out": drops_out})
+        .where((F.col("rank") <= elite_rank) & (F.col("season_year") < latest_season))
+    )
+
+
 def _ranked_seasons(results: DataFrame, latest_season: int, *extra: Column) -> DataFrame:
     totals = season_totals(results.where(F.col("season_year") <= latest_season), *extra)
     return with_ranks(totals, rank=Rank("season_total", CIRCUIT_SEASON, "int"))

@@ -4,7 +4,7 @@ Momentum sums a career's points with older seasons fading. Volatility is the sam
 the points per result. Pressure sums the latest season's points with the big tournaments weighted.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.domain import CIRCUIT, PLAYER, FormSettings, countable
@@ -23,22 +23,23 @@ BOARDS = {
 }
 
 
-def career_form(results: DataFrame, settings: FormSettings = FormSettings()) -> DataFrame:
-    """Every player's unrounded form, and whether they are active. Works on streams too."""
+def form_aggregates(settings: FormSettings = FormSettings()) -> list[Column]:
+    """A player's unrounded form, and whether they are active, from their countable results."""
     points, age = F.col("points_earned"), settings.season - F.col("season_year")
     weighted = points * tier_weight(F.col("tournament_name"), settings.tier_weights)
-    return (
-        countable(results)
-        .groupBy(*PLAYER)
-        .agg(
-            F.count("*").alias("n_results"),
-            F.sum(points * F.pow(F.lit(settings.decay), age)).alias("momentum_score"),
-            F.stddev_samp(points).alias("volatility_index"),
-            F.sum(F.when(age == 0, weighted).otherwise(0.0)).alias("pressure_score"),
-            F.max(F.when(age == 0, F.col("total_seasonal_points"))).alias("total_pts"),
-            F.bool_or(age == 0).alias("is_active"),
-        )
-    )
+    return [
+        F.count("*").alias("n_results"),
+        F.sum(points * F.pow(F.lit(settings.decay), age)).alias("momentum_score"),
+        F.stddev_samp(points).alias("volatility_index"),
+        F.sum(F.when(age == 0, weighted).otherwise(0.0)).alias("pressure_score"),
+        F.max(F.when(age == 0, F.col("total_seasonal_points"))).alias("total_pts"),
+        F.bool_or(age == 0).alias("is_active"),
+    ]
+
+
+def career_form(results: DataFrame, settings: FormSettings = FormSettings()) -> DataFrame:
+    """Every player's `form_aggregates`. Works on streams too."""
+    return countable(results).groupBy(*PLAYER).agg(*form_aggregates(settings))
 
 
 def active_form(results: DataFrame, settings: FormSettings = FormSettings()) -> DataFrame:
@@ -68,19 +69,21 @@ def top_cohort(results: DataFrame, settings: FormSettings = FormSettings()) -> D
             F.max("total_seasonal_points").alias("total_pts"),
         )
     )
-    order = [F.desc_nulls_last("total_pts"), "player_id"]
-    return leaders(listed, CIRCUIT, order, settings.cohort_size, "cohort_place")
+    return _best_listed(listed, settings)
 
 
-def feature_matrix(results: DataFrame, settings: FormSettings = FormSettings()) -> DataFrame:
-    """Name, institution and form of each circuit's top cohort."""
-    form = career_form(results, settings).drop("total_pts")
-    return (
-        top_cohort(results, settings)
-        .join(form, PLAYER)
-        .withColumns({c: round_score(F.col(c)) for c in ("momentum_score", "volatility_index")})
-        .select(*PLAYER, "player_name", "institution", *FORM_FEATURES)
-    )
+def feature_matrix(
+    results: DataFrame, settings: FormSettings = FormSettings(), profiles: DataFrame | None = None
+) -> DataFrame:
+    """Name, institution and form of each circuit's top cohort; from their `profiles` if given."""
+    if profiles is None:
+        form = career_form(results, settings).drop("total_pts")
+        cohort = top_cohort(results, settings).join(form, PLAYER)
+    else:
+        listed = profiles.where("is_active").withColumn("player_name", F.col("listed_name"))
+        cohort = _best_listed(listed, settings)
+    rounded = {name: round_score(F.col(name)) for name in ("momentum_score", "volatility_index")}
+    return cohort.withColumns(rounded).select(*PLAYER, "player_name", "institution", *FORM_FEATURES)
 
 
 def cohort_history(results: DataFrame, settings: FormSettings = FormSettings()) -> DataFrame:
@@ -121,3 +124,8 @@ def institution_share(features: DataFrame, size: int = 5) -> DataFrame:
         "n_players",
         (100 * F.col("n_players") / shown).alias("share_pct"),
     )
+
+
+def _best_listed(listed: DataFrame, settings: FormSettings) -> DataFrame:
+    order = [F.desc_nulls_last("total_pts"), "player_id"]
+    return leaders(listed, CIRCUIT, order, settings.cohort_size, "cohort_place")

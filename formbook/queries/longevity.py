@@ -56,10 +56,28 @@ def elite_dropout_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elite_dropout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current top-50 player's chance of dropping out."""
-    entrants = materialize(elite.elite_entrants(load(spark, data_dir, RESULTS)))
+    entrants = materialize(elite.elite_entrants(load(spark, data_dir, RESULTS)).drop("institution"))
     return elite.dropout_risk(entrants, fit_cox(entrants, elite.ENTRY_SIGNALS))
 
 
 def dropout_warning_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a drop in points preceded falling out of the top 50."""
     return elite.warning_signals(load(spark, data_dir, RESULTS))
+
+
+def tournament_drop_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tournaments in which a sudden drop in points precedes falling out of the top 50."""
+    return elite.tournament_signals(load(spark, data_dir, RESULTS))
+
+
+def institution_dropout_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each institution changes its players' hazard of dropping out of the top 50."""
+    output = scratch_folder(spark, "hazards")
+    fit = careers.fit_institution_hazards(spark, path(data_dir, RESULTS), output)
+    return fit.drop("converged", "steps")
+
+
+def dropout_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the dropout risks of three past seasons foretold who left the top 50."""
+    output = scratch_folder(spark, "risks")
+    return careers.backtest_dropout_risk(spark, path(data_dir, RESULTS), output)

@@ -111,3 +111,33 @@ LEFT JOIN ranked later ON later.circuit_id = this.circuit_id
     AND later.player_id = this.player_id AND later.season_year = this.season_year + 1
 WHERE this.place <= 50 AND this.season_year < 2024 GROUP BY 1, 2
 """
+
+TOURNAMENT_DROP_SIGNALS = f"""
+WITH ranked AS {_RANKED_SEASONS}, best AS (
+    SELECT circuit_id, season_year, tournament_name, player_id, max(points_earned) AS points
+    FROM {COUNTABLE} GROUP BY ALL
+), cases AS (
+    SELECT this.circuit_id, this.player_id, this.season_year,
+        coalesce(later.place > 50, true) AS drops_out
+    FROM ranked this LEFT JOIN ranked later ON later.circuit_id = this.circuit_id
+        AND later.player_id = this.player_id AND later.season_year = this.season_year + 1
+    WHERE this.place <= 50 AND this.season_year < 2024
+), counted AS (
+    SELECT circuit_id, tournament_name, drops_out, coalesce(points, 0) < 0.75 * earlier AS warned
+    FROM cases
+    JOIN (
+        SELECT circuit_id, season_year + 1 AS season_year, tournament_name, player_id,
+            points AS earlier
+        FROM best WHERE points > 0
+    ) USING (circuit_id, player_id, season_year)
+    JOIN (SELECT DISTINCT circuit_id, season_year, tournament_name FROM best)
+        USING (circuit_id, season_year, tournament_name)
+    LEFT JOIN best USING (circuit_id, season_year, tournament_name, player_id)
+)
+SELECT circuit_id, tournament_name, count(*) AS n_cases, count(*) FILTER (warned) AS n_warned,
+    count(*) FILTER (drops_out) AS n_dropouts,
+    count(*) FILTER (warned AND drops_out) AS n_warned_dropouts,
+    n_warned_dropouts / nullif(n_warned, 0) AS warned_rate,
+    (n_dropouts - n_warned_dropouts) / nullif(n_cases - n_warned, 0) AS unwarned_rate
+FROM counted GROUP BY circuit_id, tournament_name
+"""

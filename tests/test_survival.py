@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from formbook.domain import PLAYER
-from formbook.operators import survival
+from formbook.operators import elite, survival
 from formbook.operators.cox import fit_cox, with_exit_chance
 from formbook.operators.elite import ENTRY_SIGNALS
-from formbook.queries import longevity
+from formbook.plans import careers
+from formbook.queries import folder, longevity
 from formbook.queries.common_sql import COUNTABLE
 from formbook.queries.longevity_sql import ELITE_CAREER_SPANS
 from formbook.session import materialize
@@ -18,7 +19,8 @@ from tests.compare import assert_same_rows, run_sql
 ENTRANTS = f"""
 SELECT circuit_id, player_id, duration, observed, max(total_seasonal_points) / 100 AS entry_total,
     count(*) AS entry_results,
-    sum(if(tournament_name LIKE '%Senior%', points_earned, 0)) / 100 AS entry_senior_points
+    sum(if(tournament_name LIKE '%Senior%', points_earned, 0)) / 100 AS entry_senior_points,
+    min_by(state_institution, result_id) AS institution
 FROM ({ELITE_CAREER_SPANS}) JOIN {COUNTABLE} USING (circuit_id, player_id)
 WHERE season_year = start_year GROUP BY ALL
 """
@@ -73,6 +75,61 @@ def test_dropout_risk(spark, data_dir, entrants, fit):
     assert_same_rows(risks, expected.itertuples(index=False))
 
 
+def test_institution_effects_maximise_the_penalised_likelihood(spark, data_dir, entrants):
+    design = pd.get_dummies(entrants[[*ENTRY_SIGNALS, "institution"]], prefix="", prefix_sep="")
+    fit = longevity.institution_dropout_hazards(spark, data_dir).toPandas()
+    assert len(fit) == design.shape[1]
+    fit = fit.set_index("covariate").loc[design.columns]
+    values, weights = design.to_numpy(float), np.log(fit.hazard_ratio.to_numpy())
+    gradient, information = -weights, np.eye(len(weights))
+    for row in np.flatnonzero(entrants.observed):
+        risk = np.exp(values @ weights) * (entrants.duration >= entrants.duration[row])
+        gradient = gradient + values[row] - np.average(values, axis=0, weights=risk)
+        information += np.cov(values.T, aweights=risk, bias=True)
+    np.testing.assert_allclose(gradient, 0, atol=1e-6)
+    np.testing.assert_allclose(fit.std_error**2, np.diag(np.linalg.inv(information)), rtol=1e-7)
+    members = design.assign(**dict.fromkeys(ENTRY_SIGNALS, True))
+    assert fit.kind.tolist() == ["entry"] * 3 + ["institution"] * (len(fit) - 3)
+    assert fit.n_subjects.tolist() == members.sum().tolist()
+    assert fit.n_dropouts.tolist() == members[entrants.observed == 1].sum().tolist()
+
+
+def test_the_backtest_scores_risks_that_saw_no_later_season(spark, data_dir, output):
+    rows = careers.backtest_dropout_risk(
+        spark, folder.path(data_dir, folder.RESULTS), str(output)
+    ).collect()
+    last_seasons = run_sql(data_dir, ELITE_CAREER_SPANS).to_pandas()[[*PLAYER, "end_year"]]
+    outcomes = pd.read_parquet(output / "dropout_outcomes").merge(last_seasons)
+    assert sorted(row.cutoff_season for row in rows) == [2021, 2022, 2023]
+    assert pd.read_parquet(output / "dropout_fits").converged.all()
+    for row in rows:
+        stays = run_sql(
+            data_dir, ELITE_CAREER_SPANS.replace("2024", str(row.cutoff_season))
+        ).to_pandas()
+        scored = outcomes[outcomes.cutoff_season == row.cutoff_season]
+        chance, left = (
+            scored.dropout_prob.to_numpy(), (scored.end_year == row.cutoff_season).to_numpy()
+        )
+        counts = len(stays), int((stays.observed == 0).sum()), int(left.sum())
+        concordance = (np.sign(chance[left, None] - chance[~left]).mean() + 1) / 2
+        assert_same_rows(
+            [row[1:]], [(*counts, chance.mean(), ((chance - left) ** 2).mean(), concordance)]
+        )
+
+    past = folder.load(spark, data_dir, folder.RESULTS).where("season_year <= 2022")
+    subjects = materialize(elite.elite_entrants(past, 2022))
+    stored = spark.read.parquet(f"{output}/dropout_outcomes").where("cutoff_season = 2022")
+    risks = elite.dropout_risk(subjects, fit_cox(subjects, ENTRY_SIGNALS))
+    assert_same_rows(stored.select(*risks.columns), risks)
+
+
+@pytest.mark.parametrize(
+    "query", [longevity.institution_dropout_hazards, longevity.dropout_risk_backtest]
+)
+def test_no_subjects_give_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
+
+
 def test_a_planted_hazard_is_recovered(spark):
     lifetime = F.ceil(-F.log(F.rand(2)) / (0.02 * F.exp(0.7 * F.col("x"))))
     subjects = spark.range(0, 20_000, numPartitions=4).select(F.randn(1).alias("x"))
