@@ -22,17 +22,20 @@ Job = Callable[..., DataFrame]
 JOBS: Sequence[Job] = (
     runs.run_scouting,
     runs.run_sheets_to_features,
+    runs.run_sheets_to_scouting,
     ingest.ingest_sheets,
     ingest.validate_sheets,
     ingest.extract_season_totals,
     ingest.trace_most_improved,
     ingest.load_lines,
+    ingest.link_results,
     ingest.export_results,
     ingest.consolidate_sources,
     upkeep.load_uploads,
     upkeep.merge_corrections,
     upkeep.advance_ratings,
     upkeep.count_active_players,
+    features.build_profiles,
     features.build_feature_matrix,
     features.build_lag_table,
     features.build_archetype_report,
@@ -52,6 +55,8 @@ JOBS: Sequence[Job] = (
     careers.rate_players,
     careers.build_longevity_report,
     careers.fit_dropout_hazards,
+    careers.fit_institution_hazards,
+    careers.backtest_dropout_risk,
     sheets.follow_sheets,
     players.follow_player_form,
     players.follow_career_spans,
@@ -67,10 +72,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("formbook").setLevel(logging.INFO)
-    arguments = [_argument(parameter, options) for parameter in _parameters(options.job)]
-    spark = start_session()
     try:
-        options.job(spark, *arguments).show(options.show)
+        arguments = [_argument(parameter, options) for parameter in _parameters(options.job)]
+        options.job(start_session(), *arguments).show(options.show)
     except FormbookError as error:
         print(f"formbook: {error}", file=sys.stderr)
         return 1
@@ -114,6 +118,15 @@ def _add_parameter(command: argparse.ArgumentParser, name: str, default: object)
         command.add_argument(name)
     elif isinstance(default, SheetDialect):
         command.set_defaults(**{name: default})
+        words = {rule.role: rule.keywords for rule in default.rules}
+        command.add_argument(
+            flag.replace("dialect", "header-words"),
+            dest=f"{name}_words",
+            type=json.loads,
+            default={},
+            metavar="JSON",
+            help=f"other keywords for any of {json.dumps(words)}",
+        )
         if default is STANDARD:
             switch = {"dest": name, "action": "store_const", "const": RANKING_EVENTS}
             command.add_argument("--ranking-events", help="keep ranking tournaments", **switch)
@@ -131,6 +144,10 @@ def _add_parameter(command: argparse.ArgumentParser, name: str, default: object)
 
 
 def _argument(parameter: inspect.Parameter, options: argparse.Namespace) -> object:
+    if isinstance(parameter.default, SheetDialect):
+        return getattr(options, parameter.name).reworded(
+            getattr(options, f"{parameter.name}_words")
+        )
     if parameter.name in options:
         return getattr(options, parameter.name)
     chosen = {field: getattr(options, field) for field in vars(parameter.default)}

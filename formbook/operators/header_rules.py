@@ -1,13 +1,14 @@
 """Rules that tell from a header's wording what a sheet's column holds."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from formbook.errors import UnusableInputError
 from formbook.functions.scoring import first_match
 from formbook.functions.text import clean_text
 
@@ -51,6 +52,21 @@ class SheetDialect:
     required: Sequence[str]
     verbatim: bool = False
 
+    def reworded(self, words: Mapping[str, Sequence[str] | str]) -> "SheetDialect":
+        """This dialect with other keywords, in any case, for the last rule of each named role."""
+        rules, last = list(self.rules), {rule.role: at for at, rule in enumerate(self.rules)}
+        for role, given in words.items():
+            if role not in last or not given:
+                raise UnusableInputError(
+                    f"header words must be given for some of {', '.join(last)}"
+                )
+            cased = map(
+                str.upper if self.verbatim else str.lower,
+                [given] if isinstance(given, str) else given,
+            )
+            rules[last[role]] = replace(rules[last[role]], keywords=list(cased))
+        return replace(self, rules=tuple(rules))
+
     def comparable(self, cell: Column) -> Column:
         """A raw header cell in the form that the rules are written for."""
         return F.upper(cell) if self.verbatim else F.lower(clean_text(cell))

@@ -122,6 +122,11 @@ def endpoint_growth(
     )
 
 
+def listed_growth(totals: DataFrame, first_season: int, last_season: int) -> DataFrame:
+    """The `growth` of the largest of the `sheets.listed_totals` of the players of both seasons."""
+    return _growth(totals, first_season, last_season, ["season_year"]).select(*PLAYER, "growth")
+
+
 def most_improved_history(
     totals: DataFrame, first_season: int = FIRST_SEASON, last_season: int = LATEST_SEASON
 ) -> DataFrame:
