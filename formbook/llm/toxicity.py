@@ -1,7 +1,8 @@
 """Toxicity as a severity grade, by ordinal regression on the words of a text.
 
-One weight per word serves all grades, which differ only in their thresholds. A word's feature is
-its count over the square root of the text's length, so a stray word weighs little in a long text
+One weight per term serves all grades, which differ only in their thresholds. Terms are words and
+their first few letters, which carry what is learned over to other forms of a word. A term's feature
+is its count over the square root of the text's length, so a stray word weighs little in a long text
 while sustained abuse weighs much at any length.
 """
 
@@ -24,18 +25,20 @@ from formbook.session import materialize
 
 HARMLESS, MILD, SEVERE = 0, 1, 2
 
+_STEM_LETTERS = 4
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The model is fitted on at most `max_examples` labelled documents, chosen by a hash of the id.
 
-    It knows the `max_terms` words that tell most about the label, and `spread` scales how large
+    It knows the `max_terms` terms that tell most about the label, and `spread` scales how large
     their weights may get. Examples are used whole, in hash order, up to `max_entries` features.
     """
 
-    max_examples: int = 100_000
+    max_examples: int = 50_000
     max_terms: int = 4096
-    max_entries: int = 8_000_000
+    max_entries: int = 4_000_000
     spread: float = 4.0
 
 
@@ -160,34 +163,39 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list:
     return scored.orderBy(F.desc("strength"), "term").take(max_terms)
 
 
-def _lowered(vocabulary: bytes) -> pa.Array:
-    return vocabulary_array(vocabulary.decode(errors="replace").lower().encode()).view(pa.string())
+def _terms(words: Words) -> tuple[pa.Array, np.ndarray]:
+    """Terms, which may repeat, and for each word the places of its lower-cased form and its stem."""
+    numbers, vocabulary = words.encode()
+    forms = vocabulary_array(vocabulary.decode(errors="replace").lower().encode()).view(pa.string())
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(forms, 0, _STEM_LETTERS), "", "*")
+    return pa.concat_arrays([forms, stems]), np.stack([numbers, numbers + len(forms)])
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts, and how many toxic ones, have each term. The null term counts all texts."""
     for batch in batches:
         for part in chunks(batch["text"]):
-            words, toxic = Words(batch["text"][part], AT_PUNCTUATION), batch["grade"][part].to_numpy() > HARMLESS
-            numbers, vocabulary = words.encode()
-            terms = _lowered(vocabulary).dictionary_encode()
-            pairs = np.sort(words.text_numbers() << 32 | terms.indices.to_numpy()[numbers])
+            words = Words(batch["text"][part], AT_PUNCTUATION)
+            toxic = batch["grade"][part].to_numpy() > HARMLESS
+            terms, places = _terms(words)
+            terms = terms.dictionary_encode()
+            pairs = np.sort(words.text_numbers() << 32 | terms.indices.to_numpy()[places], None)
             texts, present = np.divmod(pairs[changes(pairs)], 1 << 32)
-            n_terms = len(terms.dictionary)
+            tally = partial(np.bincount, minlength=len(terms.dictionary))
             yield pa.record_batch(
                 {
                     "term": pa.concat_arrays([terms.dictionary, pa.nulls(1, pa.string())]),
-                    "n": np.append(np.bincount(present, minlength=n_terms), len(toxic)),
-                    "toxic": np.append(np.bincount(present[toxic[texts]], minlength=n_terms), toxic.sum()),
+                    "n": np.append(tally(present), len(toxic)),
+                    "toxic": np.append(tally(present[toxic[texts]]), toxic.sum()),
                 }
             )
 
 
-def _features(words: Words, terms: tuple[str, ...]) -> SparseRows:
-    numbers, vocabulary = words.encode()
-    columns = pc.index_in(_lowered(vocabulary), pa.array(terms, pa.string())).fill_null(-1)
-    columns = columns.to_numpy()[numbers]
-    pairs, counts = np.unique((words.text_numbers() << 32 | columns)[columns >= 0], return_counts=True)
+def _features(words: Words, known: tuple[str, ...]) -> SparseRows:
+    terms, places = _terms(words)
+    columns = pc.index_in(terms, pa.array(known, pa.string())).fill_null(-1).to_numpy()[places]
+    entries = (words.text_numbers() << 32 | columns)[columns >= 0]
+    pairs, counts = np.unique(entries, return_counts=True)
     rows, columns = np.divmod(pairs, 1 << 32)
     values = (counts / np.sqrt(words.counts[rows])).astype(np.float32)
-    return SparseRows(rows, columns.astype(np.int32), values, (len(words.counts), len(terms)))
+    return SparseRows(rows, columns.astype(np.int32), values, (len(words.counts), len(known)))

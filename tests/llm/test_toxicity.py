@@ -46,14 +46,13 @@ def test_held_out_grades_are_predicted(graded, model):
     assert (scored.expected_severity - scored.truth).abs().mean() < 0.1
 
 
-def test_held_out_flags_are_predicted(spark, training_dir):
-    folder = training_dir.replace("sf0.01", "sf0.1")
-    docs, labels = (queries.load(spark, folder, table) for table in ("documents", "labels"))
+def test_held_out_flags_are_predicted(spark, large_dir):
+    docs, labels = (queries.load(spark, large_dir, table) for table in ("documents", "labels"))
     model = toxicity.fit_on_flags(docs, labels.where("doc_id % 4 > 0"))
     truth = labels.where("doc_id % 4 = 0").select("doc_id", (F.col("toxic") == 1).alias("truth"))
     scored = toxicity.with_toxicity(docs, model).join(truth, "doc_id").toPandas()
     assert model.grades.tolist() == [0, 1, 2]
-    assert scored[scored.truth].toxic.mean() > 0.7 and scored[~scored.truth].toxic.mean() < 0.01
+    assert scored[scored.truth].toxic.mean() > 0.9 and scored[~scored.truth].toxic.mean() < 0.01
 
 
 def test_the_report_scores_every_document(spark, sample_dir):
