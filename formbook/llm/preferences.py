@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.llm.frames import Carrier, typed
-from formbook.operators.ranking import with_index
-from formbook.operators.skew import split_heavy
+from formbook.operators.ranking import with_total_before
+from formbook.operators.skew import lookup_table, split_heavy
 
 CHOSEN, REJECTED = SIDES = ("chosen", "rejected")
 TURNS_PER_PART = 1024
@@ -95,11 +95,15 @@ def _gather(rows: DataFrame) -> DataFrame:
 
 def _gather_in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     """After the first part in which the sides differ, turns that agree again are no longer prompt."""
-    apart = rows.withColumn("copy", F.monotonically_increasing_id())
-    numbered = with_index(apart, "place", ["entry", "copy"], ["pair", "side"])
-    parts = _gather(numbered.withColumn("part", F.expr(f"place div {turns_per_part}")))
+    counted = rows.groupBy("pair", "side", "entry").count()
+    placed = with_total_before(counted, "place", F.col("count"), ["entry"], ["pair", "side"])
+    spanned = F.expr(f"sequence(place div {turns_per_part}, (place + count - 1) div {turns_per_part})")
+    opening, end = F.col("part") * turns_per_part, F.col("place") + F.col("count")
+    in_part = F.sequence(F.greatest("place", opening), F.least(end, opening + turns_per_part) - 1)
+    dealt = placed.withColumn("part", F.explode(spanned)).repartition("pair", "part")
+    parts = _gather(dealt.withColumn("place", F.explode(in_part)))
     differing = parts.where(F.col(CHOSEN) != F.col(REJECTED))
-    forks = differing.groupBy("pair").agg(F.min("part").alias("fork"))
+    forks = lookup_table(differing.groupBy("pair").agg(F.min("part").alias("fork")))
     shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("prompt_turns"))
     return parts.join(forks, "pair", "left").withColumn("prompt_turns", shared).drop("fork")
 

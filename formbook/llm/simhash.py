@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.kernels.batches import whole_groups
-from formbook.llm.arrays import portions, ranges, runs
+from formbook.kernels.heats import ranges
+from formbook.llm.arrays import portions, runs
 from formbook.llm.frames import DOCUMENT, Carrier, doc_key, typed, with_text_columns
 from formbook.operators.components import component_roots
-from formbook.operators.skew import split_heavy
+from formbook.operators.skew import lookup_table, split_heavy
 from formbook.session import materialize
 
 MAX_BUCKET_ROWS = 4096
@@ -70,7 +71,7 @@ def near_duplicate_groups(
     members = distinct.join(roots, "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
-    firsts = members.groupBy("root").agg(F.min("first").alias("first"))
+    firsts = lookup_table(members.groupBy("root").agg(F.min("first").alias("first")))
     return hashed.join(members.drop("first").join(firsts, "root"), "fingerprint").select(
         "doc_id",
         "doc_key",
