@@ -5,11 +5,6 @@ from collections.abc import Iterator
 import numpy as np
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All integers of the given ranges, end to end."""
-    return np.arange(sizes.sum()) + np.repeat(starts - sizes.cumsum() + sizes, sizes)
-
-
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it; the first row does."""
     differs = np.arange(len(columns[0])) == 0

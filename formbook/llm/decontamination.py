@@ -22,12 +22,16 @@ def contamination(
     benchmark leaves all documents clean, and an empty corpus gives no rows.
     """
     spans = index.search(benchmark, window, slop).select("doc_key", "item_id", "start", "end")
-    earlier = Window.partitionBy("doc_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("doc_key").orderBy("start").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     uncounted = F.col("end") - F.greatest("start", F.max("end").over(earlier))
     hits = (
         spans.withColumn("n_hit", F.greatest(uncounted, F.lit(0)))
         .groupBy("doc_key")
-        .agg(F.sum("n_hit").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+        .agg(
+            F.sum("n_hit").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids")
+        )
     )
     return (
         index.documents()

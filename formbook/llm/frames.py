@@ -34,7 +34,9 @@ class Carrier:
 
     def restore(self, result: DataFrame, *added: str) -> DataFrame:
         """The caller's columns, then the `added` ones, which replace any of the same name."""
-        own = [F.col(at).alias(name) for at, name in self._names.items() if name.lower() not in added]
+        own = [
+            F.col(at).alias(name) for at, name in self._names.items() if name.lower() not in added
+        ]
         return result.select(*own, *added)
 
 

@@ -54,11 +54,13 @@ class KdTree:
     def _bounds(self, query: np.ndarray, left: int) -> np.ndarray:
         """The scores of the best spots in the boxes of two siblings."""
         low, high = self._low[left : left + 2], self._high[left : left + 2]
-        spots = query.clip(low, high) if self._metric == EUCLIDEAN else np.where(query > 0, high, low)
+        spots = (
+            query.clip(low, high) if self._metric == EUCLIDEAN else np.where(query > 0, high, low)
+        )
         return self._scores(query, spots)
 
     def _scores(self, query: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """Summed in the same order for every row, so that rounding never lifts a point above its box."""
+        """Every row is summed alike, so rounding never lifts a point above its box."""
         if self._metric == EUCLIDEAN:
             return -np.square(points - query).sum(axis=1)
         return np.einsum("ij,j->i", points, query)

@@ -85,9 +85,11 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, wanted: tuple[str, ...] | None = None, min_score: float = 0.2
+    docs: DataFrame, model: LanguageModel, wanted: tuple[
+        str, ...
+    ] | None = None, min_score: float = 0.2
 ) -> DataFrame:
-    """The rows, unchanged, that reach `min_score` in a `wanted` language, by default any learned."""
+    """The rows, unchanged, that reach `min_score` in a `wanted` language, by default any."""
     carrier = Carrier(docs, text="string")
     accepted = F.col("lang_pred").isin(*(model.languages if wanted is None else wanted))
     judged = with_language(carrier.rows, model)
@@ -108,7 +110,9 @@ def _letter_grams(vocabulary: bytes) -> tuple[np.ndarray, np.ndarray]:
         hashes = gram_hashes(codes, length)
         # Only the first and last character of a longer n-gram may be a border.
         margin = int(length > 2)
-        inner = letters_before[length - margin :][: len(hashes)] - letters_before[margin:][: len(hashes)]
+        inner = letters_before[length - margin :][: len(hashes)] - letters_before[margin:][
+            : len(hashes)
+        ]
         whole = np.flatnonzero(inner == length - 2 * margin)
         grams.append(hashes[whole])
         owners.append(entries[whole])
@@ -123,7 +127,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in chunks(texts):
                 numbers, vocabulary = Words(texts[part], AT_PUNCTUATION).encode()
                 grams, entries = _letter_grams(vocabulary)
-                occurring = pa.table({"gram": grams.view(np.int64), "n": np.bincount(numbers)[entries]})
+                occurring = pa.table(
+                    {"gram": grams.view(np.int64), "n": np.bincount(numbers)[entries]}
+                )
                 summed = occurring.group_by("gram", use_threads=False).aggregate([("n", "sum")])
                 columns = [pa.repeat(lang, len(summed)), summed["gram"], summed["n_sum"]]
                 yield from pa.table(columns, ["lang", "gram", "n"]).to_batches()
@@ -142,7 +148,9 @@ def _bloom_filter(n_slots: int, language: pa.Table) -> dict:
     return {"lang": language["lang"][:1], "bits": [np.packbits(bits).tobytes()]}
 
 
-def _bit_slice(languages: tuple[str, ...], filters: dict[str, bytes], n_slots: int) -> LanguageModel:
+def _bit_slice(
+    languages: tuple[str, ...], filters: dict[str, bytes], n_slots: int
+) -> LanguageModel:
     slices, filled = np.zeros((n_slots, (len(languages) + 7) // 8), np.uint8), []
     for number, language in enumerate(languages):
         packed = np.frombuffer(filters.get(language, b"\0"), np.uint8)
@@ -159,7 +167,9 @@ def _decide(
     words = Words(texts, AT_PUNCTUATION)
     numbers, vocabulary = words.encode()
     grams, entries = _letter_grams(vocabulary)
-    masks = np.bitwise_and.reduce([slices.value.take(at, axis=0) for at in _slots(grams, len(slices.value))])
+    masks = np.bitwise_and.reduce(
+        [slices.value.take(at, axis=0) for at in _slots(grams, len(slices.value))]
+    )
     n_entries = numbers.max(initial=0) + 1
 
     def per_text(counted: np.ndarray) -> np.ndarray:
@@ -172,4 +182,6 @@ def _decide(
         share = (hits / sizes.clip(min=1) - chance) / max(1 - chance, 1e-9)
         better = (share.clip(0, 1) > best) & (sizes > 0)
         best[better], choice[better] = share.clip(0, 1)[better], number
-    return {"lang_pred": pa.array([*languages, UNDETERMINED]).take(choice), "score": best.clip(min=0)}
+    return {
+        "lang_pred": pa.array([*languages, UNDETERMINED]).take(choice), "score": best.clip(min=0)
+    }

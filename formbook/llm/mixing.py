@@ -25,7 +25,7 @@ from formbook.session import materialize
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The sources share `budget` times the corpus's words by weight, up to `max_epochs` of their own.
+    """Sources share `budget` times the corpus's words by weight, each up to `max_epochs`.
 
     `weights` maps sources to weights, with 0 for any other. A sequence is instead dealt out again
     and again to the sources in code point order, null last.
@@ -63,7 +63,9 @@ def plan_mix(docs: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
     are one document. Other columns are ignored, and an empty table gives an empty mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-    sized = typed(docs, **DOCUMENT, source="string").select(doc_key().alias("doc_key"), "source", size)
+    sized = typed(docs, **DOCUMENT, source="string").select(
+        doc_key().alias("doc_key"), "source", size
+    )
     sized = materialize(sized.distinct().withColumn("origin", F.struct("source")).drop("source"))
     sources = lookup_table(_targets(sized, settings))
     members = sized.join(sources, "origin")
@@ -72,7 +74,9 @@ def plan_mix(docs: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
     taken = pieces.groupBy("origin", "doc_key").agg(F.sum("n_words").alias("taken"))
     usage = members.join(taken, ["origin", "doc_key"], "left").fillna({"taken": 0})
     return Mix(
-        usage.select("doc_key.doc_id", "size", "source_size", "target", "taken", "origin.source"), pieces
+        usage.select(
+            "doc_key.doc_id", "size", "source_size", "target", "taken", "origin.source"
+        ), pieces
     )
 
 
@@ -148,7 +152,9 @@ def _targets(sized: DataFrame, settings: MixSettings) -> DataFrame:
 def _weighted(sources: DataFrame, weights: Mapping | Sequence) -> DataFrame:
     name = F.col("origin.source")
     if isinstance(weights, Mapping):
-        cases = [F.when(name.eqNullSafe(source), float(weight)) for source, weight in weights.items()]
+        cases = [
+            F.when(name.eqNullSafe(source), float(weight)) for source, weight in weights.items()
+        ]
         return sources.withColumn("weight", F.coalesce(*cases, F.lit(0.0)))
     cycle = F.lit([float(weight) for weight in weights])
     numbered = with_index(sources, "number", [F.asc_nulls_last(name)])
@@ -156,7 +162,7 @@ def _weighted(sources: DataFrame, weights: Mapping | Sequence) -> DataFrame:
 
 
 def _pieces(members: DataFrame, settings: MixSettings) -> DataFrame:
-    """Cut each source's shuffled epochs into blocks, up to its quota; the last block may be short."""
+    """Cut each source's shuffled epochs into blocks, up to its quota; the last may be short."""
     epochs = F.sequence(F.lit(0), F.lit(max(math.ceil(settings.max_epochs) - 1, 0)))
     readings = (
         members.withColumn("epoch", F.explode(epochs))
@@ -164,8 +170,12 @@ def _pieces(members: DataFrame, settings: MixSettings) -> DataFrame:
         .withColumn("lot", F.xxhash64("doc_key", "epoch", F.lit(settings.seed)))
         .select("origin", "quota", "epoch", "lot", "doc_key", "size")
     )
-    placed = with_total_before(readings, "start", F.col("size"), ["epoch", "lot", "doc_key"], ["origin"])
-    start, end, width = F.col("start"), F.least(F.col("start") + F.col("size"), "quota"), settings.block_words
+    placed = with_total_before(
+        readings, "start", F.col("size"), ["epoch", "lot", "doc_key"], ["origin"]
+    )
+    start, end, width = (
+        F.col("start"), F.least(F.col("start") + F.col("size"), "quota"), settings.block_words
+    )
     spanned = placed.where(start < end).withColumn(
         "block", F.explode(F.sequence(_div(start, width), _div(end - 1, width)))
     )

@@ -25,7 +25,7 @@ _CELL = ["shard", "block"]
 
 @dataclass(frozen=True)
 class SearchLayout:
-    """A task holds about `shard_rows` corpus vectors and `block_rows` queries. Results do not vary."""
+    """A task holds about `shard_rows` vectors and `block_rows` queries. Results do not vary."""
 
     shard_rows: int = 32_768
     block_rows: int = 32_768
@@ -40,7 +40,7 @@ def top_neighbours(
     skip_own_id: bool = True,
     layout: SearchLayout = SearchLayout(),
 ) -> DataFrame:
-    """Each query's `k` best corpus rows, or all if fewer: `query_id`, `rank` from 1, `vec_id`, `score`.
+    """Each query's `k` best rows, or all if fewer: `query_id`, `rank` from 1, `vec_id`, `score`.
 
     Both tables have `vec_id` and `embedding`; other columns are ignored. The score is the inner
     product, or the negated squared Euclidean distance, and ties go to the smaller id. Integer
@@ -75,7 +75,9 @@ def top_neighbours(
         )
         trees, blocks = (spread(side, *_CELL, tasks=n_shards).groupBy(*_CELL) for side in sides)
         work = partial(_search_shard, k, metric, skip_own_id, layout.leaf_size)
-        return trees.cogroup(blocks).applyInArrow(work, f"query_id long, vec_id long, score {number}")
+        return trees.cogroup(blocks).applyInArrow(
+            work, f"query_id long, vec_id long, score {number}"
+        )
 
     at_home = asked.withColumns({"shard": F.col("home"), "floor": F.lit(None).cast(number)})
     first = materialize(search(at_home, n_queries / n_shards))
@@ -105,7 +107,7 @@ def _share(purpose: str, parts: int) -> Column:
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """List columns as matrices of one width, in Python integers if a score could overflow a long."""
+    """List columns as matrices of one width, in Python integers if a score could overflow."""
     width = int(max(lengths(column).max(initial=1) for column in columns))
     matrices = []
     for column in columns:
@@ -126,7 +128,9 @@ def _search_shard(
         points, queries = _matrices(shard["embedding"], block["query"])
         tree = KdTree(shard["vec_id"].to_numpy(), points, metric, leaf_size)
         lowest, highest = (_LONG.min, _LONG.max) if score_type == pa.int64() else (-np.inf, np.inf)
-        floors = [-np.inf if floor in (None, lowest) else floor for floor in block["floor"].to_pylist()]
+        floors = [
+            -np.inf if floor in (None, lowest) else floor for floor in block["floor"].to_pylist()
+        ]
         for query_id, query, floor in zip(block["query_id"].to_pylist(), queries, floors):
             for score, vec_id in tree.search(query, k, floor, query_id if skip_own_id else None):
                 score = min(max(score, lowest), highest)

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.kernels.batches import nested
-from formbook.llm.arrays import portions, ranges, segment_of
+from formbook.kernels.heats import ranges
+from formbook.llm.arrays import portions, segment_of
 from formbook.llm.frames import DOCUMENT, doc_key, typed
 from formbook.llm.tokens import AT_PUNCTUATION, CHUNK_BYTES, Words, chunks, vocabulary_array
 from formbook.operators.ranking import with_total_before
@@ -66,9 +67,10 @@ class PhraseIndex:
     ) -> DataFrame:
         """Every occurrence of `window` consecutive words of an item; a shorter item counts whole.
 
-        The words must occur in order, with at most `slop` other words among them. Returns `doc_key`,
-        `item_id` as text, `item_start`, and the word range `start` to `end` of the shortest match
-        from that start. Items without words match nothing, and repeated items count once.
+        The words must occur in order, with at most `slop` other words among them. Returns
+        `doc_key`, `item_id` as text, `item_start`, and the word range `start` to `end` of the
+        shortest match from that start. Items without words match nothing, and repeated items count
+        once.
 
         Items are broadcast in blocks of about `block_bytes`, each of which reads the index once.
         """
@@ -92,7 +94,9 @@ def _invert(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         for part in chunks(batch["text"], segment_bytes):
             words = Words(batch["text"][part], AT_PUNCTUATION)
             terms, vocabulary = words.encode()
-            positions = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms))) & _POSITION_BITS
+            positions = (
+                np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms))) & _POSITION_BITS
+            )
             n_docs = np.array([len(words.counts)])
             yield pa.record_batch(
                 {
@@ -106,7 +110,7 @@ def _invert(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """32-bit integers, with all first bytes together, then all second ones: that compresses well."""
+    """32-bit integers as all first bytes, then all second ones, which compresses well."""
     return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
@@ -144,7 +148,9 @@ class _Postings(NamedTuple):
     @classmethod
     def read(cls, segment: pa.StructScalar) -> "_Postings":
         counts = _unpack(segment["term_counts"])
-        keys = np.repeat(np.arange(len(counts)) << 32, counts) | _unpack(segment["position_gaps"]).cumsum()
+        keys = np.repeat(
+            np.arange(len(counts)) << 32, counts
+        ) | _unpack(segment["position_gaps"]).cumsum()
         return cls(np.append(keys, len(counts) << 32), counts.cumsum() - counts, counts)
 
     def seek(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -153,7 +159,9 @@ class _Postings(NamedTuple):
         return np.minimum(self.keys[places] - (terms << 32), _POSITION_BITS)
 
 
-def _search(block: Broadcast, slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(
+    block: Broadcast, slop: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     phrases = block.value
     for segment in (row for batch in batches for row in batch.to_struct_array()):
         shared = pc.index_in(vocabulary_array(segment["terms"].as_py()), phrases["vocabulary"])
@@ -191,7 +199,9 @@ def _intersect(
     for part in portions(fewest * (slop + 1), _CANDIDATES_AT_ONCE):
         rows = np.arange(part.start, part.stop)
         places, sizes = by_rarity[part, 0], fewest[part]
-        positions = postings.keys[ranges(postings.firsts[terms[rows, places]], sizes)] & _POSITION_BITS
+        positions = (
+            postings.keys[ranges(postings.firsts[terms[rows, places]], sizes)] & _POSITION_BITS
+        )
         starts = (positions - np.repeat(places, sizes))[:, None] - np.arange(slop + 1)
         proposed = np.unique((np.repeat(rows, sizes)[:, None] << 32 | starts)[starts >= 0])
         rows, starts = proposed >> 32, proposed & _POSITION_BITS

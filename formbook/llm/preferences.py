@@ -18,7 +18,9 @@ CHOSEN, REJECTED = SIDES = ("chosen", "rejected")
 TURNS_PER_PART = 1024
 
 _TURNS = "array<struct<role string, text string>>"
-_RENDERED = ("prompt_turns", "prompt", CHOSEN, REJECTED, "chosen_mask", "rejected_mask", "trainable")
+_RENDERED = (
+    "prompt_turns", "prompt", CHOSEN, REJECTED, "chosen_mask", "rejected_mask", "trainable"
+)
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,9 @@ def format_pairs(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """
     carrier = Carrier(pairs, chosen=_TURNS, rejected=_TURNS)
     tidied = {
-        side: F.transform(F.coalesce(side, F.array()), lambda turn: _turn(turn["role"], turn["text"]))
+        side: F.transform(
+            F.coalesce(side, F.array()), lambda turn: _turn(turn["role"], turn["text"])
+        )
         for side in SIDES
     }
     split = carrier.rows.withColumns(tidied).withColumn("prompt_turns", _common_turns())
@@ -63,11 +67,20 @@ def format_turns(
     Turns go by number, null last, then by role and text; repeated rows are repeated turns. Null ids
     form one pair, a missing side is an empty conversation, and other sides and columns are ignored.
     """
-    rows = typed(turns, pair_id=turns.schema["pair_id"].dataType, side="string", turn="long", role="string", text="string")
+    rows = typed(
+        turns,
+        pair_id=turns.schema["pair_id"].dataType,
+        side="string",
+        turn="long",
+        role="string",
+        text="string",
+    )
     rows = rows.where(F.col("side").isin(*SIDES)).select(
         F.struct("pair_id").alias("pair"),
         "side",
-        F.struct(F.isnull("turn"), "turn", _turn(F.col("role"), F.col("text")).alias("said")).alias("entry"),
+        F.struct(
+            F.isnull("turn"), "turn", _turn(F.col("role"), F.col("text")).alias("said")
+        ).alias("entry"),
     )
     short, long = split_heavy(rows, ["pair"], turns_per_part)
     parts = _gather(short.withColumn("part", F.lit(0).cast("long")))
@@ -77,7 +90,9 @@ def format_turns(
 
 
 def _turn(role: Column, text: Column) -> Column:
-    return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+    return F.struct(
+        F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text")
+    )
 
 
 def _common_turns() -> Column:
@@ -87,17 +102,21 @@ def _common_turns() -> Column:
 
 def _gather(rows: DataFrame) -> DataFrame:
     sides = [
-        F.sort_array(F.collect_list(F.when(F.col("side") == side, F.col("entry"))))["said"].alias(side)
+        F.sort_array(
+            F.collect_list(F.when(F.col("side") == side, F.col("entry")))
+        )["said"].alias(side)
         for side in SIDES
     ]
     return rows.groupBy("pair", "part").agg(*sides).withColumn("prompt_turns", _common_turns())
 
 
 def _gather_in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """After the first part in which the sides differ, turns that agree again are no longer prompt."""
+    """After the first part in which the sides differ, turns that agree again are not prompt."""
     counted = rows.groupBy("pair", "side", "entry").count()
     placed = with_total_before(counted, "place", F.col("count"), ["entry"], ["pair", "side"])
-    spanned = F.expr(f"sequence(place div {turns_per_part}, (place + count - 1) div {turns_per_part})")
+    spanned = F.expr(
+        f"sequence(place div {turns_per_part}, (place + count - 1) div {turns_per_part})"
+    )
     opening, end = F.col("part") * turns_per_part, F.col("place") + F.col("count")
     in_part = F.sequence(F.greatest("place", opening), F.least(end, opening + turns_per_part) - 1)
     dealt = placed.withColumn("part", F.explode(spanned)).repartition("pair", "part")
@@ -124,7 +143,9 @@ def _header(turn: Column, template: ChatTemplate) -> Column:
 
 def _as_text(turns: Column, template: ChatTemplate) -> Column:
     ending = F.lit(template.closing + template.separator)
-    return F.array_join(F.transform(turns, lambda t: F.concat(_header(t, template), t["text"], ending)), "")
+    return F.array_join(
+        F.transform(turns, lambda t: F.concat(_header(t, template), t["text"], ending)), ""
+    )
 
 
 def _mask(turns: Column, template: ChatTemplate) -> Column:
@@ -135,5 +156,7 @@ def _mask(turns: Column, template: ChatTemplate) -> Column:
         spans = F.when(turn["role"] == template.trained_role, marked).otherwise(state["spans"])
         return F.struct((end + len(template.separator)).alias("at"), spans.alias("spans"))
 
-    nothing = F.struct(F.lit(0), F.array()).cast("struct<at int, spans array<struct<start int, end int>>>")
+    nothing = F.struct(F.lit(0), F.array()).cast(
+        "struct<at int, spans array<struct<start int, end int>>>"
+    )
     return F.aggregate(turns, nothing, advance)["spans"]

@@ -105,8 +105,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's predicted language. A third are held out of training, to measure accuracy."""
+    """Every document's predicted language. A third are held out, to measure accuracy."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    docs = load(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text", "lang")
+    docs = load(spark, data_dir, "documents").select(
+        "doc_id", held_out.alias("held_out"), "text", "lang"
+    )
     model = language.fit_languages(docs.where(~F.col("held_out")))
     return language.with_language(docs.drop("lang"), model).drop("text")

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.kernels.batches import flat
-from formbook.llm.arrays import covered, locate, portions, ranges, runs, segment_of, segment_sums
+from formbook.kernels.heats import ranges
+from formbook.llm.arrays import covered, locate, portions, runs, segment_of, segment_sums
 from formbook.llm.shards import (
     SHARD_BYTES,
     Anchors,
@@ -84,7 +85,7 @@ def _nominated(shards: Shards, window: int) -> DataFrame:
 
 
 def _confirmed(shards: Shards, nominated: DataFrame) -> DataFrame:
-    """The text of each nominated passage. An origin is spelled out once, however often it is cited."""
+    """The text of each nominated passage. An origin is spelled once, however often cited."""
     cited = nominated.select("origin_id").distinct().withColumn("shard", shards.of("origin_id"))
     origins = shards.meet(cited, _spell_origins, "origin_id long, spaced binary")
     passage = F.substring("spaced", F.col("start") + 1, F.col("size")).alias("passage")

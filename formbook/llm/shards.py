@@ -43,7 +43,9 @@ class Shards:
         self._carrier = Carrier(docs, **DOCUMENT)
         rows, cores = self._carrier.rows, docs.sparkSession.sparkContext.defaultParallelism
         row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 64
-        self.count = max(math.ceil((rows.agg(F.sum(row_bytes)).first()[0] or 0) / shard_bytes), cores)
+        self.count = max(
+            math.ceil((rows.agg(F.sum(row_bytes)).first()[0] or 0) / shard_bytes), cores
+        )
         self.buckets = max(self.count // _SHARDS_PER_BUCKET, cores)
         self._rows = rows.withColumn("shard", self.of(F.coalesce("doc_id", F.xxhash64("text"))))
 
@@ -55,7 +57,9 @@ class Shards:
         """The columns that `work` returns for each shard."""
         return per_group(self._fresh(), "shard", lambda shard: work(_in_order(shard)), ddl)
 
-    def meet(self, mail: DataFrame, work: Callable[[pa.Table, pa.Table], dict], ddl: str) -> DataFrame:
+    def meet(
+        self, mail: DataFrame, work: Callable[[pa.Table, pa.Table], dict], ddl: str
+    ) -> DataFrame:
         """The columns that `work` returns for each shard and the rows of `mail` addressed to it."""
         return self._cogroup(mail, work, StructType.fromDDL(ddl))
 
@@ -69,7 +73,9 @@ class Shards:
             return {name: shard[name] for name in names} | work(shard, received)
 
         result = self._cogroup(mail, rewritten, StructType(own + added.fields).toNullable())
-        return self._carrier.restore(result, *(name for name in added.names if name not in DOCUMENT))
+        return self._carrier.restore(
+            result, *(name for name in added.names if name not in DOCUMENT)
+        )
 
     def _cogroup(self, mail: DataFrame, work: Callable, schema: StructType) -> DataFrame:
         arrow_schema = to_arrow_schema(schema)
@@ -100,7 +106,7 @@ def per_group(df: DataFrame, key: str, work: Callable[[pa.Table], dict], ddl: st
 
 
 def parcels(address: str, **columns: np.ndarray | int) -> dict:
-    """One row per value of the column `address`. Other arrays become lists; numbers are repeated."""
+    """One row per value of the column `address`. Other arrays become lists; numbers repeat."""
     order = columns[address].argsort(kind="stable")
     addresses = columns.pop(address)[order]
     starts, sizes = runs(addresses)

@@ -5,7 +5,8 @@ fingerprint is entered in one table per segment, and probes each table with the
 around its own segment. What it finds is verified on all 64 bits.
 
 A crowded bucket is indexed again, in the same way, on the bits that it has not fixed yet. Tasks
-report a spanning forest of the links they verify, so a group of near copies is never listed as pairs.
+report a spanning forest of the links they verify, so a group of near copies is never listed as
+pairs.
 """
 
 from collections.abc import Iterator
@@ -81,7 +82,9 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Keep one row, the first, of each of the `near_duplicate_groups`, with all its columns."""
     carrier = Carrier(docs, **DOCUMENT)
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first")
@@ -105,7 +108,9 @@ def hamming_links(
     while crowded is not None:
         probes = crowded.mapInArrow(partial(_probe, segments, max_distance), _PROBES)
         entries = crowded.mapInArrow(partial(_probe, segments, 0), _PROBES)
-        matches = materialize(probes.join(entries.select(*_BUCKET).distinct(), _BUCKET, "left_semi"))
+        matches = materialize(
+            probes.join(entries.select(*_BUCKET).distinct(), _BUCKET, "left_semi")
+        )
         free_bits -= max(free_bits // segments, 1)
         if free_bits > segments:
             matches, crowded = split_heavy(matches, _BUCKET, max_bucket_rows)
@@ -151,9 +156,13 @@ def _probe(
                 own = keys | prints & segment
                 for flip in _ball(bits.tolist(), max_distance // segments):
                     key = own ^ np.uint64(flip)
-                    sent = (masks == mask) & (flip.bit_count() <= radius) & ((spent > 0) | (key <= own))
+                    sent = (masks == mask) & (flip.bit_count() <= radius) & (
+                        (spent > 0) | (key <= own)
+                    )
                     columns = prints[sent], masks[sent] | segment, key[sent]
-                    yield pa.record_batch([c.view(np.int64) for c in columns], ["fingerprint", *_BUCKET])
+                    yield pa.record_batch(
+                        [c.view(np.int64) for c in columns], ["fingerprint", *_BUCKET]
+                    )
 
 
 def _ball(bits: list[int], radius: int) -> Iterator[int]:

@@ -2,11 +2,12 @@
 
 import numpy as np
 
-from formbook.llm.arrays import ranges, runs
+from formbook.kernels.heats import ranges
+from formbook.llm.arrays import runs
 
 
 def sort_strings(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The order of `strings`, and in that order how many leading bytes each shares with the last."""
+    """The order of `strings`, and in it how many leading bytes each shares with the one before."""
     sizes = np.fromiter(map(len, strings), np.int64, len(strings))
     width = (int(sizes.max(initial=0)) // 8 + 1) * 8
     padded = np.array(strings, f"S{width}").view(np.uint8).reshape(len(strings), width)
@@ -34,7 +35,9 @@ def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
         rows = order[slots]
         values = keys[rows, np.repeat(depths, sizes)]
         pivots = np.repeat(keys[order[starts + chance.integers(sizes)], depths], sizes)
-        parts = np.repeat(3 * np.arange(len(starts)), sizes) + (values >= pivots) + (values > pivots)
+        parts = (
+            np.repeat(3 * np.arange(len(starts)), sizes) + (values >= pivots) + (values > pivots)
+        )
         moves = parts.argsort(kind="stable")
         order[slots], parts = rows[moves], parts[moves]
         heads, sizes = runs(parts)

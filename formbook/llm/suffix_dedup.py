@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from formbook.kernels.batches import flat, nested
-from formbook.llm.arrays import changes, covered, merge_spans, portions, ranges, repeated, runs
+from formbook.kernels.heats import ranges
+from formbook.llm.arrays import changes, covered, merge_spans, portions, repeated, runs
 from formbook.llm.shards import (
     SHARD_BYTES,
     Anchors,
@@ -71,14 +72,18 @@ def remove_repeated_bytes(
     )
     findings = suffixes.repartitionByRange(
         shards.count, F.substring("suffix", 1, lead), F.hash("suffix", "before"), "start"
-    ).mapInArrow(partial(_search_bucket, min_bytes, lead, shards.count), from_arrow_schema(_FINDINGS))
+    ).mapInArrow(
+        partial(_search_bucket, min_bytes, lead, shards.count), from_arrow_schema(_FINDINGS)
+    )
     spans = per_group(
         findings,
         "desk",
         partial(_compare_boundaries, min_bytes),
         "shard int, starts array<long>, ends array<long>",
     )
-    return shards.rewrite(spans, _cut, "removed_spans array<struct<start long, end long>>, kept binary")
+    return shards.rewrite(
+        spans, _cut, "removed_spans array<struct<start long, end long>>, kept binary"
+    )
 
 
 def _anchors(data: bytes, bounds: np.ndarray, window: int, lead: int) -> Anchors:
@@ -127,7 +132,9 @@ def _search_bucket(
     yield _known_spans(starts, ends)
 
     leads = (shared < lead).cumsum()
-    yield from _window_digests(bucket.filter(distinct & np.isin(leads, leads[[0, -1]])), window, desks)
+    yield from _window_digests(
+        bucket.filter(distinct & np.isin(leads, leads[[0, -1]])), window, desks
+    )
 
 
 def _repeats(
@@ -144,7 +151,9 @@ def _repeats(
     left_place = left_order.argsort()
 
     def classes(rows: np.ndarray, right: np.ndarray | int, left: np.ndarray | int) -> np.ndarray:
-        return (shared < right).cumsum()[rows] << 32 | (left_shared < left).cumsum()[left_place[rows]]
+        return (
+            (shared < right).cumsum()[rows] << 32 | (left_shared < left).cumsum()[left_place[rows]]
+        )
 
     every = np.arange(len(bucket))
     kinds = classes(every, ends - anchors, (anchors - starts)[left_order])
@@ -172,7 +181,9 @@ def _window_digests(suffixes: pa.Table, window: int, desks: int) -> Iterator[pa.
     counts = suffixes["end"].to_numpy() - starts - window + 1
     for part in portions(counts, _DIGESTS_AT_ONCE):
         digests = bytearray()
-        for before, suffix in zip(*(suffixes[name][part].to_numpy() for name in ("before", "suffix"))):
+        for before, suffix in zip(
+            *(suffixes[name][part].to_numpy() for name in ("before", "suffix"))
+        ):
             excerpt = before[::-1] + suffix
             for at in range(len(excerpt) - window + 1):
                 digests += xxhash.xxh3_128_digest(excerpt[at : at + window])
@@ -190,13 +201,15 @@ def _findings(**columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _compare_boundaries(window: int, desk: pa.Table) -> dict:
-    """Add the boundary windows that arrive twice to the known spans, and send all to their shards."""
+    """Send the known spans, and the boundary windows that arrive twice, to their shards."""
     known, windows = desk.filter(desk["ends"].is_valid()), desk.filter(desk["ends"].is_null())
     matched = flat(windows["starts"])[repeated(flat(windows["high"]), flat(windows["low"]))]
     starts, ends = merge_spans(
         np.append(flat(known["starts"]), matched), np.append(flat(known["ends"]), matched + window)
     )
-    return parcels("shard", shard=starts >> 32, starts=starts & _OFFSET_BITS, ends=ends & _OFFSET_BITS)
+    return parcels(
+        "shard", shard=starts >> 32, starts=starts & _OFFSET_BITS, ends=ends & _OFFSET_BITS
+    )
 
 
 def _cut(shard: pa.Table, spans: pa.Table) -> dict:

@@ -99,6 +99,8 @@ def gram_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
     hashes, width = tokens.astype(np.uint64), 1
     while width < length:
         step = min(width, length - width)
-        hashes = scramble(hashes[:-step] ^ np.uint64(width)) * np.uint64(2 * width + 1) + hashes[step:]
+        hashes = (
+            scramble(hashes[:-step] ^ np.uint64(width)) * np.uint64(2 * width + 1) + hashes[step:]
+        )
         width += step
     return scramble(scramble(hashes))

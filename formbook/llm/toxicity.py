@@ -81,7 +81,7 @@ def fit_on_flags(
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `expected_severity`, the median `grade`, `toxic` if that is above 0, and its chance `p_toxic`.
+    """Add `expected_severity`, the median `grade`, `toxic` if that is above 0, and `p_toxic`.
 
     Only `text` is read, and whole; other columns pass through, unless they have these names. A text
     that is null or has no words is harmless. Equal texts score equally and every row is returned.
@@ -90,7 +90,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def grade(texts: pa.Array) -> dict:
         words = Words(texts, AT_PUNCTUATION)
         scores = _features(words, model.terms).times(model.weights)
-        above = np.column_stack([np.ones(len(scores)), exceedance(scores[:, None], model.thresholds)])
+        above = np.column_stack(
+            [np.ones(len(scores)), exceedance(scores[:, None], model.thresholds)]
+        )
         above[words.counts == 0] = 0
         steps = np.diff(model.grades, prepend=HARMLESS)
         median = (above > 0.5) @ steps
@@ -133,7 +135,9 @@ def _examples(
     def encode(texts: pa.Array) -> dict:
         features = _features(Words(texts, AT_PUNCTUATION), terms)
         sizes = np.bincount(features.rows, minlength=len(texts))
-        return {"columns": nested(features.columns, sizes), "values": nested(features.values, sizes)}
+        return {
+            "columns": nested(features.columns, sizes), "values": nested(features.values, sizes)
+        }
 
     encoded = with_text_columns(examples, encode, "columns array<int>, values array<float>")
     encoded = materialize(encoded.drop("text").distinct())
@@ -141,13 +145,17 @@ def _examples(
     affordable = int((sizes.toArrow()[0].to_numpy().cumsum() <= settings.max_entries).sum())
     table = encoded.orderBy(*chance_order, "columns", "values").limit(affordable).toArrow()
     rows = np.repeat(np.arange(len(table)), lengths(table["columns"]))
-    features = SparseRows(rows, flat(table["columns"]), flat(table["values"]), (len(table), len(terms)))
+    features = SparseRows(
+        rows, flat(table["columns"]), flat(table["values"]), (len(table), len(terms))
+    )
     return terms, spreads, features, table["grade"].to_numpy()
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list:
     """The terms whose presence depends most on the label, by the root of the G statistic."""
-    counted = examples.select("text", "grade").mapInArrow(_count_terms, "term string, n long, toxic long")
+    counted = examples.select("text", "grade").mapInArrow(
+        _count_terms, "term string, n long, toxic long"
+    )
     counts = counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     counts = materialize(counts.where((F.col("n") > 1) | (F.col("toxic") > 0)))
     overall = counts.where(F.isnull("term")).first()
@@ -159,12 +167,14 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list:
 
     share = overall.toxic / overall.n
     evidence = surprise(F.col("toxic"), share) + surprise(F.col("n") - F.col("toxic"), 1 - share)
-    scored = counts.dropna().select("term", F.sqrt(2 * F.greatest(evidence, F.lit(0))).alias("strength"))
+    scored = counts.dropna().select(
+        "term", F.sqrt(2 * F.greatest(evidence, F.lit(0))).alias("strength")
+    )
     return scored.orderBy(F.desc("strength"), "term").take(max_terms)
 
 
 def _terms(words: Words) -> tuple[pa.Array, np.ndarray]:
-    """Terms, which may repeat, and for each word the places of its lower-cased form and its stem."""
+    """Terms, which may repeat, and the places of each word's lower-cased form and stem."""
     numbers, vocabulary = words.encode()
     forms = vocabulary_array(vocabulary.decode(errors="replace").lower().encode()).view(pa.string())
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(forms, 0, _STEM_LETTERS), "", "*")

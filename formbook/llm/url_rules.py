@@ -1,8 +1,8 @@
 """Allow and block rules for URLs, evaluated through an index of tokens, in Spark SQL alone.
 
-A rule is filed under the one of its literal tokens that the fewest URLs have. A URL looks up its own
-tokens, and only the rules found there run their regular expression, so the work follows the likely
-matches and not the size of the rule list.
+A rule is filed under the one of its literal tokens that the fewest URLs have. A URL looks up its
+own tokens, and only the rules found there run their regular expression, so the work follows the
+likely matches and not the size of the rule list.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,11 +26,11 @@ _ANY_URL = ""
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
     """Add each `url`'s `host` and `path`, the `rule` that decides on it, and the `verdict`.
 
-    `rules` has `action` (allow or block), `host` and `path`. A rule fits its host and all subdomains
-    if the URL's path starts with its own. A `*` stands for any characters within the host or path,
-    and an empty or null host or path fits all. Hosts ignore the case of A to Z; paths do not. The
-    longest rule, written as host and path, wins; on a tie block wins, then the last by name. Rules
-    with another action are ignored. Without a fitting rule the verdict is `default`.
+    `rules` has `action` (allow or block), `host` and `path`. A rule fits its host and all
+    subdomains if the URL's path starts with its own. A `*` stands for any characters within the
+    host or path, and an empty or null host or path fits all. Hosts ignore the case of A to Z; paths
+    do not. The longest rule, written as host and path, wins; on a tie block wins, then the last by
+    name. Rules with another action are ignored. Without a fitting rule the verdict is `default`.
 
     A URL that is null or lacks `://` has an empty host and path. Every row is returned, repeated
     ones too, and other columns pass through unless they have one of the added names.
@@ -38,7 +38,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     carrier = Carrier(pages, url="string")
     url = F.coalesce("url", F.lit(""))
     located = carrier.rows.withColumns(
-        {"host": lower_ascii(F.regexp_extract(url, _HOST, 1)), "path": F.regexp_extract(url, _PATH, 1)}
+        {
+            "host": lower_ascii(F.regexp_extract(url, _HOST, 1)),
+            "path": F.regexp_extract(url, _PATH, 1),
+        }
     ).withColumn("address", F.concat("host", "path"))
     own_tokens = F.array_distinct(F.regexp_extract_all("address", F.lit(_TOKEN), 0))
     tokens = materialize(located.select("address").distinct()).withColumn(
@@ -58,7 +61,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 
 def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
-    """Each `rule` with its `action`, its `pattern`, and its `token` that is rarest in `url_tokens`."""
+    """Each `rule`, `action` and `pattern`, with its `token` that is rarest in `url_tokens`."""
     host, path = lower_ascii(F.coalesce("host", F.lit(""))), F.coalesce("path", F.lit(""))
     host_pattern = F.when(host == "", "[^/]*").otherwise(
         F.concat(F.lit(r"(?:[^/]*\.)?"), _as_pattern(host, "[^/]*"))
@@ -70,12 +73,16 @@ def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
         .select(
             F.concat(host, path).alias("rule"),
             "action",
-            F.concat(F.lit("(?s)^"), host_pattern, F.lit("(?![^/])"), _as_pattern(path, ".*")).alias("pattern"),
+            F.concat(
+                F.lit("(?s)^"), host_pattern, F.lit("(?![^/])"), _as_pattern(path, ".*")
+            ).alias("pattern"),
             F.explode_outer(sure).alias("token"),
         )
         .fillna({"token": _ANY_URL})
     )
-    mentioned = url_tokens.join(lookup_table(choices.select("token").distinct()), "token", "left_semi")
+    mentioned = url_tokens.join(
+        lookup_table(choices.select("token").distinct()), "token", "left_semi"
+    )
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return lookup_table(
         choices.join(mentioned.groupBy("token").count(), "token", "left")

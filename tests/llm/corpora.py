@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from formbook.session import small_table
 
-ODD_TEXTS = [None, "", " \t\n\v\f\r ", "one", "ÄÖ\u00a0x 漢字 😀\x00 \x1f\x85 Ab", "x" * 700, "ab " * 400]
+ODD_TEXTS = [
+    None, "", " \t\n\v\f\r ", "one", "ÄÖ\u00a0x 漢字 😀\x00 \x1f\x85 Ab", "x" * 700, "ab " * 400
+]
 
 # Names that the operators use for their own columns.
 CLASHING = [
@@ -30,7 +32,9 @@ CLASHING = [
 
 
 def prose(chance: random.Random, n_words: int, vocabulary: int = 400) -> str:
-    words = (chance.choice(["w", "W", "é"]) + str(chance.randrange(vocabulary)) for _ in range(n_words))
+    words = (
+        chance.choice(["w", "W", "é"]) + str(chance.randrange(vocabulary)) for _ in range(n_words)
+    )
     return "".join(word + chance.choice([" "] * 12 + ["\n", ",  ", "\t"]) for word in words)
 
 
@@ -51,7 +55,11 @@ def repetitive(seed: int, n_docs: int = 120) -> list[tuple[int, str | None]]:
         earlier = chance.choice([text for text in texts if text and len(text) < 5000])
         quoting = fresh + chance.choice(passages) + prose(chance, chance.randrange(20))
         cut = earlier[chance.randrange(len(earlier)) :] + fresh
-        texts.append(chance.choice([fresh, fresh * 2, earlier, edited(chance, earlier, 2), quoting, quoting, cut]))
+        texts.append(
+            chance.choice(
+                [fresh, fresh * 2, earlier, edited(chance, earlier, 2), quoting, quoting, cut]
+            )
+        )
     return list(zip(chance.sample(range(-50, 10_000), len(texts)), texts))
 
 

@@ -15,7 +15,9 @@ from tests.compare import assert_same_rows
 from tests.llm import corpora
 
 
-def brute_force(corpus: list[tuple], asked: list[tuple], k: int, metric: str = INNER_PRODUCT) -> list[tuple]:
+def brute_force(
+    corpus: list[tuple], asked: list[tuple], k: int, metric: str = INNER_PRODUCT
+) -> list[tuple]:
     def score(a: list, b: list):
         pairs = zip_longest(a, b, fillvalue=0)
         return sum(-((x - y) ** 2) if metric == EUCLIDEAN else x * y for x, y in pairs)
@@ -38,7 +40,9 @@ def test_search_equals_brute_force_with_many_ties_shards_and_blocks(spark, metri
     chance, kind = random.Random(3), int if number == "long" else float
     rows = [(i, [kind(chance.randrange(-4, 5)) for _ in range(3)]) for i in range(400)]
     rows += [(i, [kind(4)] * 3) for i in range(400, 600)] + [(600, []), (601, [kind(9)])]
-    corpus, asked = (small_table(spark, r, f"vec_id long, embedding array<{number}>") for r in (rows, rows[::10]))
+    corpus, asked = (
+        small_table(spark, r, f"vec_id long, embedding array<{number}>") for r in (rows, rows[::10])
+    )
     found = top_neighbours(corpus, asked, 7, metric, layout=SearchLayout(50, 20, leaf_size=2))
     assert_same_rows(found, brute_force(rows, rows[::10], 7, metric))
 
@@ -50,7 +54,9 @@ def test_the_report_equals_brute_force(spark, training_dir):
 
 def test_unusable_and_repeated_rows_are_left_out_and_huge_scores_stay_exact(spark, tmp_path):
     usable = [(0, [1.0, -0.25]), (-50, [0.5, 0.5]), (1, [2.0**40, 2**-8]), (2, [2.0**40, 0.0])]
-    unusable = [(50, None), (100, [1.0, None]), (3, [math.nan, 0.0]), (4, [-math.inf]), (None, [1.0])]
+    unusable = [
+        (50, None), (100, [1.0, None]), (3, [math.nan, 0.0]), (4, [-math.inf]), (None, [1.0])
+    ]
     vectors = small_table(spark, usable * 2 + unusable, "vec_id long, embedding array<float>")
     folder = corpora.write_tables(tmp_path, embeddings=vectors.toArrow())
     assert_same_rows(queries.embedding_neighbours(spark, folder), stepped(usable))
@@ -59,7 +65,9 @@ def test_unusable_and_repeated_rows_are_left_out_and_huge_scores_stay_exact(spar
 def test_extra_columns_are_ignored_and_empty_tables_give_nothing(spark):
     vectors = small_table(spark, [(1, [1]), (2, [3])], "vec_id long, embedding array<int>")
     vectors = corpora.with_clashes(vectors, "score", "rank", "block", "query_id")
-    assert_same_rows(top_neighbours(vectors, vectors, 1, skip_own_id=False), [(1, 1, 2, 3), (2, 1, 2, 9)])
+    assert_same_rows(
+        top_neighbours(vectors, vectors, 1, skip_own_id=False), [(1, 1, 2, 3), (2, 1, 2, 9)]
+    )
     assert top_neighbours(vectors.limit(0), vectors).collect() == []
     assert top_neighbours(vectors, vectors.limit(0)).collect() == []
 
@@ -68,7 +76,9 @@ def test_boxes_spare_most_leaves_and_a_given_floor_spares_all(monkeypatch):
     points = np.random.default_rng(0).random((4096, 2))
     tree, scored = KdTree(np.arange(len(points)), points, EUCLIDEAN, leaf_size=16), []
     scores = tree._scores
-    monkeypatch.setattr(tree, "_scores", lambda query, rows: scored.append(len(rows)) or scores(query, rows))
+    monkeypatch.setattr(
+        tree, "_scores", lambda query, rows: scored.append(len(rows)) or scores(query, rows)
+    )
     assert tree.search(points[7], 1, -np.inf, None) == [(0, 7)] and sum(scored) < 200
     scored.clear()
     assert tree.search(np.array([5.0, 5.0]), 1, -1.0, None) == [] and sum(scored) == 2

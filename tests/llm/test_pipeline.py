@@ -26,13 +26,24 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, tmp_path):
     passage, question = corpora.prose(chance, 60), corpora.prose(chance, 11)
     texts = {number: corpora.prose(chance, 400) for number in range(10)}
     own_words = texts[2]
-    texts |= {1: texts[1] + passage, 2: passage + own_words, 3: texts[3] + question.upper().replace("É", "é")}
+    texts |= {
+        1: texts[1] + passage,
+        2: passage + own_words,
+        3: texts[3] + question.upper().replace("É", "é"),
+    }
     texts |= {10: None, 11: "12 34", 12: texts[0], 13: texts[0] + "w1", 14: passage, 15: ""}
     texts[None] = corpora.prose(chance, 30_000)
-    rows = [(i, text, "xx" if i else None, f"s{i % 2}" if i else None, None) for i, text in texts.items()]
-    docs = corpora.with_clashes(corpora.documents(spark, rows + rows[:5], COLUMNS), "n_removed", "score")
+    rows = [
+        (i, text, "xx" if i else None, f"s{i % 2}" if i else None, None)
+        for i, text in texts.items()
+    ]
+    docs = corpora.with_clashes(
+        corpora.documents(spark, rows + rows[:5], COLUMNS), "n_removed", "score"
+    )
     items = small_table(spark, [(1, question), (2, None)], "item_id long, text string")
-    *filtered, stream = stage_by_stage(spark, docs, corpora.write_tables(tmp_path, benchmark=items.toArrow()), tmp_path)
+    *filtered, stream = stage_by_stage(
+        spark, docs, corpora.write_tables(tmp_path, benchmark=items.toArrow()), tmp_path
+    )
 
     left = set(texts)
     for result, removed in zip(filtered, [{10, 11, 15}, {12, 13}, {14}, {3}], strict=True):
@@ -40,10 +51,14 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, tmp_path):
         assert result.dtypes == docs.dtypes
         assert {row.doc_id for row in result.collect()} == left
     kept = {row.doc_id: (row.text, row.n_chars) for row in filtered[-1].collect()}
-    assert kept == {i: (text, len(text)) for i, text in (texts | {2: own_words}).items() if i in left}
+    assert kept == {
+        i: (text, len(text)) for i, text in (texts | {2: own_words}).items() if i in left
+    }
     corpora.assert_clashes_kept(stream)
     n_words = sum(len(text.split()) for text, _ in kept.values())
-    assert sum(len(row.text.split()) for row in stream.collect()) == pytest.approx(1.5 * n_words, abs=2)
+    assert sum(
+        len(row.text.split()) for row in stream.collect()
+    ) == pytest.approx(1.5 * n_words, abs=2)
 
 
 def test_an_empty_corpus_passes_through(spark, sample_dir, tmp_path):

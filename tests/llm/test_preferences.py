@@ -19,7 +19,9 @@ def rendered(turns: list[tuple]) -> str:
 
 def brute_force(chosen: list[tuple], rejected: list[tuple]) -> tuple:
     """The prompt's length and text, then each side's completion and the masked stretches of it."""
-    chosen, rejected = ([(role or "", text or "") for role, text in side or []] for side in (chosen, rejected))
+    chosen, rejected = (
+        [(role or "", text or "") for role, text in side or []] for side in (chosen, rejected)
+    )
     shared = 0
     while shared < min(len(chosen), len(rejected)) and chosen[shared] == rejected[shared]:
         shared += 1
@@ -30,7 +32,10 @@ def brute_force(chosen: list[tuple], rejected: list[tuple]) -> tuple:
 
 def joined(parts: list) -> tuple:
     texts = ("".join(part[name] for part in parts) for name in ("prompt", *SIDES))
-    masked = ([p[side][span.start : span.end] for p in parts for span in p[f"{side}_mask"]] for side in SIDES)
+    masked = (
+        [p[side][span.start : span.end] for p in parts for span in p[f"{side}_mask"]]
+        for side in SIDES
+    )
     return sum(part.prompt_turns for part in parts), *texts, *masked
 
 
@@ -39,7 +44,9 @@ def pairs() -> list[tuple]:
     chance = random.Random(7)
 
     def talk(most: int) -> list[tuple]:
-        roles, texts = ["user", "assistant", "assistant", "system", None], [*corpora.ODD_TEXTS, "yes"]
+        roles, texts = (
+            ["user", "assistant", "assistant", "system", None], [*corpora.ODD_TEXTS, "yes"]
+        )
         return [(chance.choice(roles), chance.choice(texts)) for _ in range(chance.randrange(most))]
 
     forks = [(talk(9), talk(3), talk(3), talk(6)) for _ in range(80)]
@@ -48,7 +55,9 @@ def pairs() -> list[tuple]:
 
 
 def test_lists_of_turns_equal_brute_force(spark, pairs):
-    table = small_table(spark, [(i, *pair) for i, pair in enumerate(pairs)], f"pair_id long, {PAIRS}")
+    table = small_table(
+        spark, [(i, *pair) for i, pair in enumerate(pairs)], f"pair_id long, {PAIRS}"
+    )
     formatted = format_pairs(corpora.with_clashes(table, "prompt"))
     corpora.assert_clashes_kept(formatted)
     rows, expected = formatted.orderBy("pair_id").collect(), [brute_force(*pair) for pair in pairs]
@@ -74,10 +83,14 @@ def test_rows_of_turns_equal_brute_force_however_they_are_split(spark, pairs, tu
 @pytest.mark.parametrize("turns_per_part", [1024, 1])
 def test_null_keys_ties_and_repeated_rows_have_a_fixed_order(spark, turns_per_part):
     said = [(None, "user", "last"), (1, "user", "b"), (1, "user", "a"), (1, "user", "a")]
-    rows = [(None, "chosen", *turn) for turn in said] + [(None, "rejected", 5, "user", "a"), (2, None, 1, "x", "y")]
+    rows = [(None, "chosen", *turn) for turn in said] + [
+        (None, "rejected", 5, "user", "a"), (2, None, 1, "x", "y")
+    ]
     turns = corpora.with_clashes(small_table(spark, rows, TURNS), "pair", "entry", "part")
     parts = format_turns(turns, turns_per_part=turns_per_part).orderBy("part").collect()
-    assert joined(parts) == brute_force([("user", text) for text in ("a", "a", "b", "last")], [("user", "a")])
+    assert joined(parts) == brute_force(
+        [("user", text) for text in ("a", "a", "b", "last")], [("user", "a")]
+    )
 
 
 def test_another_template_and_an_empty_table(spark):

@@ -21,7 +21,9 @@ GRADES = "doc_id long, grade int"
 def graded(spark):
     chance = random.Random(1)
     grades = chance.choices(list(INSULTS), k=600)
-    rows = [(n, corpora.prose(chance, 40) + INSULTS[grade] * 3, grade) for n, grade in enumerate(grades)]
+    rows = [
+        (n, corpora.prose(chance, 40) + INSULTS[grade] * 3, grade) for n, grade in enumerate(grades)
+    ]
     return corpora.documents(spark, rows, ", grade int")
 
 
@@ -34,7 +36,9 @@ def test_the_fit_recovers_planted_weights_and_thresholds():
     chance, weights, thresholds = np.random.default_rng(0), [2.0, -1.0, 0.0], [-1.0, 0.5, 3.0]
     dense = chance.normal(size=(20_000, 3))
     levels = np.searchsorted(thresholds, dense @ weights + chance.logistic(size=len(dense)))
-    fitted = fit_ordinal(SparseRows(*dense.nonzero(), dense.ravel(), dense.shape), levels, np.full(3, 10.0))
+    fitted = fit_ordinal(
+        SparseRows(*dense.nonzero(), dense.ravel(), dense.shape), levels, np.full(3, 10.0)
+    )
     assert np.allclose(np.concatenate(fitted), weights + thresholds, atol=0.08)
 
 
@@ -57,16 +61,26 @@ def test_held_out_flags_are_predicted(spark, large_dir):
 
 def test_the_report_scores_every_document(spark, sample_dir):
     report = queries.toxicity_report(spark, sample_dir).toPandas()
-    assert sorted(report.doc_id) == sorted(i for (i,) in corpora.stored(sample_dir, "documents", "doc_id"))
-    assert report.expected_severity.between(0, 2).all() and report.toxic.equals(report.p_toxic > 0.5)
+    assert sorted(report.doc_id) == sorted(
+        i for (i,) in corpora.stored(sample_dir, "documents", "doc_id")
+    )
+    assert (
+        report.expected_severity.between(0, 2).all() and report.toxic.equals(report.p_toxic > 0.5)
+    )
 
 
 def test_odd_texts_are_harmless_and_long_ones_are_read_to_the_end(spark, model):
     long_text = corpora.prose(random.Random(2), 40_000) + INSULTS[3] * 2000
-    rows = [(1, None), (2, ""), (3, "?!"), (None, "Blarg zörk"), (None, "Blarg zörk"), (5, long_text)]
-    scored = toxicity.with_toxicity(corpora.with_clashes(corpora.documents(spark, rows), "toxic"), model)
+    rows = [
+        (1, None), (2, ""), (3, "?!"), (None, "Blarg zörk"), (None, "Blarg zörk"), (5, long_text)
+    ]
+    scored = toxicity.with_toxicity(
+        corpora.with_clashes(corpora.documents(spark, rows), "toxic"), model
+    )
     corpora.assert_clashes_kept(scored)
-    assert_same_rows(scored.select("doc_id", "grade"), [(1, 0), (2, 0), (3, 0), (None, 3), (None, 3), (5, 3)])
+    assert_same_rows(
+        scored.select("doc_id", "grade"), [(1, 0), (2, 0), (3, 0), (None, 3), (None, 3), (5, 3)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -81,7 +95,9 @@ def test_labels_of_one_grade_or_none_give_a_constant(spark, graded, labels, expe
 
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(graded):
     settings = toxicity.ToxicitySettings(max_examples=200, max_terms=20, max_entries=300)
-    first, second = (toxicity.fit_on_grades(d, d, settings) for d in (graded, graded.repartition(7)))
+    first, second = (
+        toxicity.fit_on_grades(d, d, settings) for d in (graded, graded.repartition(7))
+    )
     assert first.terms == second.terms and len(first.terms) == 20
     assert np.array_equal(first.weights, second.weights)
 
