@@ -6,6 +6,8 @@ than the current stage. Empty tables pass through, as do extra columns; for null
 rows each stage behaves as the operator that it calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,19 @@ from formbook.llm.mixing import training_stream
 from formbook.llm.queries import MIX, load
 from formbook.llm.repeated_phrases import remove_repeated_phrases
 from formbook.llm.simhash import drop_near_duplicates
-from formbook.session import scratch_folder
+from formbook.session import scratch_folder, start_session
+from formbook.sources.tables import OutputFolder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letters, or resemble no language that `lang` names."""
-    return language.keep_languages(docs, language.fit_languages(docs))
+    """Drop texts that are null, have no letters, or resemble no language that `lang` names.
+
+    If it names none, there is nothing to compare with, and all texts with letters stay.
+    """
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.keep_languages(docs, model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +78,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Write a data folder's `training_stream`, in training order across the numbered files."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output_folder")
+    options = parser.parse_args()
+    stream = run(start_session(), options.data_dir).orderBy("slot", "position")
+    OutputFolder(options.output_folder).parquet("training_stream", stream)
+
+
+if __name__ == "__main__":
+    main()
