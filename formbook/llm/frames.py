@@ -42,7 +42,7 @@ class Carrier:
 
 def typed(df: DataFrame, **columns: str) -> DataFrame:
     """Only the named columns, cast to the given types."""
-    return df.select(*(F.col(name).cast(kind).alias(name) for name, kind in columns.items()))
+    return Carrier(df, **columns).rows.select(*columns)
 
 
 def doc_key() -> Column:

@@ -7,7 +7,7 @@
    streams all its documents through them.
 
 Fingerprints only choose the passages and their shards, so the work is linear in the corpus. A word
-is removed only where an automaton finds the earlier document's own bytes.
+is removed only where an automaton finds the earlier document's own words.
 """
 
 from array import array
@@ -41,6 +41,9 @@ from formbook.llm.tokens import Words, gram_hashes, without
 # A trie takes about 80 bytes of memory for each byte of its passages.
 AUTOMATON_BYTES = 1 << 20
 
+# Longer passages are cut into overlapping ones, because a trie is as deep as its longest entry.
+_PASSAGE_BYTES = 2048
+
 _LAST_ID = np.iinfo(np.int64).max
 _SPARK_HASH_SEED = 42
 _CLAIMS = "shard int, prints array<long>, doc_ids array<long>, starts array<int>"
@@ -74,7 +77,7 @@ def _nominated(shards: Shards, window: int) -> DataFrame:
     """Where each shard's repeats seem to come from: a byte range of a document's spaced words."""
 
     def anchors_of(shard: pa.Table) -> Anchors:
-        words = Words(shard["text"])
+        words = _words(shard)
         return _anchors(words, words.hashes(), window)
 
     marks = recurring_marks(shards, anchors_of)
@@ -93,6 +96,10 @@ def _confirmed(shards: Shards, nominated: DataFrame) -> DataFrame:
     return passages.where(F.xxhash64("passage") == F.col("digest")).drop("digest")
 
 
+def _words(docs: pa.Table) -> Words:
+    return Words(docs["text"]).abbreviated()
+
+
 def _anchors(words: Words, hashes: np.ndarray, window: int) -> Anchors:
     return winnow(hashes, words.bounds, window, lead=(window + 1) // 2)
 
@@ -115,7 +122,7 @@ def _spaced_texts(words: Words) -> Iterator[tuple[int, bytes]]:
 
 def _claim(window: int, buckets: int, shard: pa.Table, marks: pa.Table) -> dict:
     """The shard's first occurrence of each window that may recur."""
-    words = Words(shard["text"])
+    words = _words(shard)
     hashes = words.hashes()
     anchors = recurring(_anchors(words, hashes, window), marks, buckets)
     windows = ranges(anchors.first, anchors.count)
@@ -146,7 +153,7 @@ def _earliest_claims(bucket: pa.Table) -> dict:
 
 def _trace_passages(window: int, shard: pa.Table, answers: pa.Table) -> dict:
     """Join the shard's repeated windows into passages that run on unbroken in their origin too."""
-    words = Words(shard["text"])
+    words = _words(shard)
     windows = ranges(words.bounds[:-1], (words.counts - window + 1).clip(min=0))
     doc_ids, starts = _places(shard, words, windows)
     prints = gram_hashes(words.hashes(), window).view(np.int64)[windows]
@@ -159,7 +166,8 @@ def _trace_passages(window: int, shard: pa.Table, answers: pa.Table) -> dict:
     windows, kinds = windows[late], kinds[late]
     origin_ids, origin_starts = origin_ids[kinds], origin_starts[kinds]
 
-    heads, sizes = runs(windows - np.arange(len(windows)), origin_ids, origin_starts - starts[late])
+    shifts, pages = origin_starts - starts[late], origin_starts // _PASSAGE_BYTES
+    heads, sizes = runs(windows - np.arange(len(windows)), origin_ids, shifts, pages)
     begins = words.offsets[windows[heads]] - 1
     ends = words.offsets[windows[heads] + sizes + window - 1]
     spaced = memoryview(words.spaced)
@@ -173,7 +181,7 @@ def _trace_passages(window: int, shard: pa.Table, answers: pa.Table) -> dict:
 
 def _spell_origins(shard: pa.Table, cited: pa.Table) -> dict:
     origins = shard.filter(pc.is_in(shard["doc_id"], cited["origin_id"]))
-    spelled = (text for _, text in _spaced_texts(Words(origins["text"])))
+    spelled = (text for _, text in _spaced_texts(_words(origins)))
     distinct = dict.fromkeys(zip(origins["doc_id"].to_pylist(), spelled))
     return {"origin_id": [key[0] for key in distinct], "spaced": [key[1] for key in distinct]}
 
@@ -192,7 +200,7 @@ def _automata(passages: pa.Table, max_bytes: int) -> Iterator[ahocorasick.Automa
 
 def _cut_passages(automaton_bytes: int, shard: pa.Table, passages: pa.Table) -> dict:
     """Stream the shard through its automata and remove what they find after a passage's origin."""
-    words = Words(shard["text"])
+    words = _words(shard)
     removed = np.zeros(words.bounds[-1], bool)
     for automaton in _automata(passages, automaton_bytes):
         found = array("q")

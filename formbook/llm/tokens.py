@@ -1,6 +1,7 @@
 """The bytes and words of a batch of texts, as flat arrays. A null text is an empty one."""
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ AT_SPACING = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 AT_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 _SPACE = ord(" ")
+_DIGEST_BYTES = 64
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,6 +69,18 @@ class Words:
         self.spaced = data[np.append(True, inside[1:] | inside[:-1])]
         self.offsets = np.append(1, edges[1::2] - self.raw_starts + 1).cumsum()
 
+    def abbreviated(self) -> "Words":
+        """These words, with any as long as their SHA-256 spelled as that in `spaced`."""
+        sizes, parts, done = np.diff(self.offsets) - 1, [], 0
+        for word in np.flatnonzero(sizes >= _DIGEST_BYTES):
+            start, end = self.offsets[word], self.offsets[word + 1] - 1
+            parts += [self.spaced[done:start], sha256(self.spaced[start:end]).hexdigest().encode()]
+            done = end
+        if parts:
+            self.spaced = np.frombuffer(b"".join([*parts, self.spaced[done:]]), np.uint8)
+            self.offsets = np.append(1, sizes.clip(max=_DIGEST_BYTES) + 1).cumsum()
+        return self
+
     def text_numbers(self) -> np.ndarray:
         """The number of the text that each word belongs to."""
         return np.repeat(np.arange(len(self.counts)), self.counts)

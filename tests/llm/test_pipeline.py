@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -66,7 +67,18 @@ def test_an_empty_corpus_passes_through(spark, sample_dir, tmp_path):
     assert [result.count() for result in results] == [0] * 5
 
 
-def test_a_run_leaves_no_copy_of_an_earlier_document(spark, sample_dir):
-    mixed = {row.doc_id for row in corpus_pipeline.run(spark, sample_dir).collect()}
+def test_without_any_language_label_only_texts_without_letters_go(spark):
+    docs = corpora.documents(spark, [(1, "é", None), (2, "12", None)], ", lang string")
+    assert (
+        [row.doc_id for row in corpus_pipeline.identify_language(spark, docs, "").collect()] == [1]
+    )
+
+
+def test_a_run_leaves_no_copy_of_an_earlier_document(spark, sample_dir, output, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", sample_dir, str(output)])
+    corpus_pipeline.main()
+    stream = pd.read_parquet(output / "training_stream")
+    assert stream.slot.is_monotonic_increasing
+    mixed = set(stream.doc_id)
     groups = queries.near_duplicate_report(spark, sample_dir).collect()
     assert len(mixed) > 150 and mixed <= {row.component_id for row in groups}
