@@ -28,10 +28,8 @@ from formbook.llm.arrays import covered, locate, portions, runs, segment_of, seg
 from formbook.llm.shards import (
     SHARD_BYTES,
     Anchors,
+    Post,
     Shards,
-    parcels,
-    per_group,
-    per_item,
     recurring,
     recurring_marks,
     winnow,
@@ -46,7 +44,7 @@ _PASSAGE_BYTES = 2048
 
 _LAST_ID = np.iinfo(np.int64).max
 _SPARK_HASH_SEED = 42
-_CLAIMS = "shard int, prints array<long>, doc_ids array<long>, starts array<int>"
+_CLAIMS = "bucket int, shard int, keys array<long>, doc_ids array<long>, starts array<int>"
 
 
 def remove_repeated_phrases(
@@ -81,8 +79,8 @@ def _nominated(shards: Shards, window: int) -> DataFrame:
         return _anchors(words, words.hashes(), window)
 
     marks = recurring_marks(shards, anchors_of)
-    claims = shards.meet(marks, partial(_claim, window, shards.buckets), f"bucket int, {_CLAIMS}")
-    origins = per_group(claims, "bucket", _earliest_claims, _CLAIMS)
+    claims = shards.meet(marks, partial(_claim, window, shards.post), _CLAIMS)
+    origins = shards.match_up(claims, _earlier_claims)
     ddl = "shard int, origin_id long, start int, size int, digest long"
     return shards.meet(origins, partial(_trace_passages, window), ddl)
 
@@ -120,35 +118,25 @@ def _spaced_texts(words: Words) -> Iterator[tuple[int, bytes]]:
     return ((start - 1, spaced[start - 1 : end]) for start, end in zip(borders, borders[1:]))
 
 
-def _claim(window: int, buckets: int, shard: pa.Table, marks: pa.Table) -> dict:
+def _claim(window: int, post: Post, shard: pa.Table, marks: pa.Table) -> dict:
     """The shard's first occurrence of each window that may recur."""
     words = _words(shard)
     hashes = words.hashes()
-    anchors = recurring(_anchors(words, hashes, window), marks, buckets)
+    anchors = recurring(_anchors(words, hashes, window), marks)
     windows = ranges(anchors.first, anchors.count)
     prints = gram_hashes(hashes, window).view(np.int64)
     windows = windows[np.sort(np.unique(prints[windows], return_index=True)[1])]
     doc_ids, starts = _places(shard, words, windows)
-    claims = {"prints": prints[windows], "doc_ids": doc_ids, "starts": starts.astype(np.int32)}
-    sender = shard["shard"][0].as_py()
-    return parcels("bucket", bucket=claims["prints"] % buckets, shard=sender, **claims)
+    return post.entries(shard, prints[windows], doc_ids=doc_ids, starts=starts.astype(np.int32))
 
 
-def _earliest_claims(bucket: pa.Table) -> dict:
-    """Answer every claim that a smaller id has beaten with the place of the winning claim."""
-    prints, doc_ids, starts = (flat(bucket[name]) for name in ("prints", "doc_ids", "starts"))
-    order = np.lexsort((doc_ids, prints))
+def _earlier_claims(prints: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each claim, the one on its fingerprint with the smallest id, if that is a smaller one."""
+    order = np.lexsort((starts, doc_ids, prints))
     firsts, sizes = runs(prints[order])
     winner = np.empty_like(order)
     winner[order] = np.repeat(order[firsts], sizes)
-    beaten = doc_ids[winner] < doc_ids
-    return parcels(
-        "shard",
-        shard=per_item(bucket, "shard", "prints")[beaten],
-        prints=prints[beaten],
-        doc_ids=doc_ids[winner[beaten]],
-        starts=starts[winner[beaten]],
-    )
+    return np.where(doc_ids[winner] < doc_ids, winner, -1)
 
 
 def _trace_passages(window: int, shard: pa.Table, answers: pa.Table) -> dict:
@@ -160,7 +148,7 @@ def _trace_passages(window: int, shard: pa.Table, answers: pa.Table) -> dict:
     distinct, firsts, kinds = np.unique(prints, return_index=True, return_inverse=True)
 
     origin_ids, origin_starts = doc_ids[firsts], starts[firsts]
-    beaten = locate(distinct, flat(answers["prints"]))
+    beaten = locate(distinct, flat(answers["keys"]))
     origin_ids[beaten], origin_starts[beaten] = flat(answers["doc_ids"]), flat(answers["starts"])
     late = origin_ids[kinds] < doc_ids
     windows, kinds = windows[late], kinds[late]

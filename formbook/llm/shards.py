@@ -10,6 +10,7 @@ Tasks exchange parcels: one row per addressee, with a list per column.
 
 import math
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,17 +21,33 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from formbook.kernels.batches import flat, lengths, nested
+from formbook.kernels.heats import ranges
 from formbook.llm.arrays import changes, locate, repeated, runs, segment_of
 from formbook.llm.frames import DOCUMENT, Carrier
 from formbook.llm.tokens import gram_hashes
 
 SHARD_BYTES = 4 << 20
+REGION_SHARDS = 16_384
 
 _SHARDS_PER_BUCKET = 8
+_NO_SHARD = -1
 _WINDOWS_PER_STEP = 1 << 14
 _POSITION_BITS = np.uint64((1 << 24) - 1)
 
 
+class Post(NamedTuple):
+    """How shards address 64-bit keys: each region of `region_shards` has its own `buckets`."""
+
+    region_shards: int
+    buckets: int
+
+    def entries(self, shard: pa.Table, keys: np.ndarray, **details: np.ndarray) -> dict:
+        """A shard's parcels for `Shards.match_up`."""
+        sender = shard["shard"][0].as_py()
+        bucket = sender // self.region_shards * self.buckets + keys % self.buckets
+        return parcels("bucket", bucket=bucket, shard=sender, keys=keys, **details)
+
+
 class Shards:
     """Documents hashed by id into shards of about `shard_bytes` of text.
 
@@ -46,7 +63,8 @@ class Shards:
         self.count = max(
             math.ceil((rows.agg(F.sum(row_bytes)).first()[0] or 0) / shard_bytes), cores
         )
-        self.buckets = max(self.count // _SHARDS_PER_BUCKET, cores)
+        in_region = min(self.count, REGION_SHARDS)
+        self.post = Post(in_region, max(in_region // _SHARDS_PER_BUCKET, cores))
         self._rows = rows.withColumn("shard", self.of(F.coalesce("doc_id", F.xxhash64("text"))))
 
     def of(self, doc_id: Column | str) -> Column:
@@ -55,13 +73,13 @@ class Shards:
 
     def scan(self, work: Callable[[pa.Table], dict], ddl: str) -> DataFrame:
         """The columns that `work` returns for each shard."""
-        return per_group(self._fresh(), "shard", lambda shard: work(_in_order(shard)), ddl)
+        return per_group(self._rows, "shard", lambda shard: work(_in_order(shard)), ddl)
 
     def meet(
         self, mail: DataFrame, work: Callable[[pa.Table, pa.Table], dict], ddl: str
     ) -> DataFrame:
         """The columns that `work` returns for each shard and the rows of `mail` addressed to it."""
-        return self._cogroup(mail, work, StructType.fromDDL(ddl))
+        return self._meet(mail, work, StructType.fromDDL(ddl))
 
     def rewrite(self, mail: DataFrame, work: Callable, ddl: str) -> DataFrame:
         """As `meet`, for a `work` that returns a value per document: adds its columns to them."""
@@ -72,23 +90,71 @@ class Shards:
         def rewritten(shard: pa.Table, received: pa.Table) -> dict:
             return {name: shard[name] for name in names} | work(shard, received)
 
-        result = self._cogroup(mail, rewritten, StructType(own + added.fields).toNullable())
+        result = self._meet(mail, rewritten, StructType(own + added.fields).toNullable())
         return self._carrier.restore(
             result, *(name for name in added.names if name not in DOCUMENT)
         )
 
-    def _cogroup(self, mail: DataFrame, work: Callable, schema: StructType) -> DataFrame:
-        arrow_schema = to_arrow_schema(schema)
+    def match_up(self, entries: DataFrame, choose: Callable[..., np.ndarray]) -> DataFrame:
+        """Mail that answers the `Post.entries` of all shards with entries of the same key.
+
+        `choose` gets the columns of a bucket's entries, and returns for each the place of its
+        answer or -1. It must need no more than a key's two lowest entries, because a corpus of
+        several regions sends only those on. So even a key that every shard has never fills a task.
+        """
+        answer, lists = partial(_answer, choose), entries.drop("bucket").schema
+        n_buckets = math.ceil(self.count / self.post.region_shards) * self.post.buckets
+        if n_buckets == self.post.buckets:
+            return per_group(entries, "bucket", answer, lists.toDDL())
+        lowest = per_group(entries, "bucket", partial(_forward, n_buckets), entries.schema.toDDL())
+        rulings = per_group(lowest, "bucket", answer, lists.toDDL())
+        rulings = rulings.withColumns({"bucket": F.col("shard"), "shard": F.lit(_NO_SHARD)})
+        return _per_pair(entries, rulings, "bucket", answer, lists)
+
+    def _meet(self, mail: DataFrame, work: Callable, schema: StructType) -> DataFrame:
+        def in_order(shard: pa.Table, received: pa.Table) -> dict:
+            return work(_in_order(shard), received)
+
+        return _per_pair(self._rows, mail, "shard", in_order, schema)
+
+
+def _items(*tables: pa.Table) -> dict:
+    names = [name for name in tables[0].column_names if name not in ("bucket", "shard")]
+    return {name: np.concatenate([flat(table[name]) for table in tables]) for name in names}
+
+
+def _answer(choose: Callable[..., np.ndarray], *received: pa.Table) -> dict:
+    items = _items(*received)
+    senders = np.concatenate([per_item(table, "shard", "keys") for table in received])
+    chosen = choose(*items.values())
+    sent = (chosen >= 0) & (senders != _NO_SHARD)
+    answers = {name: values[chosen[sent]] for name, values in items.items()}
+    return parcels("shard", shard=senders[sent], **answers)
+
+
+def _forward(n_buckets: int, bucket: pa.Table) -> dict:
+    """Each key's two lowest entries, sent on with the region's bucket in the role of a shard."""
+    items = _items(bucket)
+    order = np.lexsort(list(items.values())[::-1])
+    firsts, sizes = runs(items["keys"][order])
+    lowest = {
+        name: values[order[ranges(firsts, sizes.clip(max=2))]] for name, values in items.items()
+    }
+    sender = bucket["bucket"][0].as_py()
+    return parcels("bucket", bucket=lowest["keys"] % n_buckets, shard=sender, **lowest)
 
-        def shard_with_mail(shard: pa.Table, received: pa.Table) -> pa.Table:
-            return pa.table(work(_in_order(shard), received), arrow_schema)
 
-        both = self._fresh().groupBy("shard").cogroup(mail.groupBy("shard"))
-        return both.applyInArrow(shard_with_mail, schema)
+def _per_pair(
+    left: DataFrame, right: DataFrame, key: str, work: Callable, schema: StructType
+) -> DataFrame:
+    """`per_group` for two tables. The left gets new attributes, as the right is derived from it."""
+    arrow_schema = to_arrow_schema(schema)
 
-    def _fresh(self) -> DataFrame:
-        """The rows under new attributes, as they are paired with tables derived from them."""
-        return self._rows.toDF(*self._rows.columns)
+    def both_groups(first: pa.Table, second: pa.Table) -> pa.Table:
+        return pa.table(work(first, second), arrow_schema)
+
+    pairs = left.toDF(*left.columns).groupBy(key).cogroup(right.groupBy(key))
+    return pairs.applyInArrow(both_groups, schema)
 
 
 def _in_order(shard: pa.Table) -> pa.Table:
@@ -163,35 +229,21 @@ def _sliding_min(values: np.ndarray, length: int) -> np.ndarray:
 
 
 def recurring_marks(shards: Shards, anchors_of: Callable[[pa.Table], Anchors]) -> DataFrame:
-    """Mail that tells each shard which of its anchors may occur twice; see `recurring`.
+    """Mail that tells each shard which of its anchors occur twice anywhere; see `recurring`.
 
-    An anchor travels as a 32-bit mark within a bucket. A shard sends a mark at most twice, however
-    common it is. Marks that collide only cause a needless comparison later.
+    A shard sends an anchor's hash at most twice, however common it is. Hashes that collide only
+    cause a needless comparison later.
     """
-    buckets = shards.buckets
-
-    def post(shard: pa.Table) -> dict:
-        keys, counts = np.unique(_mark_keys(anchors_of(shard), buckets), return_counts=True)
-        keys = np.repeat(keys, counts.clip(max=2))
-        sender = shard["shard"][0].as_py()
-        return parcels("bucket", bucket=keys >> 32, shard=sender, marks=keys.astype(np.int32))
+    post = shards.post
 
-    def answer(bucket: pa.Table) -> dict:
-        marks, sender = flat(bucket["marks"]), bucket["bucket"][0].as_py()
-        twice = repeated(marks)
-        senders = per_item(bucket, "shard", "marks")
-        return parcels("shard", shard=senders[twice], bucket=sender, marks=marks[twice])
+    def mark(shard: pa.Table) -> dict:
+        keys, counts = np.unique(anchors_of(shard).hash.view(np.int64), return_counts=True)
+        return post.entries(shard, np.repeat(keys, counts.clip(max=2)))
 
-    ddl = "shard int, bucket int, marks array<int>"
-    return per_group(shards.scan(post, ddl), "bucket", answer, ddl)
+    marks = shards.scan(mark, "bucket int, shard int, keys array<long>")
+    return shards.match_up(marks, lambda keys: np.where(repeated(keys), np.arange(len(keys)), -1))
 
 
-def recurring(anchors: Anchors, mail: pa.Table, buckets: int) -> Anchors:
+def recurring(anchors: Anchors, mail: pa.Table) -> Anchors:
     """Those of a shard's anchors that its part of `recurring_marks` names."""
-    keys = per_item(mail, "bucket", "marks").astype(np.int64) << 32
-    keys |= flat(mail["marks"]).astype(np.uint32)
-    return anchors.take(locate(np.sort(keys), _mark_keys(anchors, buckets)) >= 0)
-
-
-def _mark_keys(anchors: Anchors, buckets: int) -> np.ndarray:
-    return (anchors.hash % np.uint64(buckets << 32)).astype(np.int64)
+    return anchors.take(locate(np.sort(flat(mail["keys"])), anchors.hash.view(np.int64)) >= 0)

@@ -67,7 +67,7 @@ def remove_repeated_bytes(
     marks = recurring_marks(shards, lambda s: _anchors(*end_to_end(s["text"]), min_bytes, lead))
     suffixes = shards.meet(
         marks,
-        partial(_suffixes, min_bytes, lead, shards.buckets),
+        partial(_suffixes, min_bytes, lead),
         "suffix binary, before binary, start long, end long",
     )
     findings = suffixes.repartitionByRange(
@@ -90,13 +90,13 @@ def _anchors(data: bytes, bounds: np.ndarray, window: int, lead: int) -> Anchors
     return winnow(np.frombuffer(data, np.uint8), bounds, window, lead)
 
 
-def _suffixes(window: int, lead: int, buckets: int, shard: pa.Table, marks: pa.Table) -> dict:
+def _suffixes(window: int, lead: int, shard: pa.Table, marks: pa.Table) -> dict:
     """The shard's distinct suffixes, each with the bytes `before` it in reverse.
 
     Equal ones, as in periodic text, are sent once. The spans they cover follow without a suffix.
     """
     data, bounds = end_to_end(shard["text"])
-    anchors = recurring(_anchors(data, bounds, window, lead), marks, buckets)
+    anchors = recurring(_anchors(data, bounds, window, lead), marks)
     starts, ends = anchors.first, anchors.first + anchors.count + window - 1
     seen: dict[bytes, int] = {}
     excerpts = (data[start:end] for start, end in zip(starts, ends))
