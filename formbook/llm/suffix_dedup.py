@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from formbook.kernels.batches import flat, nested
 from formbook.kernels.heats import ranges
-from formbook.llm.arrays import changes, covered, merge_spans, portions, repeated, runs
+from formbook.llm.arrays import changes, covered, merge_spans, portions, repeated
 from formbook.llm.shards import (
     SHARD_BYTES,
     Anchors,
