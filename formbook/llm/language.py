@@ -7,7 +7,7 @@ A text goes to the language with the most set bits, once chance hits are taken o
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ MAX_LANGUAGES = 256
 _GRAM_LENGTHS = (1, 3, 4)
 _PROBES = 3
 _BORDER = ord(" ")
+_VOCABULARY_BYTES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -96,11 +97,19 @@ def keep_languages(
     return carrier.restore(judged.where(accepted & (F.col("score") >= min_score)))
 
 
-def _letter_grams(vocabulary: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _letter_grams(vocabulary: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hashed n-grams of a vocabulary's lower-cased letter runs, and the entry each is from."""
-    spelled = " " + vocabulary.decode(errors="replace").lower()
-    codes = np.frombuffer(spelled.encode("utf-32-le"), "<u4")
-    entries = (codes == _BORDER).cumsum() - 1
+    start = n_entries = 0
+    while start < len(vocabulary):
+        end = vocabulary.find(b" ", start + _VOCABULARY_BYTES_AT_ONCE) + 1 or len(vocabulary)
+        spelled = " " + vocabulary[start:end].decode(errors="replace").lower()
+        grams, entries = _grams_of(np.frombuffer(spelled.encode("utf-32-le"), "<u4"))
+        yield grams, entries + n_entries
+        start, n_entries = end, n_entries + vocabulary.count(b" ", start, end)
+
+
+def _grams_of(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    entries = (codes == _BORDER).cumsum(dtype=np.int32) - 1
     is_letter = np.bincount(codes) > 0
     is_letter[is_letter] = [chr(code).isalpha() for code in np.flatnonzero(is_letter)]
     letters = is_letter[codes]
@@ -125,14 +134,19 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             for part in chunks(texts):
-                numbers, vocabulary = Words(texts[part], AT_PUNCTUATION).encode()
-                grams, entries = _letter_grams(vocabulary)
-                occurring = pa.table(
-                    {"gram": grams.view(np.int64), "n": np.bincount(numbers)[entries]}
-                )
-                summed = occurring.group_by("gram", use_threads=False).aggregate([("n", "sum")])
-                columns = [pa.repeat(lang, len(summed)), summed["gram"], summed["n_sum"]]
-                yield from pa.table(columns, ["lang", "gram", "n"]).to_batches()
+                yield from _gram_totals(lang, Words(texts[part], AT_PUNCTUATION)).to_batches()
+
+
+def _gram_totals(lang: pa.StringScalar, words: Words) -> pa.Table:
+    numbers, vocabulary = words.encode()
+    uses, schema = np.bincount(numbers), pa.schema({"gram": pa.int64(), "n": pa.int64()})
+    parts = (
+        pa.record_batch([grams.view(np.int64), uses[entries]], schema=schema)
+        for grams, entries in _letter_grams(vocabulary)
+    )
+    by_gram = pa.Table.from_batches(parts, schema).group_by("gram", use_threads=False)
+    summed = by_gram.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+    return summed.add_column(0, "lang", pa.repeat(lang, len(summed)))
 
 
 def _slots(grams: np.ndarray, n_slots: int) -> Iterator[np.ndarray]:
@@ -166,10 +180,13 @@ def _decide(
     """Of n n-grams, t truly in a filter with false positive rate p give t + p(n - t) hits."""
     words = Words(texts, AT_PUNCTUATION)
     numbers, vocabulary = words.encode()
-    grams, entries = _letter_grams(vocabulary)
-    masks = np.bitwise_and.reduce(
-        [slices.value.take(at, axis=0) for at in _slots(grams, len(slices.value))]
-    )
+    filters = slices.value
+    masks, entries = [filters[:0]], [np.empty(0, np.int32)]
+    for grams, owners in _letter_grams(vocabulary):
+        probed = (filters.take(slots, axis=0) for slots in _slots(grams, len(filters)))
+        masks.append(reduce(np.bitwise_and, probed))
+        entries.append(owners)
+    masks, entries = np.concatenate(masks), np.concatenate(entries)
     n_entries = numbers.max(initial=0) + 1
 
     def per_text(counted: np.ndarray) -> np.ndarray:
