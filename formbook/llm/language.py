@@ -119,9 +119,8 @@ def _grams_of(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes = gram_hashes(codes, length)
         # Only the first and last character of a longer n-gram may be a border.
         margin = int(length > 2)
-        inner = letters_before[length - margin :][: len(hashes)] - letters_before[margin:][
-            : len(hashes)
-        ]
+        before_end, before_start = letters_before[length - margin :], letters_before[margin:]
+        inner = before_end[: len(hashes)] - before_start[: len(hashes)]
         whole = np.flatnonzero(inner == length - 2 * margin)
         grams.append(hashes[whole])
         owners.append(entries[whole])
