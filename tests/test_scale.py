@@ -61,6 +61,19 @@ def test_only_a_small_lookup_table_is_broadcast(
     assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
 
 
+def test_a_hot_key_is_split_against_a_large_lookup_table(spark, configure, monkeypatch, capsys):
+    small = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    configure({f"spark.sql.adaptive.{name}": "1k" for name in small})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    rows = spark.range(20_000).selectExpr("if(id % 4 = 0, id, 0) AS key", "id")
+    joined = rows.join(skew.lookup_table(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 20_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_the_feature_matrix_reads_only_what_it_needs(spark, sample_dir, capsys):
     form.feature_matrix(folder.load(spark, sample_dir, folder.RESULTS)).explain("formatted")
     plan = capsys.readouterr().out
