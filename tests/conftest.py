@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.showConsoleProgress", "false")
+        # Model fits run hundreds of tiny Python tasks, which start faster this way.
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # A zone whose clocks change during the made-up feed: results must not depend on it.
         .config("spark.sql.session.timeZone", "Europe/Berlin")
