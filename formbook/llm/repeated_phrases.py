@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from formbook.kernels.batches import flat
 from formbook.kernels.heats import ranges
-from formbook.llm.arrays import covered, locate, portions, runs, segment_of, segment_sums
+from formbook.llm.arrays import covered, portions, runs, segment_of, segment_sums
 from formbook.llm.shards import (
     SHARD_BYTES,
     Anchors,
@@ -67,12 +67,12 @@ def remove_repeated_phrases(
         raise ValueError("a phrase needs a window of at least 2 words")
     shards = Shards(docs, shard_bytes)
     cut = partial(_cut_passages, automaton_bytes)
-    passages = _confirmed(shards, _nominated(shards, window))
+    passages = _confirmed_passages(shards, _window_origins(shards, window), window)
     return shards.rewrite(passages, cut, "text string, n_words long, n_removed long")
 
 
-def _nominated(shards: Shards, window: int) -> DataFrame:
-    """Where each shard's repeats seem to come from: a byte range of a document's spaced words."""
+def _window_origins(shards: Shards, window: int) -> DataFrame:
+    """Mail that tells each shard where the fingerprints of its repeated windows first occur."""
 
     def anchors_of(shard: pa.Table) -> Anchors:
         words = _words(shard)
@@ -80,14 +80,15 @@ def _nominated(shards: Shards, window: int) -> DataFrame:
 
     marks = recurring_marks(shards, anchors_of)
     claims = shards.meet(marks, partial(_claim, window, shards.post), _CLAIMS)
-    origins = shards.match_up(claims, _earlier_claims)
-    ddl = "shard int, origin_id long, start int, size int, digest long"
-    return shards.meet(origins, partial(_trace_passages, window), ddl)
+    return shards.match_up(claims, _earlier_claims)
 
 
-def _confirmed(shards: Shards, nominated: DataFrame) -> DataFrame:
-    """The text of each nominated passage. An origin is spelled once, however often cited."""
-    cited = nominated.select("origin_id").distinct().withColumn("shard", shards.of("origin_id"))
+def _confirmed_passages(shards: Shards, answers: DataFrame, window: int) -> DataFrame:
+    """The passages that recur in each shard. An origin is spelled once, however often cited."""
+    ddl = "shard int, origin_id long, start int, size int, digest long"
+    nominated = shards.meet(answers, partial(_trace_passages, window), ddl)
+    cited = answers.select(F.explode(F.array_distinct("doc_ids")).alias("origin_id")).distinct()
+    cited = cited.withColumn("shard", shards.of("origin_id"))
     origins = shards.meet(cited, _spell_origins, "origin_id long, spaced binary")
     passage = F.substring("spaced", F.col("start") + 1, F.col("size")).alias("passage")
     passages = nominated.join(origins, "origin_id").select("shard", "origin_id", "digest", passage)
@@ -106,12 +107,6 @@ def _ids(shard: pa.Table) -> np.ndarray:
     return shard["doc_id"].fill_null(_LAST_ID).to_numpy()
 
 
-def _places(shard: pa.Table, words: Words, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The document of each window, and its byte offset in that document's spaced words."""
-    text = segment_of(words.bounds, windows)
-    return _ids(shard)[text], words.offsets[windows] - words.offsets[words.bounds[text]]
-
-
 def _spaced_texts(words: Words) -> Iterator[tuple[int, bytes]]:
     """Each text's words with a space around each, and where that begins in `words.spaced`."""
     spaced, borders = words.spaced.tobytes(), words.offsets[words.bounds].tolist()
@@ -119,14 +114,20 @@ def _spaced_texts(words: Words) -> Iterator[tuple[int, bytes]]:
 
 
 def _claim(window: int, post: Post, shard: pa.Table, marks: pa.Table) -> dict:
-    """The shard's first occurrence of each window that may recur."""
+    """The shard's first and last occurrence of each window that may recur."""
     words = _words(shard)
     hashes = words.hashes()
     anchors = recurring(_anchors(words, hashes, window), marks)
     windows = ranges(anchors.first, anchors.count)
     prints = gram_hashes(hashes, window).view(np.int64)
-    windows = windows[np.sort(np.unique(prints[windows], return_index=True)[1])]
-    doc_ids, starts = _places(shard, words, windows)
+    windows = windows[prints[windows].argsort()]
+    alike, _ = runs(prints[windows])
+    claimed = np.zeros(len(prints), bool)
+    claimed[np.minimum.reduceat(windows, alike)] = True
+    claimed[np.maximum.reduceat(windows, alike)] = True
+    windows = np.flatnonzero(claimed)
+    text = segment_of(words.bounds, windows)
+    doc_ids, starts = _ids(shard)[text], words.offsets[windows] - words.offsets[words.bounds[text]]
     return post.entries(shard, prints[windows], doc_ids=doc_ids, starts=starts.astype(np.int32))
 
 
@@ -142,19 +143,15 @@ def _earlier_claims(prints: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray)
 def _trace_passages(window: int, shard: pa.Table, answers: pa.Table) -> dict:
     """Join the shard's repeated windows into passages that run on unbroken in their origin too."""
     words = _words(shard)
-    windows = ranges(words.bounds[:-1], (words.counts - window + 1).clip(min=0))
-    doc_ids, starts = _places(shard, words, windows)
-    prints = gram_hashes(words.hashes(), window).view(np.int64)[windows]
-    distinct, firsts, kinds = np.unique(prints, return_index=True, return_inverse=True)
-
-    origin_ids, origin_starts = doc_ids[firsts], starts[firsts]
-    beaten = locate(distinct, flat(answers["keys"]))
-    origin_ids[beaten], origin_starts[beaten] = flat(answers["doc_ids"]), flat(answers["starts"])
-    late = origin_ids[kinds] < doc_ids
-    windows, kinds = windows[late], kinds[late]
-    origin_ids, origin_starts = origin_ids[kinds], origin_starts[kinds]
-
-    shifts, pages = origin_starts - starts[late], origin_starts // _PASSAGE_BYTES
+    prints = gram_hashes(words.hashes(), window).view(np.int64)
+    answer = pc.index_in(prints, pc.list_flatten(answers["keys"])).fill_null(-1).to_numpy()
+    windows = np.flatnonzero(answer >= 0)
+    text, origin_ids = segment_of(words.bounds, windows), flat(answers["doc_ids"])[answer[windows]]
+    late = (origin_ids < _ids(shard)[text]) & (windows + window <= words.bounds[text + 1])
+    windows, origin_ids = windows[late], origin_ids[late]
+    origin_starts = flat(answers["starts"])[answer[windows]]
+
+    shifts, pages = origin_starts - words.offsets[windows], origin_starts // _PASSAGE_BYTES
     heads, sizes = runs(windows - np.arange(len(windows)), origin_ids, shifts, pages)
     begins = words.offsets[windows[heads]] - 1
     ends = words.offsets[windows[heads] + sizes + window - 1]
