@@ -73,7 +73,8 @@ def near_duplicate_groups(
         "root", F.coalesce("root", "fingerprint")
     )
     firsts = lookup_table(members.groupBy("root").agg(F.min("first").alias("first")))
-    return hashed.join(members.drop("first").join(firsts, "root"), "fingerprint").select(
+    first_of = lookup_table(members.drop("first").join(firsts, "root").drop("root"))
+    return hashed.join(first_of, "fingerprint").select(
         "doc_id",
         "doc_key",
         "fingerprint",
