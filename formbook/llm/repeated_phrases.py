@@ -30,6 +30,7 @@ from formbook.llm.shards import (
     Anchors,
     Post,
     Shards,
+    per_group,
     recurring,
     recurring_marks,
     winnow,
@@ -87,7 +88,7 @@ def _confirmed_passages(shards: Shards, answers: DataFrame, window: int) -> Data
     """The passages that recur in each shard. An origin is spelled once, however often cited."""
     ddl = "shard int, origin_id long, start int, size int, digest long"
     nominated = shards.meet(answers, partial(_trace_passages, window), ddl)
-    cited = answers.select(F.explode(F.array_distinct("doc_ids")).alias("origin_id")).distinct()
+    cited = per_group(answers, "shard", _cite_origins, "origin_id long").distinct()
     cited = cited.withColumn("shard", shards.of("origin_id"))
     origins = shards.meet(cited, _spell_origins, "origin_id long, spaced binary")
     passage = F.substring("spaced", F.col("start") + 1, F.col("size")).alias("passage")
@@ -164,6 +165,10 @@ def _trace_passages(window: int, shard: pa.Table, answers: pa.Table) -> dict:
     return {"shard": np.full(passages.shape[1], shard["shard"][0].as_py()), **named}
 
 
+def _cite_origins(answers: pa.Table) -> dict:
+    return {"origin_id": np.unique(flat(answers["doc_ids"]))}
+
+
 def _spell_origins(shard: pa.Table, cited: pa.Table) -> dict:
     origins = shard.filter(pc.is_in(shard["doc_id"], cited["origin_id"]))
     spelled = (text for _, text in _spaced_texts(_words(origins)))
