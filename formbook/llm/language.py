@@ -86,9 +86,10 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, wanted: tuple[
-        str, ...
-    ] | None = None, min_score: float = 0.2
+    docs: DataFrame,
+    model: LanguageModel,
+    wanted: tuple[str, ...] | None = None,
+    min_score: float = 0.2,
 ) -> DataFrame:
     """The rows, unchanged, that reach `min_score` in a `wanted` language, by default any."""
     carrier = Carrier(docs, text="string")

@@ -73,11 +73,8 @@ def plan_mix(docs: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
     pieces = _pieces(members, settings).join(slots, ["origin", "block"]).drop("block")
     taken = pieces.groupBy("origin", "doc_key").agg(F.sum("n_words").alias("taken"))
     usage = members.join(taken, ["origin", "doc_key"], "left").fillna({"taken": 0})
-    return Mix(
-        usage.select(
-            "doc_key.doc_id", "size", "source_size", "target", "taken", "origin.source"
-        ), pieces
-    )
+    shown = ["doc_key.doc_id", "size", "source_size", "target", "taken", "origin.source"]
+    return Mix(usage.select(*shown), pieces)
 
 
 def training_stream(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:

@@ -52,12 +52,9 @@ def fit_ordinal(
         reaches, passes = exceedance(scores, fences[levels]), exceedance(scores, fences[levels + 1])
         # P(level) = reaches * (1 - passes) * (1 - exp(-gap)), which stays accurate in the tails.
         gaps, counts = np.diff(thresholds), np.bincount(levels)[1:-1]
-        loss = np.logaddexp(0, fences[levels] - scores) + np.logaddexp(
-            0, scores - fences[levels + 1]
-        )
-        loss = loss.sum() - counts @ np.log(
-            -np.expm1(-gaps)
-        ) + point[:n_weights] @ point[:n_weights] / 2
+        too_low, too_high = fences[levels] - scores, scores - fences[levels + 1]
+        loss = (np.logaddexp(0, too_low) + np.logaddexp(0, too_high)).sum()
+        loss += point[:n_weights] @ point[:n_weights] / 2 - counts @ np.log(-np.expm1(-gaps))
         by_weight = features.transposed().times(reaches + passes - 1) * spreads + point[:n_weights]
         by_threshold = np.bincount(levels, 1 - reaches)[1:] - np.bincount(levels, passes)[:-1]
         onwards = by_threshold[::-1].cumsum()[::-1]

@@ -148,9 +148,8 @@ class _Postings(NamedTuple):
     @classmethod
     def read(cls, segment: pa.StructScalar) -> "_Postings":
         counts = _unpack(segment["term_counts"])
-        keys = np.repeat(
-            np.arange(len(counts)) << 32, counts
-        ) | _unpack(segment["position_gaps"]).cumsum()
+        positions = _unpack(segment["position_gaps"]).cumsum()
+        keys = np.repeat(np.arange(len(counts)) << 32, counts) | positions
         return cls(np.append(keys, len(counts) << 32), counts.cumsum() - counts, counts)
 
     def seek(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:

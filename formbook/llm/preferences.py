@@ -101,12 +101,8 @@ def _common_turns() -> Column:
 
 
 def _gather(rows: DataFrame) -> DataFrame:
-    sides = [
-        F.sort_array(
-            F.collect_list(F.when(F.col("side") == side, F.col("entry")))
-        )["said"].alias(side)
-        for side in SIDES
-    ]
+    listed = (F.collect_list(F.when(F.col("side") == side, F.col("entry"))) for side in SIDES)
+    sides = (F.sort_array(entries)["said"].alias(side) for entries, side in zip(listed, SIDES))
     return rows.groupBy("pair", "part").agg(*sides).withColumn("prompt_turns", _common_turns())
 
 

@@ -181,9 +181,8 @@ def _window_digests(suffixes: pa.Table, window: int, desks: int) -> Iterator[pa.
     counts = suffixes["end"].to_numpy() - starts - window + 1
     for part in portions(counts, _DIGESTS_AT_ONCE):
         digests = bytearray()
-        for before, suffix in zip(
-            *(suffixes[name][part].to_numpy() for name in ("before", "suffix"))
-        ):
+        halves = (suffixes[name][part].to_numpy() for name in ("before", "suffix"))
+        for before, suffix in zip(*halves):
             excerpt = before[::-1] + suffix
             for at in range(len(excerpt) - window + 1):
                 digests += xxhash.xxh3_128_digest(excerpt[at : at + window])

@@ -57,9 +57,8 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, tmp_path):
     }
     corpora.assert_clashes_kept(stream)
     n_words = sum(len(text.split()) for text, _ in kept.values())
-    assert sum(
-        len(row.text.split()) for row in stream.collect()
-    ) == pytest.approx(1.5 * n_words, abs=2)
+    n_mixed = sum(len(row.text.split()) for row in stream.collect())
+    assert n_mixed == pytest.approx(1.5 * n_words, abs=2)
 
 
 def test_an_empty_corpus_passes_through(spark, sample_dir, tmp_path):
