@@ -121,9 +121,8 @@ def _newton_step(
     covariance = np.linalg.inv(system)
     step = covariance @ slope
     own_step = (F.col("slope") - _dot(F.lit(step.tolist()), F.col("coupling"))) / F.col("curvature")
-    return groups.withColumn(
-        "step", own_step
-    ), step[:n_shared], covariance, step @ slope + eliminated[-1, -1]
+    distance = step @ slope + eliminated[-1, -1]
+    return groups.withColumn("step", own_step), step[:n_shared], covariance, distance
 
 
 def _group_sums(point: _Point, covariates: Sequence[str]) -> DataFrame:
