@@ -54,7 +54,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .groupBy("address")
         .agg(F.max(precedence).alias("winner"))
     )
-    judged = located.join(lookup_table(winners), "address", "left").withColumns(
+    judged = located.join(materialize(winners), "address", "left").withColumns(
         {"rule": F.col("winner.rule"), "verdict": F.coalesce("winner.action", F.lit(default))}
     )
     return carrier.restore(judged, "host", "path", "rule", "verdict")
