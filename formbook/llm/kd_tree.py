@@ -1,12 +1,60 @@
-"""A KD-tree over the vectors of one shard, for exact best-first search."""
+"""A KD-tree over the vectors of one shard, for exact best-first search.
+
+Queries go through the tree in batches, so that a box or a leaf costs one matrix product for all
+that still need it. Those products are rounded, and only rule out what lies further below a query's
+floor than rounding can explain. Whatever they leave is scored in the vectors' own number type.
+"""
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 
+from formbook.kernels.heats import ranges
+from formbook.llm.arrays import runs
+
 INNER_PRODUCT = "inner_product"
 EUCLIDEAN = "euclidean"
 
+_ROOT = 1
+_COMPONENTS_AT_ONCE = 1 << 16
+
+
+class Shortlists:
+    """The `k` best points so far of each query of a batch, and the score that the next must reach.
+
+    A query's floor starts as given, and rises to its kth score. Ties go to the smaller id, and a
+    query never lists its id in `skipped`.
+    """
+
+    def __init__(self, k: int, floors: np.ndarray, skipped: np.ndarray | None, number: np.dtype):
+        self.floors = floors.astype(float)
+        self._skipped = skipped
+        self._ids = np.zeros((len(floors), k), np.int64)
+        self._scores = np.zeros((len(floors), k), number)
+        self._taken = np.zeros((len(floors), k), bool)
+
+    def entries(self, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query, id and score of all that the queries `asking` have listed, best first."""
+        at, places = np.nonzero(self._taken[asking])
+        return asking[at], self._ids[asking[at], places], self._scores[asking[at], places]
+
+    def offer(self, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Let each point compete for a place on its query's list."""
+        eligible = scores.astype(float) >= self.floors[asking]
+        if self._skipped is not None:
+            eligible &= ids != self._skipped[asking]
+        touched, k = np.unique(asking[eligible]), self._ids.shape[1]
+        offered = asking[eligible], ids[eligible], scores[eligible]
+        asking, ids, scores = map(np.append, offered, self.entries(touched))
+        order = np.lexsort((ids, -scores, asking))
+        starts, sizes = runs(asking[order])
+        best = order[ranges(starts, sizes.clip(max=k))]
+        slots = asking[best], ranges(np.zeros_like(starts), sizes.clip(max=k))
+        self._ids[slots], self._scores[slots], self._taken[slots] = ids[best], scores[best], True
+        full = touched[sizes >= k]
+        self.floors[full] = self._scores[full, -1]
+
 
 class KdTree:
     """A complete binary tree: node n has the children 2n and 2n + 1, and the root is node 1.
@@ -16,12 +64,12 @@ class KdTree:
     """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, metric: str, leaf_size: int):
-        self._metric = metric
+        self._metric, self._n_points = metric, len(points)
         self._first_leaf = 1 << ((len(points) - 1) // max(leaf_size, 2)).bit_length()
-        self._low = np.zeros((2 * self._first_leaf, points.shape[1]), points.dtype)
+        self._low = np.zeros((2 * self._first_leaf, points.shape[1]))
         self._high = self._low.copy()
-        members = {1: np.arange(len(points))}
-        for node in range(1, 2 * self._first_leaf):
+        members = {_ROOT: np.arange(len(points))}
+        for node in range(_ROOT, 2 * self._first_leaf):
             own = points[members[node]]
             self._low[node], self._high[node] = own.min(axis=0), own.max(axis=0)
             if node < self._first_leaf:
@@ -30,37 +78,90 @@ class KdTree:
                 members[2 * node], members[2 * node + 1] = ordered[:half], ordered[half:]
         self._leaves = {node: (ids[rows], points[rows]) for node, rows in members.items()}
 
-    def search(self, query: np.ndarray, k: int, floor: float, skip: int | None) -> list[tuple]:
-        """The score and id of the `k` best points that reach `floor`, leaving out the id `skip`.
+    def search(
+        self, queries: np.ndarray, k: int, floors: np.ndarray, skipped: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query's row, the id and the score of each query's `k` best that reach its floor.
 
-        Nodes are opened in order of the best score their box allows. The floor rises to the kth
-        score found, and the search ends when no box can reach it. Ties go to the smaller id.
+        Every query first takes a floor from the leaf that its better boxes lead to. Then nodes are
+        opened in order of the best score their box allows, each for only those queries whose floor
+        the box can still reach.
         """
-        best, frontier = [], [(-np.inf, 1)]
-        while frontier and -frontier[0][0] >= floor:
-            _, node = heapq.heappop(frontier)
-            if node < self._first_leaf:
-                for child, bound in enumerate(self._bounds(query, 2 * node).tolist(), 2 * node):
-                    heapq.heappush(frontier, (-bound, child))
-                continue
-            ids, points = self._leaves[node]
-            scores = self._scores(query, points)
-            if (reached := scores >= floor).any():
-                found = zip((-scores[reached]).tolist(), ids[reached].tolist())
-                best = sorted(best + [entry for entry in found if entry[1] != skip])[:k]
-                floor = -best[-1][0] if len(best) == k else floor
-        return [(-negated, point_id) for negated, point_id in best]
-
-    def _bounds(self, query: np.ndarray, left: int) -> np.ndarray:
-        """The scores of the best spots in the boxes of two siblings."""
-        low, high = self._low[left : left + 2], self._high[left : left + 2]
-        spots = (
-            query.clip(low, high) if self._metric == EUCLIDEAN else np.where(query > 0, high, low)
-        )
-        return self._scores(query, spots)
-
-    def _scores(self, query: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """Every row is summed alike, so rounding never lifts a point above its box."""
+        lists = Shortlists(min(k, self._n_points), floors, skipped, queries.dtype)
+        rounded, everyone = queries.astype(float), np.arange(len(queries))
+        leeway, first_leaves = self._rounding_error(rounded), np.zeros(len(queries), int)
+
+        def visit(leaf: int, asking: np.ndarray) -> None:
+            ids, points = self._leaves[leaf]
+            cutoffs = lists.floors[asking] - leeway[asking]
+            beaten = self._estimates(rounded[asking], points) < cutoffs[:, None]
+            at, places = np.divmod(np.flatnonzero(~beaten), len(points))
+            if len(at):
+                scores = self._scores(queries, asking[at], points, places)
+                lists.offer(asking[at], ids[places], np.concatenate(list(scores)))
+
+        def hopeful(asking: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+            return asking[~(bounds < lists.floors[asking] - leeway[asking])]
+
+        at_root = self._bounds(rounded, _ROOT)
+        for leaf, asking in self._descend(rounded, _ROOT, hopeful(everyone, at_root)):
+            first_leaves[asking] = leaf
+            visit(leaf, asking)
+
+        frontier = [(0.0, _ROOT, everyone, at_root)]
+        while frontier:
+            _, node, asking, bounds = heapq.heappop(frontier)
+            asking = hopeful(asking, bounds)
+            asking = asking[first_leaves[asking] != node]
+            if len(asking) and node in self._leaves:
+                visit(node, asking)
+            elif len(asking):
+                for child in (2 * node, 2 * node + 1):
+                    bounds = self._bounds(rounded[asking], child)
+                    heapq.heappush(frontier, (-bounds.max(), child, asking, bounds))
+        return lists.entries(everyone)
+
+    def _descend(
+        self, queries: np.ndarray, node: int, asking: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """The leaves that queries reach by always taking the better box, each with its queries."""
+        if len(asking) and node in self._leaves:
+            yield node, asking
+        elif len(asking):
+            left, right = (self._bounds(queries[asking], 2 * node + side) for side in (0, 1))
+            yield from self._descend(queries, 2 * node, asking[~(right > left)])
+            yield from self._descend(queries, 2 * node + 1, asking[right > left])
+
+    def _bounds(self, queries: np.ndarray, node: int) -> np.ndarray:
+        """Each query's rounded score at the best spot of the node's box."""
+        low, high = self._low[node], self._high[node]
         if self._metric == EUCLIDEAN:
-            return -np.square(points - query).sum(axis=1)
-        return np.einsum("ij,j->i", points, query)
+            return -np.square(queries.clip(low, high) - queries).sum(axis=1)
+        return queries @ ((high + low) / 2) + np.abs(queries) @ ((high - low) / 2)
+
+    def _estimates(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The rounded scores of all queries with all points of a leaf."""
+        points = points.astype(float, copy=False)
+        products = queries @ points.T
+        if self._metric == EUCLIDEAN:
+            own, others = np.square(queries).sum(axis=1), np.square(points).sum(axis=1)
+            return 2 * products - own[:, None] - others
+        return products
+
+    def _rounding_error(self, queries: np.ndarray) -> np.ndarray:
+        """More than rounding can move any bound, estimate or score of each query."""
+        extent, precision = np.maximum(-self._low[_ROOT], self._high[_ROOT]), np.finfo(float)
+        if self._metric == EUCLIDEAN:
+            largest = np.square(np.abs(queries) + extent).sum(axis=1)
+        else:
+            largest = np.abs(queries) @ extent
+        return 4 * (len(extent) + 4) * precision.eps * largest + precision.tiny
+
+    def _scores(
+        self, queries: np.ndarray, asking: np.ndarray, points: np.ndarray, places: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The scores of pairs, a portion at a time. All are summed alike, so equal points tie."""
+        step = max(_COMPONENTS_AT_ONCE // queries.shape[1], 1)
+        for at in range(0, len(asking), step):
+            a, b = queries[asking[at : at + step]], points[places[at : at + step]]
+            yield (-np.square(a - b) if self._metric == EUCLIDEAN else a * b).sum(axis=1)

@@ -21,6 +21,7 @@ from formbook.session import materialize, spread
 
 _LONG = np.iinfo(np.int64)
 _CELL = ["shard", "block"]
+_QUERIES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -124,16 +125,22 @@ def _search_shard(
     k: int, metric: str, skip_own_id: bool, leaf_size: int, shard: pa.Table, block: pa.Table
 ) -> pa.Table:
     found, score_type = [], block["floor"].type
+    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type})
     if len(shard) and len(block):
         points, queries = _matrices(shard["embedding"], block["query"])
         tree = KdTree(shard["vec_id"].to_numpy(), points, metric, leaf_size)
-        lowest, highest = (_LONG.min, _LONG.max) if score_type == pa.int64() else (-np.inf, np.inf)
-        floors = [
-            -np.inf if floor in (None, lowest) else floor for floor in block["floor"].to_pylist()
-        ]
-        for query_id, query, floor in zip(block["query_id"].to_pylist(), queries, floors):
-            for score, vec_id in tree.search(query, k, floor, query_id if skip_own_id else None):
-                score = min(max(score, lowest), highest)
-                found.append({"query_id": query_id, "vec_id": vec_id, "score": score})
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type})
-    return pa.Table.from_pylist(found, schema)
+        query_ids, floors = block["query_id"].to_numpy(), _floors(block["floor"])
+        for start in range(0, len(block), _QUERIES_AT_ONCE):
+            batch = slice(start, start + _QUERIES_AT_ONCE)
+            skipped = query_ids[batch] if skip_own_id else None
+            rows, vec_ids, scores = tree.search(queries[batch], k, floors[batch], skipped)
+            if scores.dtype == object:
+                scores = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
+            found.append(pa.record_batch([query_ids[batch][rows], vec_ids, scores], schema=schema))
+    return pa.Table.from_batches(found, schema)
+
+
+def _floors(known: pa.ChunkedArray) -> np.ndarray:
+    """A floor that is missing, or has saturated at the lowest long, rules nothing out."""
+    floors = known.cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy()
+    return np.where(floors == _LONG.min, -np.inf, floors)

@@ -72,13 +72,55 @@ def test_extra_columns_are_ignored_and_empty_tables_give_nothing(spark):
     assert top_neighbours(vectors, vectors.limit(0)).collect() == []
 
 
+def count_scored(tree: KdTree, monkeypatch) -> list[int]:
+    """A list that grows by the number of boxes or points that queries are held against."""
+    scored = []
+
+    def counted(method):
+        return lambda *args: scored.append((result := method(*args)).size) or result
+
+    for name in ("_bounds", "_estimates"):
+        monkeypatch.setattr(tree, name, counted(getattr(tree, name)))
+    return scored
+
+
+def searched(tree: KdTree, asked: np.ndarray, k: int, floor: float = -np.inf) -> list[tuple]:
+    return list(zip(*tree.search(asked, k, np.full(len(asked), floor))))
+
+
 def test_boxes_spare_most_leaves_and_a_given_floor_spares_all(monkeypatch):
     points = np.random.default_rng(0).random((4096, 2))
-    tree, scored = KdTree(np.arange(len(points)), points, EUCLIDEAN, leaf_size=16), []
-    scores = tree._scores
-    monkeypatch.setattr(
-        tree, "_scores", lambda query, rows: scored.append(len(rows)) or scores(query, rows)
-    )
-    assert tree.search(points[7], 1, -np.inf, None) == [(0, 7)] and sum(scored) < 200
+    tree = KdTree(np.arange(len(points)), points, EUCLIDEAN, leaf_size=16)
+    scored = count_scored(tree, monkeypatch)
+    assert searched(tree, points[7:8], 1) == [(0, 7, 0)] and sum(scored) < 200
+    scored.clear()
+    assert searched(tree, points[:500], 1) == [(row, row, 0) for row in range(500)]
+    assert sum(scored) < 500 * 200
     scored.clear()
-    assert tree.search(np.array([5.0, 5.0]), 1, -1.0, None) == [] and sum(scored) == 2
+    assert searched(tree, np.array([[5.0, 5.0]]), 1, floor=-1.0) == [] and sum(scored) == 1
+
+
+@pytest.mark.parametrize("metric", [INNER_PRODUCT, EUCLIDEAN])
+@pytest.mark.parametrize("offset, number", [(2**29, np.int64), (2**62, object), (1e9, float)])
+def test_gaps_that_rounding_hides_still_decide(metric, offset, number):
+    points = np.random.default_rng(1).integers(-9, 10, (300, 2)).astype(number) + offset
+    rows = list(enumerate(points.tolist()))
+    tree = KdTree(np.arange(len(points)), points, metric, leaf_size=8)
+    found = tree.search(points[:40], 6, np.full(40, -np.inf), skipped=np.arange(40))
+    expected = brute_force(rows, rows[:40], 6, metric)
+    assert list(zip(*found)) == [(query, i, score) for query, _, i, score in expected]
+
+
+def test_scores_beyond_a_long_saturate(spark):
+    rows = [(1, [2**62]), (2, [4]), (3, [-4]), (4, [1])]
+    vectors = small_table(spark, rows, "vec_id long, embedding array<long>")
+    assert_same_rows(
+        top_neighbours(vectors, vectors.where("vec_id = 1"), 3),
+        [(1, 1, 2, 2**63 - 1), (1, 2, 4, 2**62), (1, 3, 3, -(2**63))],
+    )
+
+
+def test_a_block_of_several_batches_answers_every_query(spark):
+    line = spark.range(2500).selectExpr("id AS vec_id", "array(id * id) AS embedding")
+    expected = [(0, 1, 1, -1)] + [(i, 1, i - 1, -((2 * i - 1) ** 2)) for i in range(1, 2500)]
+    assert_same_rows(top_neighbours(line, line, 1, EUCLIDEAN), expected)
