@@ -104,8 +104,8 @@ def _anchors(words: Words, hashes: np.ndarray, window: int) -> Anchors:
     return winnow(hashes, words.bounds, window, lead=(window + 1) // 2)
 
 
-def _ids(shard: pa.Table) -> np.ndarray:
-    return shard["doc_id"].fill_null(_LAST_ID).to_numpy()
+def _ids(shard: pa.Table, name: str = "doc_id") -> np.ndarray:
+    return shard[name].fill_null(_LAST_ID).to_numpy()
 
 
 def _spaced_texts(words: Words) -> Iterator[tuple[int, bytes]]:
@@ -148,7 +148,8 @@ def _trace_passages(window: int, shard: pa.Table, answers: pa.Table) -> dict:
     answer = pc.index_in(prints, pc.list_flatten(answers["keys"])).fill_null(-1).to_numpy()
     windows = np.flatnonzero(answer >= 0)
     text, origin_ids = segment_of(words.bounds, windows), flat(answers["doc_ids"])[answer[windows]]
-    late = (origin_ids < _ids(shard)[text]) & (windows + window <= words.bounds[text + 1])
+    late = origin_ids < _ids(shard, "first_peer")[text]
+    late &= windows + window <= words.bounds[text + 1]
     windows, origin_ids = windows[late], origin_ids[late]
     origin_starts = flat(answers["starts"])[answer[windows]]
 
@@ -190,13 +191,13 @@ def _automata(passages: pa.Table, max_bytes: int) -> Iterator[ahocorasick.Automa
 
 def _cut_passages(automaton_bytes: int, shard: pa.Table, passages: pa.Table) -> dict:
     """Stream the shard through its automata and remove what they find after a passage's origin."""
-    words = _words(shard)
+    words, first_peers = _words(shard), _ids(shard, "first_peer").tolist()
     removed = np.zeros(words.bounds[-1], bool)
     for automaton in _automata(passages, automaton_bytes):
         found = array("q")
-        for doc_id, (base, text) in zip(_ids(shard).tolist(), _spaced_texts(words)):
+        for first_peer, (base, text) in zip(first_peers, _spaced_texts(words)):
             for last, (size, origin_id) in automaton.iter(text.decode("latin-1")):
-                if origin_id < doc_id:
+                if origin_id < first_peer:
                     found.extend((base + last + 1 - size, base + last))
         edges = np.searchsorted(words.offsets, np.asarray(found))
         removed |= covered(edges[::2], edges[1::2], len(removed))

@@ -23,8 +23,11 @@ from pyspark.sql.types import StructType
 from formbook.kernels.batches import flat, lengths, nested
 from formbook.kernels.heats import ranges
 from formbook.llm.arrays import changes, locate, repeated, runs, segment_of
-from formbook.llm.frames import DOCUMENT, Carrier
+from formbook.llm.frames import DOCUMENT, Carrier, doc_key
 from formbook.llm.tokens import gram_hashes
+from formbook.operators.ranking import with_index
+from formbook.operators.skew import lookup_table
+from formbook.session import materialize
 
 SHARD_BYTES = 4 << 20
 REGION_SHARDS = 16_384
@@ -54,18 +57,25 @@ class Shards:
     Copies and sources are spread evenly. The passes of one query share a single shuffle of the
     texts, and each sees a shard in the same order, by id and text, so positions in it keep their
     meaning between passes and when a lost task is run again.
+
+    If the rows under one id would overfill a shard, the passes see the documents under new ids in
+    the same order, and a repeated one only twice. So a document had a smaller id than another
+    exactly if its `doc_id` is below the other's `first_peer`.
     """
 
     def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
         self._carrier = Carrier(docs, **DOCUMENT)
         rows, cores = self._carrier.rows, docs.sparkSession.sparkContext.defaultParallelism
-        row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 64
-        self.count = max(
-            math.ceil((rows.agg(F.sum(row_bytes)).first()[0] or 0) / shard_bytes), cores
-        )
+        n_bytes, largest_crowd = _measure(rows)
+        self._is_renumbered = largest_crowd > shard_bytes
+        if self._is_renumbered:
+            rows = _renumbered(rows)
+        else:
+            rows = rows.withColumn("first_peer", F.col("doc_id"))
+        self.count = max(math.ceil(n_bytes / shard_bytes), cores)
         in_region = min(self.count, REGION_SHARDS)
         self.post = Post(in_region, max(in_region // _SHARDS_PER_BUCKET, cores))
-        self._rows = rows.withColumn("shard", self.of(F.coalesce("doc_id", F.xxhash64("text"))))
+        self._rows = rows.withColumn("shard", self.of(_shard_key()))
 
     def of(self, doc_id: Column | str) -> Column:
         """The shard that holds a document."""
@@ -84,13 +94,17 @@ class Shards:
     def rewrite(self, mail: DataFrame, work: Callable, ddl: str) -> DataFrame:
         """As `meet`, for a `work` that returns a value per document: adds its columns to them."""
         added = StructType.fromDDL(ddl)
-        own = [field for field in self._carrier.rows.schema if field.name not in added.names]
+        own = self._rows.drop("shard", "first_peer", *added.names).schema.fields
         names = [field.name for field in own]
 
         def rewritten(shard: pa.Table, received: pa.Table) -> dict:
             return {name: shard[name] for name in names} | work(shard, received)
 
         result = self._meet(mail, rewritten, StructType(own + added.fields).toNullable())
+        if self._is_renumbered:
+            outcomes = materialize(result.where(F.col("copy") == 1).select("doc_key", *added.names))
+            keyed = self._carrier.rows.withColumn("doc_key", doc_key())
+            result = keyed.drop(*added.names).join(outcomes.hint("merge"), "doc_key")
         return self._carrier.restore(
             result, *(name for name in added.names if name not in DOCUMENT)
         )
@@ -118,6 +132,30 @@ class Shards:
         return _per_pair(self._rows, mail, "shard", in_order, schema)
 
 
+def _shard_key() -> Column:
+    return F.coalesce("doc_id", F.xxhash64("text"))
+
+
+def _measure(rows: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and of the largest crowd of several rows with one shard key."""
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 64
+    loads = rows.groupBy(_shard_key()).agg(F.sum(row_bytes).alias("load"), F.count("*").alias("n"))
+    total, crowd = loads.agg(F.sum("load"), F.max(F.when(F.col("n") > 1, F.col("load")))).first()
+    return total or 0, crowd or 0
+
+
+def _renumbered(rows: DataFrame) -> DataFrame:
+    """The distinct documents, numbered in order of id, null last; repeated ones have a `copy` 2."""
+    distinct = rows.groupBy(doc_key().alias("doc_key"), "text").count()
+    order = [F.asc_nulls_last("doc_key.doc_id"), F.col("doc_key.text_hash")]
+    numbered = with_index(distinct, "doc_id", order).withColumn("old", F.struct("doc_key.doc_id"))
+    firsts = lookup_table(numbered.groupBy("old").agg(F.min("doc_id").alias("first_peer")))
+    copy = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(2)))).alias("copy")
+    return materialize(
+        numbered.join(firsts, "old").select("doc_id", "text", "first_peer", "doc_key", copy)
+    )
+
+
 def _items(*tables: pa.Table) -> dict:
     names = [name for name in tables[0].column_names if name not in ("bucket", "shard")]
     return {name: np.concatenate([flat(table[name]) for table in tables]) for name in names}

@@ -24,6 +24,7 @@ CLASHING = [
     "address",
     "winner",
     "copy",
+    "first_peer",
     "pieces",
     "_computed",
     "_carried_0",
@@ -63,6 +64,12 @@ def repetitive(seed: int, n_docs: int = 120) -> list[tuple[int, str | None]]:
     return list(zip(chance.sample(range(-50, 10_000), len(texts)), texts))
 
 
+def crowded(seed: int) -> list[tuple[int, str | None]]:
+    """A `repetitive` corpus where a third of the texts share an id, and one row has 200 repeats."""
+    rows = [(5000 if at % 3 == 0 else i, text) for at, (i, text) in enumerate(repetitive(seed))]
+    return rows + [(4000, prose(random.Random(seed + 1), 60))] * 200
+
+
 def documents(spark: SparkSession, rows: list[tuple], more: str = "") -> DataFrame:
     return small_table(spark, rows, f"doc_id long, text string{more}").repartition(3)
 

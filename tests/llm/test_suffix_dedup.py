@@ -59,6 +59,15 @@ def test_a_lead_that_fills_many_buckets_is_compared_across_their_boundaries(spar
     assert_same_rows(remove_repeated_bytes(corpora.documents(spark, rows), 48, 2000), expected)
 
 
+def test_crowded_and_null_ids_get_the_same_answer_and_keep_their_columns(spark):
+    rows = [(None if i % 7 == 0 else i, text) for i, text in corpora.crowded(seed=3)]
+    docs = corpora.with_clashes(corpora.documents(spark, rows))
+    result = remove_repeated_bytes(docs, shard_bytes=8000)
+    corpora.assert_clashes_kept(result)
+    cut = result.select("doc_id", "text", "removed_spans", "kept")
+    assert_same_rows(cut, brute_force(rows, 200))
+
+
 def test_the_report_counts_and_digests(spark, sample_dir):
     expected = [
         (
