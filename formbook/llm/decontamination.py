@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from formbook.llm.frames import DOCUMENT, Carrier, doc_key
 from formbook.llm.phrase_index import PhraseIndex
 from formbook.operators.skew import lookup_table
+from formbook.session import materialize
 
 
 def contamination(
@@ -27,7 +28,8 @@ def contamination(
     )
     uncounted = F.col("end") - F.greatest("start", F.max("end").over(earlier))
     hits = (
-        spans.withColumn("n_hit", F.greatest(uncounted, F.lit(0)))
+        spans.distinct()
+        .withColumn("n_hit", F.greatest(uncounted, F.lit(0)))
         .groupBy("doc_key")
         .agg(
             F.sum("n_hit").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids")
@@ -35,7 +37,7 @@ def contamination(
     )
     return (
         index.documents()
-        .join(hits, "doc_key", "left")
+        .join(materialize(hits), "doc_key", "left")
         .select(
             "doc_key.doc_id",
             "n_words",
