@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from formbook.errors import ConfigurationError
 from formbook.kernels import heats as heat_kernel
+from formbook.kernels import histograms
 from formbook.kernels.batches import whole_groups
 from formbook.operators import form, heats, skew
 from formbook.operators.heats import TaskLimits
@@ -102,6 +103,25 @@ def test_passes_spread_the_rows_and_survive_the_loss_of_their_cache(spark):
     assert len(tasks) == 4
 
 
+def test_summaries_carry_only_filled_cells_and_merge_in_any_grouping():
+    def summary(*bins: int) -> dict:
+        block = {
+            "bins": np.array([bins]),
+            "lots": np.zeros(len(bins), np.uint32),
+            "errors": np.full((1, len(bins)), -0.5),
+            "nodes": [np.zeros((1, len(bins)), np.uint8)],
+            "n_learned": len(bins) - 1,
+        }
+        return next(histograms.measure([block], [np.ones(1, np.uint32)], [np.zeros(1)], 1.0, 4))
+
+    a, b, c, held_out = summary(*[0] * 300, 1), summary(0, 3, 1), summary(3, 1), summary(1)
+    assert [len(part["sums"]) for part in (a, b, c, held_out)] == [1, 2, 1, 0]
+    merge = histograms.merge
+    for total in (merge(merge(a, b), merge(c, held_out)), merge(held_out, merge(merge(c, b), a))):
+        assert total["loss"].tolist() == [1.0]
+        assert histograms.by_depth(total, [1])[0].tolist() == [[301 - 150.5j, 0, 0, 2 - 1j]]
+
+
 def test_matches_come_in_small_batches_without_changing_anyones_order(monkeypatch):
     monkeypatch.setattr(heat_kernel, "_MATCHES_AT_ONCE", 40)
     played = []
