@@ -4,7 +4,7 @@ import string
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,6 +50,17 @@ def doc_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def one_row_per(rows: DataFrame, *key: str) -> DataFrame:
+    """One row for each `key`, which stands for the text: the lowest by its other columns.
+
+    Tasks drop their own repeats before the shuffle, so one row may make up most of a table. That
+    no longer holds under a semi join on the key, which Spark would run first.
+    """
+    others = F.struct(*(name for name in rows.columns if name not in ("text", *key)))
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(others.cast("string")))
+    return rows.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

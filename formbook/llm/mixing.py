@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.frames import DOCUMENT, SPACE, WORD, Carrier, doc_key, typed
+from formbook.llm.frames import DOCUMENT, SPACE, WORD, Carrier, doc_key, one_row_per, typed
 from formbook.operators.ranking import with_index, with_total_before
 from formbook.operators.skew import lookup_table
 from formbook.session import materialize
@@ -80,7 +80,8 @@ def plan_mix(docs: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
 def training_stream(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """The mix itself: each of `Mix.pieces` as its document's row, with `text` cut to the piece.
 
-    Words keep the spacing that follows them. The piece's columns replace any of the same names.
+    Words keep the spacing that follows them. The piece's columns replace any of the same names. If
+    several rows are one document, its other columns come from the same one of them in every run.
     """
     placement = ["slot", "position", "epoch", "first_word", "n_words"]
     carrier, document = Carrier(docs, **DOCUMENT, source="string"), ["doc_key", "origin"]
@@ -88,8 +89,8 @@ def training_stream(docs: DataFrame, settings: MixSettings = MixSettings()) -> D
     wanted = wanted.agg(F.collect_list(F.struct(*placement)).alias("pieces"))
     keyed = carrier.rows.withColumns({"doc_key": doc_key(), "origin": F.struct("source")})
     split = (
-        keyed.join(wanted, document)
-        .dropDuplicates(document)
+        one_row_per(keyed, *document)
+        .join(wanted, document)
         .withColumn("text", F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0))
         .select(*carrier.rows.columns, F.inline("pieces"))
     )

@@ -16,13 +16,13 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.kernels.batches import whole_groups
 from formbook.kernels.heats import ranges
 from formbook.llm.arrays import portions, runs
-from formbook.llm.frames import DOCUMENT, Carrier, doc_key, typed, with_text_columns
+from formbook.llm.frames import DOCUMENT, Carrier, doc_key, one_row_per, typed, with_text_columns
 from formbook.operators.components import component_roots
 from formbook.operators.skew import lookup_table, split_heavy
 from formbook.session import materialize
@@ -89,10 +89,8 @@ def drop_near_duplicates(
     """Keep one row, the first, of each of the `near_duplicate_groups`, with all its columns."""
     carrier = Carrier(docs, **DOCUMENT)
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first")
-    kept = carrier.rows.withColumn("doc_key", doc_key()).join(firsts, "doc_key", "left_semi")
-    others = F.struct(*(name for name in carrier.rows.columns if name != "text")).cast("string")
-    copy = F.row_number().over(Window.partitionBy("doc_key").orderBy(others))
-    return carrier.restore(kept.withColumn("copy", copy).where(F.col("copy") == 1))
+    distinct = one_row_per(carrier.rows.withColumn("doc_key", doc_key()), "doc_key")
+    return carrier.restore(distinct.join(firsts.select("doc_key").distinct(), "doc_key"))
 
 
 def hamming_links(

@@ -97,6 +97,14 @@ def test_the_stream_fills_equal_blocks_and_spells_each_epoch_of_a_document(spark
     assert first.tolist() not in (second.tolist(), sorted(first))
 
 
+def test_a_much_repeated_document_always_brings_the_same_row(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(1, "a b c", "web", f"copy {n:03}") for n in reversed(range(300))]
+    stream = training_stream(corpora.documents(spark, rows, f"{SOURCE}, note string"))
+    corpora.assert_repeats_go_before_the_shuffle(stream, capsys)
+    assert_same_rows(stream.select("doc_id", "text", "source", "note"), rows[-1:])
+
+
 def test_a_corpus_without_words_gives_an_empty_mix(spark):
     blank = corpora.documents(spark, [(1, None, None)], SOURCE)
     assert as_rows(plan_mix(blank).usage) == [(1, 0, 0, 0.0, 0, None)]
