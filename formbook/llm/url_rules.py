@@ -3,9 +3,15 @@
 A rule is filed under the one of its literal tokens that the fewest URLs have. A URL looks up its
 own tokens, and only the rules found there run their regular expression, so the work follows the
 likely matches and not the size of the rule list.
+
+A small index becomes a constant of the plan, and pages are judged where they lie. A large one is
+joined with the distinct addresses, whose verdicts are then joined with the pages.
 """
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from formbook.llm.frames import Carrier, lower_ascii, typed
@@ -14,6 +20,9 @@ from formbook.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# Spark searches a constant map key by key, so only a small one beats a join.
+MAX_INLINE_RULES = 256
+
 _HOST = r"://([^/?#]*)"
 _PATH = r"://[^/?#]*([^?#]*)"
 _TOKEN = "[A-Za-z0-9]+"
@@ -21,9 +30,15 @@ _TOKEN = "[A-Za-z0-9]+"
 _SURE_TOKEN = f"(?<![A-Za-z0-9*]){_TOKEN}(?![A-Za-z0-9*])"
 # Every URL looks this token up. Rules without a sure token are filed under it.
 _ANY_URL = ""
+_ENTRY = "struct<rule string, action string, pattern string>"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = ALLOW,
+    max_inline_rules: int = MAX_INLINE_RULES,
+) -> DataFrame:
     """Add each `url`'s `host` and `path`, the `rule` that decides on it, and the `verdict`.
 
     `rules` has `action` (allow or block), `host` and `path`. A rule fits its host and all
@@ -33,7 +48,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     name. Rules with another action are ignored. Without a fitting rule the verdict is `default`.
 
     A URL that is null or lacks `://` has an empty host and path. Every row is returned, repeated
-    ones too, and other columns pass through unless they have one of the added names.
+    ones too, and other columns pass through unless they have one of the added names. With up to
+    `max_inline_rules` rules no page is shuffled; the limit changes only the plan.
     """
     carrier = Carrier(pages, url="string")
     url = F.coalesce("url", F.lit(""))
@@ -43,18 +59,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
             "path": F.regexp_extract(url, _PATH, 1),
         }
     ).withColumn("address", F.concat("host", "path"))
-    own_tokens = F.array_distinct(F.regexp_extract_all("address", F.lit(_TOKEN), 0))
-    tokens = materialize(located.select("address").distinct()).withColumn(
-        "token", F.explode(F.array_append(own_tokens, _ANY_URL))
-    )
-    candidates = tokens.join(rule_index(rules, tokens), "token")
-    precedence = F.struct(F.length("rule").alias("length"), "action", "rule")
-    winners = (
-        candidates.where(F.regexp_instr("address", F.col("pattern")) > 0)
-        .groupBy("address")
-        .agg(F.max(precedence).alias("winner"))
-    )
-    judged = located.join(materialize(winners), "address", "left").withColumns(
+    index = rule_index(rules, located.select(F.explode(_tokens()).alias("token")))
+    few = index.take(max_inline_rules + 1)
+    if len(few) <= max_inline_rules:
+        decided = located.withColumn("winner", _winner_among(few))
+    else:
+        decided = located.join(_winners(located.select("address"), index), "address", "left")
+    judged = decided.withColumns(
         {"rule": F.col("winner.rule"), "verdict": F.coalesce("winner.action", F.lit(default))}
     )
     return carrier.restore(judged, "host", "path", "rule", "verdict")
@@ -91,6 +102,39 @@ def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     )
 
 
+def _winner_among(index: list[Row]) -> Column:
+    """The deciding rule of each row's `address`, or null."""
+    filed = defaultdict(list)
+    for entry in index:
+        filed[entry.token].append(entry.asDict())
+    by_token = F.from_json(F.lit(json.dumps(filed)), f"map<string, array<{_ENTRY}>>")
+    fetched = F.transform(_tokens(), lambda token: F.try_element_at(by_token, token))
+    candidates = F.flatten(F.array_compact(fetched))
+    return F.array_max(F.transform(F.filter(candidates, _fits), _precedence))
+
+
+def _winners(addresses: DataFrame, index: DataFrame) -> DataFrame:
+    """The `winner` of each distinct `address` that a rule fits."""
+    tokens = addresses.distinct().withColumn("token", F.explode(_tokens()))
+    entry = F.struct("rule", "action", "pattern")
+    fitting = tokens.join(index, "token").where(_fits(entry))
+    return materialize(fitting.groupBy("address").agg(F.max(_precedence(entry)).alias("winner")))
+
+
+def _tokens() -> Column:
+    own = F.array_distinct(F.regexp_extract_all("address", F.lit(_TOKEN), 0))
+    return F.array_append(own, _ANY_URL)
+
+
+def _fits(entry: Column) -> Column:
+    return F.regexp_instr("address", entry["pattern"]) > 0
+
+
+def _precedence(entry: Column) -> Column:
+    named = (entry[name].alias(name) for name in ("action", "rule"))
+    return F.struct(F.length(entry["rule"]).alias("length"), *named)
+
+
 def _as_pattern(text: Column, wildcard: str) -> Column:
     quoted = F.regexp_replace(text, r"[\p{Punct}&&[^*]]", r"\\$0")
     return F.regexp_replace(quoted, r"\*+", wildcard)
