@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.domain import CIRCUIT, EVENT, PLAYER_SEASON
+from formbook.domain import CIRCUIT_SEASON, EVENT, PLAYER_SEASON
 from formbook.operators import heats
 from formbook.operators.heats import TaskLimits
+from formbook.operators.shares import SHARE, into_shares
 from formbook.operators.skew import split_heavy
 from formbook.session import materialize, spread
 
@@ -46,34 +47,44 @@ def head_to_head(results: DataFrame, limits: TaskLimits = TaskLimits()) -> DataF
     """The record of every two players who met, the lower id first.
 
     This is the match graph itself, so it grows with the square of field sizes; nothing else in the
-    library is derived from it. Matches are counted first, to give each task a bounded share.
+    library is derived from it. Heats travel to the tasks of their players, and each task forms and
+    sums the pairs whose lower id is one of its own, so no pair is ever shuffled.
     """
-    played = materialize(heats.event_heats(heats.scores(results), limits).drop("place"))
-    n_seats = F.size("player_id")
-    n_tasks = int((played.agg(F.sum(n_seats**2 / 2)).first()[0] or 0) / _PAIRS_PER_TASK)
-    # Editions of a tournament share many pairs, which then combine before the shuffle.
-    editions = [*CIRCUIT, "tournament_name", "upper_block", "lower_block"]
-    played = spread(played, *editions, tasks=n_tasks)
+    attributes, n_seats = ["player_id", "place", "points_earned"], F.size("player_id")
+    by_id = materialize(
+        heats.event_heats(heats.scores(results), limits)
+        .withColumn("seats", F.sort_array(F.arrays_zip(*attributes)))
+        .select(*CIRCUIT_SEASON, "n_upper", *(f"seats.{name}" for name in attributes))
+    )
+    dealt, n_tasks = into_shares(by_id.where(n_seats > 1), n_seats**2 / 2, _PAIRS_PER_TASK)
+    # A share has no use for the seats before its first own one.
+    skipped = F.get("own_seats", 0)
+    dealt = dealt.withColumns({name: F.slice(name, skipped + 1, n_seats) for name in attributes})
 
-    ahead, behind, n_upper = F.col("ahead"), F.col("behind"), F.col("n_upper")
-    last_winner = F.when(n_upper > 0, n_upper).otherwise(n_seats - 1) - 1
-    winner, loser = F.get("player_id", ahead), F.get("player_id", behind)
-    is_level = F.get("points_earned", ahead) == F.get("points_earned", behind)
+    a, b = F.col("a"), F.col("b")
+    place_a, place_b = F.get("place", a), F.get("place", b)
+    block_a, block_b = (F.floor((place - 1) / limits.block_size) for place in (place_a, place_b))
     return (
-        played.where(n_seats > 1)
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), last_winner)))
-        .withColumn("behind", F.explode(F.sequence(F.greatest(ahead + 1, n_upper), n_seats - 1)))
+        spread(dealt, *SHARE, tasks=n_tasks)
+        # Records that come out share by share take far less room in a file.
+        .sortWithinPartitions(*SHARE)
+        .withColumn("own_seat", F.explode("own_seats"))
+        .withColumn("a", F.col("own_seat") - skipped)
+        .where(a < n_seats - 1)
+        .withColumn("b", F.explode(F.sequence(a + 1, n_seats - 1)))
+        .where((F.col("n_upper") == 0) | (block_a != block_b))
         .groupBy(
-            *CIRCUIT,
-            F.least(winner, loser).alias("player_a_id"),
-            F.greatest(winner, loser).alias("player_b_id"),
+            *SHARE,
+            F.get("player_id", a).alias("player_a_id"),
+            F.get("player_id", b).alias("player_b_id"),
         )
         .agg(
             F.count("*").alias("n_matches"),
-            F.count_if(winner < loser).alias("a_wins"),
-            F.count_if(winner > loser).alias("b_wins"),
-            F.count_if(is_level).alias("n_level"),
+            F.count_if(place_a < place_b).alias("a_wins"),
+            F.count_if(place_a > place_b).alias("b_wins"),
+            F.count_if(F.get("points_earned", a) == F.get("points_earned", b)).alias("n_level"),
             F.min("season_year").alias("first_season"),
             F.max("season_year").alias("last_season"),
         )
+        .drop("share")
     )
