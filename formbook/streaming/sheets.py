@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formbook.operators import sheets
 from formbook.operators.header_rules import STANDARD, SheetDialect
-from formbook.session import spread
+from formbook.session import spread, with_defaults
 from formbook.sources import files
 from formbook.sources.schemas import SHEET_RESULTS, SHEETS
 from formbook.sources.sheet_folder import read_passed_over, watch_sheet_folder
 from formbook.sources.tables import OutputFolder, read_parquet
 from formbook.streaming.runner import StreamSettings, appending, run, watch_table
 
+# File systems that answer a question about one file at once, as object stores do not.
+_QUICK_LOOKUPS = ("file:", "hdfs:", "viewfs:")
+
 
 def follow_sheets(
     spark: SparkSession,
@@ -37,11 +40,19 @@ def follow_sheets(
 
     # The scan has a task per few files, and each task would write a file per season.
     parsed = sheets.parse(spread(uploads, "sheet_id"), dialect)
-    run(
-        spark,
-        stream,
-        appending(sheets.long_results(parsed), output, "results", "season_year"),
-        appending(sheets.rejected_sheets(parsed), output, "rejected_sheets"),
-        before_polling=collect_passed_over,
-    )
+    with with_defaults(spark, _lookup_settings(spark, raw_folder, stream)):
+        run(
+            spark,
+            stream,
+            appending(sheets.long_results(parsed), output, "results", "season_year"),
+            appending(sheets.rejected_sheets(parsed), output, "rejected_sheets"),
+            before_polling=collect_passed_over,
+        )
     return read_parquet(spark, output.path("results"), SHEET_RESULTS)
+
+
+def _lookup_settings(spark: SparkSession, folder: str, stream: StreamSettings) -> dict[str, str]:
+    """Spare each batch a job whose tasks send back the status of files that were just listed."""
+    if not files.qualified(spark, folder).startswith(_QUICK_LOOKUPS):
+        return {}
+    return {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(stream.files_per_batch)}
