@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formbook.domain import EVENT, PLAYER, PLAYER_SEASON, RESULT, countable
+from formbook.domain import CIRCUIT, EVENT, PLAYER_SEASON, RESULT, countable
+from formbook.operators.heats import TaskLimits
+from formbook.operators.shares import SHARE, into_shares
+from formbook.operators.skew import split_heavy
 from formbook.operators.standings import season_totals
-from formbook.session import materialize
+from formbook.session import materialize, spread
 
 # HyperLogLog sizes as powers of two: standard errors of 0.8% and 1.6%.
 PLAYER_SKETCH_BITS = 14
@@ -21,6 +24,10 @@ FIELD_LEVELS = (25, 50, 75, 90, 99)
 # Percentiles are read off a ladder of 2^9 rungs per season.
 _LADDER_BITS = 9
 
+# A task sorts one copy of a field's sketch per entrant, and this much of that stays in memory.
+_SKETCH_BYTES_PER_TASK = 1 << 26
+_ROW_BYTES = 64
+
 
 def player_sketches(results: DataFrame) -> DataFrame:
     """A mergeable sketch of the people who played for each institution in each season."""
@@ -47,23 +54,25 @@ def active_players(sketches: DataFrame) -> DataFrame:
     )
 
 
-def distinct_opponents(results: DataFrame) -> DataFrame:
+def distinct_opponents(results: DataFrame, limits: TaskLimits = TaskLimits()) -> DataFrame:
     """Each player's exact number of matches and estimated number of different opponents.
 
-    A player's circle is the union of their events' sketches, so no pair is ever formed.
+    A player's circle is the union of their events' sketches, so no pair is ever formed. Sketches
+    are handed to the entrants only after the shuffle, and a circle never leaves its task.
     """
-    entries = materialize(countable(results).select(*RESULT).distinct())
-    fields = entries.groupBy(*EVENT).agg(
-        (F.count("*") - 1).alias("others"),
-        F.hll_sketch_agg("player_id", OPPONENT_SKETCH_BITS).alias("field"),
-    )
+    fields = materialize(_sketched_fields(countable(results).select(*RESULT), limits))
+    load = F.size("player_id").cast("long") * (F.length("field") + _ROW_BYTES)
+    dealt, n_tasks = into_shares(fields, load, _SKETCH_BYTES_PER_TASK)
+    entrants = F.transform("own_seats", lambda seat: F.get("player_id", seat)).alias("entrants")
     matches, circle = F.sum("others"), F.hll_sketch_estimate(F.hll_union_agg("field"))
     # The truth lies between the largest single field and the sum of all of them.
     opponents = F.least(F.greatest(circle - 1, F.max("others")), matches)
     return (
-        entries.join(fields, EVENT)
-        .groupBy(*PLAYER)
+        spread(dealt.select(*SHARE, "others", "field", entrants), *SHARE, tasks=n_tasks)
+        .withColumn("player_id", F.explode("entrants"))
+        .groupBy(*SHARE, "player_id")
         .agg(matches.alias("n_matches"), opponents.alias("n_opponents"))
+        .drop("share")
     )
 
 
@@ -92,6 +101,23 @@ def overall_percentiles(results: DataFrame) -> DataFrame:
     return climbed.select(*PLAYER_SEASON, "season_total", standing.alias("standing"))
 
 
+def _sketched_fields(entries: DataFrame, limits: TaskLimits) -> DataFrame:
+    """Each event's sketch and list of entrants. A crowded event takes a row per block of them."""
+    sketch = F.hll_sketch_agg("player_id", OPPONENT_SKETCH_BITS).alias("field")
+    entrants = F.collect_set("player_id").alias("player_id")
+    columns = [*CIRCUIT, "player_id", "others", "field"]
+    usual, crowded = split_heavy(entries, EVENT, limits.block_size)
+    fields = usual.repartition(*EVENT).groupBy(F.xxhash64(*EVENT), *EVENT).agg(sketch, entrants)
+    fields = fields.withColumn("others", F.size("player_id").cast("long") - 1).select(*columns)
+    if crowded is None:
+        return fields
+    crowded = materialize(crowded.distinct())
+    whole = materialize(crowded.groupBy(*EVENT).agg((F.count("*") - 1).alias("others"), sketch))
+    block = F.pmod(F.xxhash64("player_id"), F.floor(F.col("others") / limits.block_size) + 1)
+    blocks = crowded.join(whole.drop("field"), EVENT).groupBy(*EVENT, block).agg(entrants)
+    return fields.unionByName(blocks.join(whole, EVENT).select(*columns))
+
+
 def _known_totals(results: DataFrame) -> DataFrame:
     return season_totals(results.where(F.col("total_seasonal_points").isNotNull()))
 
