@@ -1,12 +1,17 @@
 """Pools of players linked by shared events. Ratings are comparable only inside one pool."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.domain import CIRCUIT, EVENT, PLAYER, RESULT, countable
 from formbook.operators.components import component_roots
-from formbook.operators.skew import lookup_table
-from formbook.session import materialize
+from formbook.operators.skew import lookup_table, split_heavy
+from formbook.session import materialize, spread
+
+# Few enough for a task to sort and aggregate in memory.
+_ENTRIES_PER_TASK = 500_000
 
 
 def rating_pools(results: DataFrame) -> DataFrame:
@@ -16,10 +21,13 @@ def rating_pools(results: DataFrame) -> DataFrame:
     the links among anchors, far fewer than the results, take part in the iteration.
     """
     entries = countable(results).select(*RESULT)
-    anchors = entries.groupBy(*EVENT).agg(F.min("player_id").alias("anchor"))
-    reached = materialize(entries.join(anchors, EVENT).select(*PLAYER, "anchor").distinct())
-    homes = materialize(reached.groupBy(*PLAYER).agg(F.min("anchor").alias("home")))
-    links = reached.join(homes, PLAYER).select(*CIRCUIT, "anchor", "home")
+    n_tasks = entries.count() // _ENTRIES_PER_TASK
+    anchored = _with_lowest(entries, "anchor", "player_id", EVENT, n_tasks)
+    reached = spread(anchored.select(*PLAYER, "anchor"), *PLAYER, "anchor", tasks=n_tasks)
+    homed = _with_lowest(materialize(reached.distinct()), "home", "anchor", PLAYER, n_tasks)
+    homed = materialize(homed)
+    homes = homed.where(F.col("anchor") == F.col("home")).drop("anchor")
+    links = homed.select(*CIRCUIT, "anchor", "home")
     roots = component_roots(links, CIRCUIT).toDF(*CIRCUIT, "home", "root")
     members = homes.join(roots, [*CIRCUIT, "home"], "left").select(
         *PLAYER, F.coalesce("root", "home").alias("pool_id")
@@ -32,3 +40,16 @@ def rating_pools(results: DataFrame) -> DataFrame:
     return members.join(lookup_table(pools.join(main, CIRCUIT)), [*CIRCUIT, "pool_id"]).select(
         *PLAYER, "pool_id", "pool_size", is_main
     )
+
+
+def _with_lowest(
+    rows: DataFrame, name: str, column: str, within: Sequence[str], n_tasks: int
+) -> DataFrame:
+    """Add each group's lowest `column`: by a window, unless the group would crowd its task."""
+    usual, crowded = split_heavy(rows, within, _ENTRIES_PER_TASK // 8)
+    lowest = F.min(column).over(Window.partitionBy(*within))
+    marked = spread(usual, *within, tasks=n_tasks).withColumn(name, lowest)
+    if crowded is None:
+        return marked
+    lowest_of_crowded = lookup_table(crowded.groupBy(*within).agg(F.min(column).alias(name)))
+    return marked.unionByName(crowded.join(lowest_of_crowded, list(within)))
