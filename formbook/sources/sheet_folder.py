@@ -35,6 +35,8 @@ _UPLOAD_NAME = r"\A(-?[0-9]+)~(-?[0-9]+)~(-?[0-9]+)~(.*)\z"
 _CONTINUED = "~/~"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
+# Spark charges 4 MB for opening a file, and would start, and hear back from, a task per 32 sheets.
+_BYTES_PER_TASK, _BYTES_PER_OPENING = 32 << 20, 32 << 10
 
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
@@ -47,18 +49,32 @@ def read_sheets(spark: SparkSession, path: str) -> DataFrame:
 def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file, with the columns of `schemas.SHEETS`."""
     files.require(spark, folder, "raw sheet folder")
-    listed = _as_sheets(spark.read.load(folder, **_WHOLE_FILES))
-    return listed.unionByName(read_passed_over(spark, folder))
+    skipped, n_tasks = _take_stock(spark, folder)
+    scan = spark.read.load(folder, **_WHOLE_FILES)
+    listed = _as_sheets(scan.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism)))
+    return listed.unionByName(_read_files(spark, skipped))
 
 
 def read_passed_over(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
     """The sheets that Spark's readers skip, except those whose `sheet_id` is already `known`."""
-    root = files.qualified(spark, folder)
-    skipped = [
-        file
-        for file in files.walk(spark, folder)
-        if file.length == 0 or _HIDDEN.search(file.path.removeprefix(root))
-    ]
+    skipped, _ = _take_stock(spark, folder)
+    return _read_files(spark, skipped, known)
+
+
+def _take_stock(spark: SparkSession, folder: str) -> tuple[list[files.ListedFile], int]:
+    """The files that Spark's readers skip, and how many tasks the other files fill."""
+    root, skipped, load = files.qualified(spark, folder), [], 0
+    for file in files.walk(spark, folder):
+        if file.length == 0 or _HIDDEN.search(file.path.removeprefix(root)):
+            skipped.append(file)
+        else:
+            load += file.length + _BYTES_PER_OPENING
+    return skipped, load // _BYTES_PER_TASK + 1
+
+
+def _read_files(
+    spark: SparkSession, skipped: list[files.ListedFile], known: DataFrame | None = None
+) -> DataFrame:
     listing = small_table(spark, skipped, "path string, length long, modified long")
     if known is not None:
         listing = listing.join(
