@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from formbook.domain import CIRCUIT, PLAYER, PLAYER_SEASON, RESULT, countable
 from formbook.functions.aggregates import first_known, last_known
 from formbook.operators.revisions import names_a_result
+from formbook.session import materialize_aggregate
 from formbook.sources.schemas import MASTER_RESULTS
 
 RECONCILIATION_TOLERANCE = 0.001
@@ -95,8 +96,11 @@ def master_table(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def control_totals(master: DataFrame) -> DataFrame:
-    """What each origin contributed to each circuit, to be checked against the source."""
-    return master.groupBy("origin", "circuit_id").agg(
+    """What each origin contributed to each circuit, to be checked against the source.
+
+    Counting players makes a group of each, so `master` is counted first to size the tasks.
+    """
+    totals = master.groupBy("origin", "circuit_id").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("season_year").isNull()).alias("n_without_season"),
         F.count_distinct("player_id").alias("n_players"),
@@ -104,3 +108,4 @@ def control_totals(master: DataFrame) -> DataFrame:
         F.max("season_year").alias("last_season"),
         F.sum("points_earned").alias("points"),
     )
+    return materialize_aggregate(totals, master.count())
